@@ -89,7 +89,7 @@ class LeafIndex:
         return totals
 
 
-def build_indexes(leaves: Leaves, payload: np.ndarray, max_bits=MAX_INDEX_BITS) -> list[LeafIndex]:
+def build_indexes(leaves: Leaves, payload: np.ndarray) -> list[LeafIndex]:
     """Indexes whose totals add up to the forest's.
 
     One is enough when the trees share their thresholds, as MLlib's do. Otherwise an index grows
@@ -97,8 +97,8 @@ def build_indexes(leaves: Leaves, payload: np.ndarray, max_bits=MAX_INDEX_BITS)
     """
     bins = sum(len(np.unique(high)) for high in leaves.high.T)
     first, last = leaves.tree[0], leaves.tree[-1]
-    if bins * len(payload) <= max_bits or first == last:
+    if bins * len(payload) <= MAX_INDEX_BITS or first == last:
         return [LeafIndex(leaves, payload)]
     early = leaves.tree <= (first + last) // 2
     halves = [(Leaves(*(part[half] for part in leaves)), payload[half]) for half in (early, ~early)]
-    return [index for half in halves for index in build_indexes(*half, max_bits)]
+    return [index for half in halves for index in build_indexes(*half)]

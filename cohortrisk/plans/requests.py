@@ -142,15 +142,20 @@ WHAT_IF_ADVICE_FOLLOWED_SQL = f"""
     SELECT request_id, code, 100 * sent.score AS probability_pct, 100 * changed.score AS followed_pct
     FROM {sql.scored(FOLLOWED)} AS changed JOIN {SCORED_REQUESTS} AS sent USING (request_id)"""
 
+STEPS = sql.union_all(
+    f"""SELECT case_no, tested, value - parent_value AS credit
+        FROM step_{depth} LEFT JOIN tree_nodes USING (tree_id, node)"""
+    for depth in range(1, sql.MAX_DEPTH + 1)
+)
+
 EXPLAIN_REQUEST_SCORES_SQL = f"""{sql.tree_walk(sql.REQUESTS)}
     SELECT request_id, feature,
            100 * coalesce(credit, 0) / (SELECT count(*) FROM tree_nodes WHERE node = 0)
                AS contribution_pct,
            (SELECT 100 * avg(value) FROM tree_nodes WHERE node = 0) AS baseline_pct
-    FROM (SELECT request_id, x, unnest({sql.FEATURE_NAMES}) AS feature FROM cases)
-    LEFT JOIN (SELECT x, tested AS feature, sum(value - parent_value) AS credit
-               FROM walk JOIN tree_nodes USING (tree_id, node) GROUP BY x, tested)
-    USING (x, feature)"""
+    FROM (SELECT request_id, case_no, unnest({sql.FEATURE_NAMES}) AS feature FROM cases)
+    LEFT JOIN (SELECT case_no, tested AS feature, sum(credit) AS credit FROM ({STEPS}) GROUP BY ALL)
+    USING (case_no, feature)"""
 
 FEATURE_VALUES = f"""unnest({sql.FEATURE_NAMES}) AS feature,
     unnest([{sql.FEATURE_LIST}]::DOUBLE[]) AS value"""

@@ -87,6 +87,7 @@ DIAGNOSES = """(
     QUALIFY row_number() OVER (
         PARTITION BY request_id ORDER BY confirmed_at DESC, outcome_id DESC) = 1)"""
 
+MAX_DEPTH = 10
 NODES = """(
     SELECT model_name, tree_id, generate_subscripts(nodes, 1) - 1 AS node,
            unnest(nodes, recursive := true)
@@ -108,31 +109,36 @@ def nine_reports(banded: str) -> str:
 
 
 def tree_walk(rows: str, models: str = "model_name = 'current'") -> str:
-    """A WITH clause whose ``walk`` has every node that each distinct feature vector ``x`` visits."""
+    """A WITH clause whose ``step_<n>`` has the node of each of the ``cases`` in each tree."""
+    tested = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(FEATURE_NAMES, 1))
+    child = f"if(CASE feature_no {tested} END <= threshold, left_child, right_child)"
+    steps = ",".join(
+        f"""
+        step_{depth + 1} AS NOT MATERIALIZED (
+            SELECT case_no, {FEATURE_LIST}, tree_id, coalesce({child}, node) AS node,
+                   feature AS tested, value AS parent_value
+            FROM step_{depth} LEFT JOIN tree_nodes USING (tree_id, node))"""
+        for depth in range(MAX_DEPTH)
+    )
     return f"""
-        WITH RECURSIVE
-        cases AS MATERIALIZED (SELECT *, [{FEATURE_LIST}]::DOUBLE[] AS x FROM {rows}),
+        WITH cases AS MATERIALIZED (SELECT *, row_number() OVER () AS case_no FROM {rows}),
         tree_nodes AS MATERIALIZED (
             SELECT *, sick / (sick + healthy) AS value,
                    list_position({FEATURE_NAMES}, feature) AS feature_no
             FROM {NODES} WHERE {models}),
-        walk AS (
-            SELECT x, unnest((SELECT list(tree_id) FROM tree_nodes WHERE node = 0)) AS tree_id,
-                   0 AS node, NULL::VARCHAR AS tested, NULL::DOUBLE AS parent_value
-            FROM (SELECT DISTINCT x FROM cases WHERE list_count(x) = 12)
-            UNION ALL
-            SELECT x, tree_id, if(x[feature_no] <= threshold, left_child, right_child), feature, value
-            FROM walk JOIN tree_nodes USING (tree_id, node) WHERE feature IS NOT NULL)"""
+        step_0 AS NOT MATERIALIZED (
+            SELECT case_no, {FEATURE_LIST}, tree_id, 0 AS node
+            FROM cases JOIN forest_trees ON {models} WHERE {COMPLETE}),{steps}"""
 
 
 def scored(rows: str, models: str = "model_name = 'current'") -> str:
     """A relation with ``model_name``, ``trees`` and ``score``; null where a feature is missing."""
     return f"""({tree_walk(rows, models)}
-        SELECT * EXCLUDE (x)
+        SELECT * EXCLUDE (case_no)
         FROM cases LEFT JOIN (
-            SELECT x, model_name, count(*) AS trees, fsum(value) / count(*) AS score
-            FROM walk JOIN tree_nodes USING (tree_id, node)
-            WHERE feature IS NULL GROUP BY ALL) USING (x))"""
+            SELECT case_no, model_name, count(*) AS trees, fsum(value) / count(*) AS score
+            FROM step_{MAX_DEPTH} LEFT JOIN tree_nodes USING (tree_id, node)
+            GROUP BY ALL) USING (case_no))"""
 
 
 def with_mean_rank(rows: str, group: str) -> str:
