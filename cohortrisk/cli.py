@@ -14,8 +14,6 @@ from cohortrisk.jobs import dashboard, export, intake, reports, serving, stages,
 from cohortrisk.jobs.corrections import CorrectedReports
 from cohortrisk.models import ModelNotFoundError
 from cohortrisk.models.classifiers import random_forest
-from cohortrisk.models.deployment import tree_table
-from cohortrisk.models.stored_forest import SERVED_MODEL
 from cohortrisk.operators.assessment import advice_messages
 from cohortrisk.operators.parsing import audit_files, infer_types
 from cohortrisk.operators.requests import FORM_DEFAULTS
@@ -89,7 +87,7 @@ def train(spark: SparkSession, args: Arguments) -> None:
 
 def deploy(spark: SparkSession, args: Arguments) -> None:
     """Store a trained forest as a tree table, for fast scoring and explanations."""
-    replace_table(tree_table(spark, args.model, SERVED_MODEL), args.output_dir, "forest_trees")
+    training.deploy(spark, args.model, args.output_dir)
 
 
 def assess(spark: SparkSession, args: Arguments) -> None:
@@ -159,7 +157,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("cohortrisk", description="Heart-screening analytics on Spark.")
+    parser = argparse.ArgumentParser("cohortrisk", description="Heart-screening analytics.")
     parser.add_argument("--settings", type=Path, help="a properties file of Spark settings")
     parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")

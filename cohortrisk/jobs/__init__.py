@@ -8,4 +8,5 @@ PARSED_TABLE = "parsed_lines"
 MALFORMED_TABLE = "malformed_lines"
 QUARANTINE_TABLE = "quarantined_exams"
 ASSESSMENTS_TABLE = "assessments"
+TREES_TABLE = "deployed_trees"
 MODEL_FOLDER = "risk_model"

@@ -30,7 +30,7 @@ class CorrectedExams:
         self.base.create(exams.select(*VISIT_COLUMNS))
 
     def merge(self, batch_no: int, corrections: DataFrame) -> None:
-        """Apply a batch wholly or not at all. Stale, repeated and unknown changes have no effect."""
+        """Apply a batch wholly or not at all. Stale, repeated and unknown changes do nothing."""
         known = corrections.where(F.col("change_kind").isin("upsert", "delete"))
         known = known.select(*VISIT_COLUMNS, "change_kind", *CHANGE_ORDER)
         stamp = F.struct(*CHANGE_ORDER)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.jobs import ASSESSMENTS_TABLE
 from cohortrisk.models import ModelNotFoundError, RiskModel
-from cohortrisk.models.classifiers import FittedModel
+from cohortrisk.models.classifiers import FittedModel, arrange
 from cohortrisk.models.registry import ModelRegistry
 from cohortrisk.models.stored_forest import SERVED_MODEL, load_forest
 from cohortrisk.operators.assessment import assess
@@ -30,7 +30,8 @@ def assess_table(
     spark: SparkSession, requests_path: str, model_path: str, output_dir: str
 ) -> DataFrame:
     """Answer every form of a stored table, and replace the table of assessments."""
-    answers = assess(open_model(spark, model_path), read_table(spark, requests_path, FORM))
+    model, requests = open_model(spark, model_path), read_table(spark, requests_path, FORM)
+    answers = assess(model, arrange(requests) if isinstance(model, FittedModel) else requests)
     return replace_table(answers.select(*ANSWER, "violations"), output_dir, ASSESSMENTS_TABLE)
 
 

@@ -1,7 +1,5 @@
 """Natural groups of examinations by age, BMI and pressure."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -35,10 +33,16 @@ def cluster_exams(cleaned: DataFrame, clusters: int = 5, seed: int = SEED) -> Da
     rows = materialize(cleaned.where(all_set(MEASURES)).select("id", LABEL, *MEASURES), "points")
     if rows.isEmpty():
         return from_records(cleaned.sparkSession, [], SCHEMA)
-    points = _standardised(rows).withColumn("features", array_to_vector(F.array(*MEASURES)))
+    points, vector = _standardised(rows), array_to_vector(F.array(*MEASURES))
+    # The many passes of the fit go over each distinct point once, weighted by its examinations.
+    weighted = points.groupBy(*MEASURES).count().withColumn("features", vector)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, seed=seed, solver="row", weightCol="count", predictionCol="cluster"
+    )
     for effort in EFFORTS:
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster", **effort).fit(points)
-        assigned = model.transform(points)
+        model = k_means.setParams(**effort).fit(weighted)
+        assigned = model.transform(points.withColumn("features", vector))
         found = _describe_clusters(assigned)
         distances = {cluster.cluster: _distance_to(cluster) for cluster in found}
         own_distance = lookup("cluster", distances)

@@ -12,7 +12,7 @@ from cohortrisk.sources.files import children
 
 
 def tree_table(spark: SparkSession, model_path: str, model_name: str) -> DataFrame:
-    """One row per tree, in the shape of ``forest_trees``, read from the model's own Parquet files."""
+    """One row per tree, in the shape of ``forest_trees``, from the model's own Parquet files."""
     stages = [f"{model_path}/stages/{name}" for name in children(spark, f"{model_path}/stages")]
     if len(stages) != 2 or "RandomForestClassifier" not in stages[1].rpartition("/")[2]:
         raise ModelNotFoundError(f"No random forest is stored at {model_path}")

@@ -16,7 +16,7 @@ WORD = 64
 # Working arrays of this many words stay in the processor's cache.
 WORDS_AT_ONCE = 40_000
 
-# The most bits, bins times leaves, that one index may hold.
+# The most bits, pairs of bins times leaves, that one index may hold.
 MAX_INDEX_BITS = 2**27
 
 
@@ -63,19 +63,26 @@ class LeafIndex:
         words = -(-counts // WORD)
         bit = np.arange(len(payload)) + np.repeat((np.cumsum(words) - words) * WORD - first, counts)
         self.words = int(words.sum())
-        self.cuts, self.reachable = [], []
+        self.cuts, reachable = [], []
         for low, high in zip(leaves.low.T, leaves.high.T):
             tops = np.unique(np.append(high, np.inf))[:, None]
             bits = np.zeros((len(tops), self.words * WORD), dtype=bool)
             bits[:, bit] = (low < tops) & (tops <= high)
             self.cuts.append(tops[:-1, 0])
-            self.reachable.append(np.packbits(bits, axis=1, bitorder="little").view("<u8"))
+            reachable.append(np.packbits(bits, axis=1, bitorder="little").view("<u8"))
+        # Intersecting features in pairs beforehand, few bins with many, halves the work per record.
+        by_bins = np.argsort([len(each) for each in reachable])
+        self.pairs = list(zip(by_bins, by_bins[::-1]))[: (len(by_bins) + 1) // 2]
+        self.reachable = [
+            (reachable[a][:, None] & reachable[b]).reshape(-1, self.words) for a, b in self.pairs
+        ]
         # Each word has one slot per bit, and a last one of zeros for when no bit is left.
         self.slots = np.zeros((self.words * (WORD + 1), *payload.shape[1:]))
         self.slots[bit + bit // WORD] = payload
 
     def totals(self, columns: list[np.ndarray]) -> np.ndarray:
         bins = [np.searchsorted(cuts, values) for cuts, values in zip(self.cuts, columns)]
+        bins = [bins[a] * (len(self.cuts[b]) + 1) + bins[b] for a, b in self.pairs]
         totals = np.empty((len(bins[0]), *self.slots.shape[1:]))
         first_slots = np.arange(self.words) * (WORD + 1)
         step = max(1, WORDS_AT_ONCE // self.words)
@@ -93,11 +100,11 @@ def build_indexes(leaves: Leaves, payload: np.ndarray) -> list[LeafIndex]:
     """Indexes whose totals add up to the forest's.
 
     One is enough when the trees share their thresholds, as MLlib's do. Otherwise an index grows
-    with the square of the forest, so the trees are divided between several.
+    much faster than the forest, so the trees are divided between several.
     """
-    bins = sum(len(np.unique(high)) for high in leaves.high.T)
+    bins = np.sort([len(np.unique(high)) for high in leaves.high.T])
     first, last = leaves.tree[0], leaves.tree[-1]
-    if bins * len(payload) <= MAX_INDEX_BITS or first == last:
+    if bins @ bins[::-1] / 2 * len(payload) <= MAX_INDEX_BITS or first == last:
         return [LeafIndex(leaves, payload)]
     early = leaves.tree <= (first + last) // 2
     halves = [(Leaves(*(part[half] for part in leaves)), payload[half]) for half in (early, ~early)]

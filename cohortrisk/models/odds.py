@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.runtime import cached
+from cohortrisk.runtime import cached, spread
 from cohortrisk.schemas import FEATURES, LABEL
 from cohortrisk.sources.tables import from_records
 
@@ -17,29 +17,39 @@ log = logging.getLogger(__name__)
 # BMI stands for height and weight.
 ADJUSTED_FEATURES = tuple(name for name in FEATURES if name not in ("height", "weight"))
 
+# While one wild 32-bit value dominates the fit, a pass moves its coefficient by as little as
+# 2^-32. The tolerance lies below that, so such a crawl isn't mistaken for convergence.
+TOLERANCE = 1e-10
+
 
 def odds_ratios(
     examples: DataFrame,
     features: Sequence[str] = ADJUSTED_FEATURES,
-    max_iterations: int = 50,
-    tolerance: float = 1e-8,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """Per feature: the factor on the odds per unit, from an unpenalised logistic regression.
 
-    Newton's method reaches the optimum in a handful of passes. A constant feature is left out
-    and has a null ratio. ``converged`` is false if the passes ran out first.
+    Equal rows are merged into one weighted row, and Newton's method reaches the optimum in a
+    handful of passes over those. A constant feature is left out and has a null ratio.
+    ``converged`` is false if the passes ran out first.
     """
     coefficients, iterations, converged = {}, 1, True
-    with cached(examples.select(*features, LABEL)) as rows:
+    with cached(spread(examples.groupBy(*features, LABEL).count())) as rows:
         is_varying = [F.min(name) < F.max(name) for name in features]
-        exam_count, *varies = rows.agg(F.count("*"), *is_varying).first()
+        exam_count, *varies = rows.agg(F.coalesce(F.sum("count"), F.lit(0)), *is_varying).first()
         varying = [name for name, it_does in zip(features, varies, strict=True) if it_does]
         if varying:
             regression = GeneralizedLinearRegression(
-                family="binomial", labelCol=LABEL, maxIter=max_iterations, tol=tolerance
+                family="binomial",
+                labelCol=LABEL,
+                weightCol="share",
+                maxIter=max_iterations,
+                tol=TOLERANCE,
             )
             vector = array_to_vector(F.array(*varying).cast("array<double>"))
-            model = regression.fit(rows.select(vector.alias("features"), LABEL))
+            # MLlib derives its starting point from the weights, and large ones send it astray.
+            share = (F.col("count") / exam_count).alias("share")
+            model = regression.fit(rows.select(vector.alias("features"), LABEL, share))
             coefficients = dict(zip(varying, model.coefficients, strict=True))
             iterations = model.summary.numIterations
             converged = iterations < max_iterations

@@ -21,7 +21,7 @@ from cohortrisk.models.classifiers import (
 from cohortrisk.operators.evaluation import score_with_each
 from cohortrisk.operators.metrics import classifier_metrics
 from cohortrisk.operators.splits import fold, side
-from cohortrisk.runtime import concurrently
+from cohortrisk.runtime import concurrently, is_small
 from cohortrisk.schemas import LABEL
 from cohortrisk.sources.scratch import materialize
 from cohortrisk.sources.tables import from_records
@@ -64,8 +64,10 @@ def cross_validate_forest(
         return metrics.select(F.col("auc_pct") / 100).first()[0]
 
     settings = sorted(product(tree_counts, depths))
-    trials = list(product(settings, sizes))
-    areas = dict(zip(trials, concurrently(spark, held_out_area, trials), strict=True))
+    # The largest fits go first, and the smaller ones fill the gaps that they leave.
+    trials = sorted(product(settings, sizes), reverse=True)
+    found = concurrently(spark, held_out_area, trials, at_once=6 if is_small(rows) else 2)
+    areas = dict(sorted(zip(trials, found, strict=True)))
     means = {each: _mean([areas[each, fold_no] for fold_no in sizes]) for each in settings}
     best = max(settings, key=lambda setting: means[setting] or 0.0)
     table = [

@@ -1,5 +1,8 @@
 """Deployed random forests, kept as a table with one row per tree."""
 
+import math
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,82 +10,128 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.models import ModelNotFoundError, leaf_index
+from cohortrisk.models.leaf_index import Leaves
 from cohortrisk.runtime import ship_with_tasks
 from cohortrisk.schemas import FEATURES
+from cohortrisk.sources.scratch import materialize
 
 SERVED_MODEL = "current"
 
-# A forest goes whole to every executor, so its size is checked before it is fetched. This is
-# about ten times the most that 100 trees of depth 10 can have.
-MAX_NODES = 2_000_000
+# How many nodes are sent to the executors at once: ten times what 100 trees of depth 10 can have.
+NODES_AT_ONCE = 2_000_000
 
 ship_with_tasks(leaf_index.__name__)
 
 
 class StoredForest:
-    """A forest whose score is the mean, over its trees, of the sick share at the leaf reached."""
-
-    def __init__(self, trees: pa.ListArray):
-        nodes = trees.flatten()
-        sizes = trees.value_lengths().to_numpy()
+    """A forest whose score is the mean, over its trees, of the sick share at the leaf reached.
 
-        def numbers(field: str) -> np.ndarray:
-            return nodes.field(field).fill_null(0).to_numpy()
+    A forest of up to ``NODES_AT_ONCE`` nodes is fetched once and scores rows where they lie. A
+    larger one is applied a part at a time, with the sums so far stored in between.
+    """
 
-        feature = pc.index_in(nodes.field("feature"), pa.array(FEATURES)).fill_null(-1).to_numpy()
-        value = numbers("sick") / (numbers("sick") + numbers("healthy").astype(float))
-        splits = map(numbers, ("threshold", "left_child", "right_child"))
-        self.tree_count = len(trees)
-        self.baseline = float(value[np.cumsum(sizes) - sizes].mean())
-        self._leaves = leaf_index.find_leaves(sizes, feature, *splits, value, len(FEATURES))
+    def __init__(self, trees: DataFrame, tree_count: int, node_count: int, baseline: float):
+        self.tree_count = tree_count
+        self.baseline = baseline
+        self._trees = trees
+        self._part_count = math.ceil(node_count / NODES_AT_ONCE)
+        self._whole = list(self._fetch_parts()) if self._part_count == 1 else None
 
     def score(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """Add ``probability``; null where a feature is missing or ``where`` isn't true."""
-        return rows.withColumn("probability", self._mean_over_trees(self._leaves.value, where))
-
-    def contributions(self) -> Column:
-        """Per feature, in order: how far its splits move the row's score from ``baseline``."""
-        return self._mean_over_trees(self._leaves.credits)
-
-    def _mean_over_trees(self, payload: np.ndarray, where: Column | None = None) -> Column:
-        indexes = leaf_index.build_indexes(self._leaves, payload)
-        tree_count = self.tree_count
-
-        def forest_mean(wanted: pa.Array, *features: pa.Array) -> pa.Array:
-            columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
-            usable = wanted.to_numpy(zero_copy_only=False) & ~np.isnan(columns).any(axis=0)
-            columns = [column[usable] for column in columns]
-            means = sum(index.totals(columns) for index in indexes) / tree_count
-            results = pa.array(means.ravel())
-            if means.ndim > 1:
-                offsets = np.arange(len(means) + 1, dtype=np.int32) * means.shape[1]
-                results = pa.ListArray.from_arrays(offsets, results)
-            return results.take(pa.array(usable.cumsum() - 1, mask=~usable))
-
-        # Declaring it nondeterministic stops Spark from copying it into filters and scoring twice.
-        kind = "double" if payload.ndim == 1 else "array<double>"
-        function = F.arrow_udf(forest_mean, kind).asNondeterministic()
-        return function(F.lit(True) if where is None else where.eqNullSafe(True), *FEATURES)
+        wanted = F.lit(True) if where is None else where.eqNullSafe(True)
+        summed = self._with_sum(rows, lambda part: _leaf_sum(part, part.value, wanted), F.try_add)
+        probability = F.col("leaf_sum") / self.tree_count
+        return summed.withColumn("probability", probability).drop("leaf_sum")
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``feature``, with the ``contribution`` of that feature's splits.
+
+        A row's contributions and ``baseline`` add up to its score.
+        """
+        summed = self._with_sum(
+            rows, lambda part: _leaf_sum(part, part.credits, F.lit(True)), _add_arrays
+        )
+        return summed.select("*", F.posexplode("leaf_sum").alias("place", "credit")).select(
+            *rows.columns,
+            F.get(F.lit(list(FEATURES)), "place").alias("feature"),
+            (F.col("credit") / self.tree_count).alias("contribution"),
+        )
+
+    def _with_sum(
+        self, rows: DataFrame, term: Callable[[Leaves], Column], add: Callable
+    ) -> DataFrame:
+        parts = iter(self._whole or self._fetch_parts())
+        rows = rows.withColumn("leaf_sum", term(next(parts)))
+        for leaves in parts:
+            rows = materialize(rows, "sums").withColumn("leaf_sum", add("leaf_sum", term(leaves)))
+        return rows
+
+    def _fetch_parts(self) -> Iterator[Leaves]:
+        for part in range(self._part_count):
+            chosen = self._trees.where(f"pmod(xxhash64(tree_id), {self._part_count}) = {part}")
+            table = chosen.select("tree_id", "nodes").toArrow().sort_by("tree_id")
+            if table.num_rows:
+                yield _leaves_of(table["nodes"].combine_chunks())
 
 
 def load_forests(trees: DataFrame, *names: str) -> dict[str, StoredForest]:
     """The named models of a tree table, or all of them."""
     if names:
         trees = trees.where(F.col("model_name").isin(*names))
-    nodes = trees.agg(F.sum(F.size("nodes.sick"))).first()[0] or 0
-    if nodes > MAX_NODES:
-        raise ValueError(f"The forests have {nodes:,} nodes, but at most {MAX_NODES:,} can be loaded")
-    table = trees.select("tree_id", "model_name", "nodes").toArrow().sort_by("tree_id")
-    stored = sorted(table["model_name"].unique().to_pylist())
-    missing = [name for name in names if name not in stored]
-    if missing or not stored:
-        raise ModelNotFoundError(f"The tree table has no model {', '.join(map(repr, missing))}".strip())
+    summaries = trees.groupBy("model_name").agg(
+        F.count("*"),
+        F.sum(F.size("nodes.sick")),
+        F.expr("avg(nodes[0].sick / (double(nodes[0].sick) + nodes[0].healthy))"),
+    )
+    stored = {name: summary for name, *summary in sorted(summaries.collect())}
+    if missing := [name for name in names if name not in stored]:
+        raise ModelNotFoundError(f"The tree table has no model named {missing[0]!r}")
+    if not stored:
+        raise ModelNotFoundError("The tree table is empty")
     return {
-        name: StoredForest(table.filter(pc.field("model_name") == name)["nodes"].combine_chunks())
-        for name in stored
+        name: StoredForest(trees.where(F.col("model_name") == name), *summary)
+        for name, summary in stored.items()
     }
 
 
 def load_forest(trees: DataFrame, name: str = SERVED_MODEL) -> StoredForest:
     """One model of a tree table."""
     return load_forests(trees, name)[name]
+
+
+def _leaves_of(trees: pa.ListArray) -> Leaves:
+    nodes = trees.flatten()
+
+    def numbers(field: str) -> np.ndarray:
+        return nodes.field(field).fill_null(0).to_numpy()
+
+    feature = pc.index_in(nodes.field("feature"), pa.array(FEATURES)).fill_null(-1).to_numpy()
+    value = numbers("sick") / (numbers("sick") + numbers("healthy").astype(float))
+    splits = map(numbers, ("threshold", "left_child", "right_child"))
+    sizes = trees.value_lengths().to_numpy()
+    return leaf_index.find_leaves(sizes, feature, *splits, value, len(FEATURES))
+
+
+def _leaf_sum(leaves: Leaves, payload: np.ndarray, wanted: Column) -> Column:
+    """The payload summed over the leaves that a row reaches; null unless wanted and complete."""
+    indexes = leaf_index.build_indexes(leaves, payload)
+
+    def sum_over_trees(is_wanted: pa.Array, *features: pa.Array) -> pa.Array:
+        columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
+        usable = is_wanted.to_numpy(zero_copy_only=False) & ~np.isnan(columns).any(axis=0)
+        columns = [column[usable] for column in columns]
+        totals = sum(index.totals(columns) for index in indexes)
+        results = pa.array(totals.ravel())
+        if totals.ndim > 1:
+            offsets = np.arange(len(totals) + 1, dtype=np.int32) * totals.shape[1]
+            results = pa.ListArray.from_arrays(offsets, results)
+        return results.take(pa.array(usable.cumsum() - 1, mask=~usable))
+
+    # Declaring it nondeterministic stops Spark from copying it into filters and scoring twice.
+    kind = "double" if payload.ndim == 1 else "array<double>"
+    return F.arrow_udf(sum_over_trees, kind).asNondeterministic()(wanted, *FEATURES)
+
+
+def _add_arrays(so_far: str, more: Column) -> Column:
+    return F.zip_with(so_far, more, lambda a, b: a + b)

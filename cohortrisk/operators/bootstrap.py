@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortrisk.operators.metrics import CONFUSION, COUNTS, combine_stretches, tally_scores
 from cohortrisk.operators.splits import SEED
-from cohortrisk.runtime import parallelism, ship_with_tasks
+from cohortrisk.runtime import ship_with_tasks, task_count
 
 METRICS = ("accuracy_pct", "auc_pct")
 DRAWS_AT_ONCE = 1_000_000
 STRETCH_SCHEMA = ", ".join(
-    ["resample bigint", "stretch bigint", *(f"{name} bigint" for name in COUNTS), "pairs_within double"]
+    [*(f"{name} bigint" for name in ("resample", "stretch", *COUNTS)), "pairs_within double"]
 )
 
 ship_with_tasks(__name__)
@@ -38,7 +38,7 @@ def metric_intervals(
     stretches = (
         tally_scores(scored)
         .where(F.col("tick").isNotNull())
-        .repartition(parallelism(scored.sparkSession), "stretch")
+        .repartition(task_count(scored), "stretch")
         .groupBy("stretch")
         .applyInArrow(resample, STRETCH_SCHEMA)
     )

@@ -12,7 +12,7 @@ SCORE_COUNTS = "score_pct int, requests bigint, sick_count bigint"
 
 
 def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
-    """Mean score, observed rate and Brier score in equal-width bins. A score of 1 is in the last."""
+    """Mean score, observed rate and Brier score in equal-width bins, the last including 1."""
     score = F.col("probability")
     score_bin = F.least(F.floor(score * bins), F.lit(bins - 1)).cast("int")
     return scored.groupBy(score_bin.alias("score_bin")).agg(

@@ -1,15 +1,15 @@
-"""Exact linear and rank correlations between numeric columns."""
+"""Exact linear and rank correlations between numeric columns, in two passes over the rows."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.operators.ordered import with_sum_before
+from cohortrisk.runtime import cached
 from cohortrisk.sources.scratch import materialize
 from cohortrisk.sources.tables import from_records
 
@@ -18,19 +18,6 @@ MAX_BROADCAST_RANKS = 1_000_000
 SCHEMA = "column_a string, column_b string, exam_count bigint, pearson double, spearman double"
 
 
-def mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``name`` of a column and ``value``: its ``rows``, and the ``rank`` that they share.
-
-    Only the distinct values are sorted, never the rows, so a common value costs nothing extra.
-    """
-    values = [F.col(name).cast("double").alias(name) for name in columns]
-    counts = rows.unpivot([], values, "name", "value").groupBy("name", "value").count()
-    counts = materialize(counts.withColumnRenamed("count", "rows"), "value-counts")
-    rank = F.col("sum_before") + (F.col("rows") + 1) / 2
-    ranked = with_sum_before(counts, "name", ["value"], "rows")
-    return ranked.select("name", "value", "rows", rank.alias("rank"))
-
-
 def correlations(
     rows: DataFrame, columns: Sequence[str], max_broadcast: int = MAX_BROADCAST_RANKS
 ) -> DataFrame:
@@ -38,30 +25,64 @@ def correlations(
 
     Both are null for a pair with a constant column.
     """
-    ranks = materialize(mean_ranks(rows, columns), "ranks")
-    sizes = ranks.groupBy("name").agg(F.count("*"), F.sum("rows")).collect()
-    distinct = {name: values for name, values, _ in sizes}
-    row_count = max((total for _, _, total in sizes), default=0)
-    varying = [name for name in columns if distinct.get(name, 0) > 1]
-
-    ranked = rows.select(*[F.col(name).cast("double") for name in varying])
-    for name in varying:
-        table = ranks.where(F.col("name") == name).select("value", "rank").toDF(name, f"{name}_rank")
+    numbers = rows.select(*[F.col(name).cast("double") for name in columns])
+    ranks = mean_ranks(numbers)
+    summaries = ranks.groupBy("name").agg(
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("distinct"),
+        F.expr("sum(value * rows) / sum(rows) AS mean"),
+    )
+    summaries = sorted(summaries.collect())
+    row_count = summaries[0].rows if summaries else 0
+    varying = [summary for summary in summaries if summary.distinct > 1]
+
+    centred = []
+    for name, _, distinct, mean in varying:
+        table = ranks.where(F.col("name") == name).select("value", "rank")
+        table = table.toDF(name, f"{name}_rank")
         # A larger table is joined by shuffle, in which adaptive execution splits common values.
-        table = F.broadcast(table) if distinct[name] <= max_broadcast else table.hint("merge")
-        ranked = ranked.join(table, name)
-
-    found = {}
-    if len(varying) > 1:
-        vector = array_to_vector(F.array(*varying, *[f"{name}_rank" for name in varying]))
-        matrix = Correlation.corr(ranked.select(vector.alias("vector")), "vector").first()[0]
-        shift = len(varying)
-        for (i, a), (j, b) in combinations(enumerate(varying), 2):
-            found[a, b] = (_coefficient(matrix[i, j]), _coefficient(matrix[shift + i, shift + j]))
-    pairs = [(*pair, row_count, *found.get(pair, (None, None))) for pair in combinations(columns, 2)]
+        table = F.broadcast(table) if distinct <= max_broadcast else table.hint("merge")
+        numbers = numbers.join(table, name)
+        centred += [F.col(name) - mean, F.col(f"{name}_rank") - (row_count + 1) / 2]
+
+    matrix = _cosines(numbers.select(*centred)) if centred else None
+    place = {summary.name: 2 * at for at, summary in enumerate(varying)}
+
+    def coefficients(a: str, b: str) -> tuple[float | None, float | None]:
+        if a not in place or b not in place:
+            return None, None
+        return matrix[place[a], place[b]], matrix[place[a] + 1, place[b] + 1]
+
+    pairs = [(*pair, row_count, *coefficients(*pair)) for pair in combinations(columns, 2)]
     return from_records(rows.sparkSession, pairs, SCHEMA)
 
 
-def _coefficient(value: float) -> float | None:
-    """Keep floating-point noise from pushing a perfect correlation past 1."""
-    return None if math.isnan(value) else max(-1.0, min(1.0, float(value)))
+def mean_ranks(numbers: DataFrame) -> DataFrame:
+    """Per ``name`` of a column and ``value``: its ``rows``, and the ``rank`` that they share.
+
+    Only the distinct values are sorted, never the rows, so a common value costs nothing extra.
+    """
+    values = numbers.unpivot([], numbers.columns, "name", "value")
+    with cached(values.groupBy("name", "value").agg(F.count("*").alias("rows"))) as counts:
+        rank = F.col("sum_before") + (F.col("rows") + 1) / 2
+        ranked = with_sum_before(counts, "name", ["value"], "rows")
+        return materialize(ranked.select("name", "value", "rows", rank.alias("rank")), "ranks")
+
+
+def _cosines(centred: DataFrame) -> np.ndarray:
+    """The correlation matrix of columns whose mean is 0. Each task sums its rows' products."""
+    width = len(centred.columns)
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            values = np.stack([column.to_numpy() for column in batch.columns])
+            products += values @ values.T
+        yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
+
+    named = centred.toDF(*[f"column_{at}" for at in range(width)])
+    cells = named.mapInArrow(sum_products, "cell bigint, product double")
+    totals = sorted(cells.groupBy("cell").sum("product").collect())
+    products = np.reshape([total for _, total in totals], (width, width))
+    lengths = np.sqrt(products.diagonal())
+    return np.clip(products / np.outer(lengths, lengths), -1, 1)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cohortrisk.runtime import parallelism
+from cohortrisk.runtime import task_count
 
 MIN_SLICE_ROWS = 5_000
 MAX_SLICES = 16_384
@@ -36,7 +36,7 @@ def plan_slices(
     As in range partitioning, a sample whose size depends on the number of tasks places the cuts.
     """
     total = rows.count()
-    slice_rows = max(min_rows, total / min(4 * parallelism(rows.sparkSession), MAX_SLICES))
+    slice_rows = max(min_rows, total / min(4 * task_count(rows), MAX_SLICES))
     if total <= slice_rows:
         return None
     probes_per_slice = min(PROBES_PER_SLICE, int(slice_rows))

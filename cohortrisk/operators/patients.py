@@ -65,7 +65,9 @@ def with_last_exam(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
         request.alias("request"),
     )
     is_identified = F.col("patient_id").isNotNull()
-    timeline = exam_events.unionByName(request_events.where(is_identified), allowMissingColumns=True)
+    timeline = exam_events.unionByName(
+        request_events.where(is_identified), allowMissingColumns=True
+    )
     identified = (
         with_previous(timeline, "patient_id", ["moment", "is_request", "id"], "exam")
         .where("is_request")

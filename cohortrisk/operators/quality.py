@@ -1,5 +1,6 @@
 """How good the delivered examinations are: by check, by column and by clinic."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,14 @@ from cohortrisk.functions.checks import PLAUSIBLE, Check, fails
 from cohortrisk.functions.columns import all_set, percent
 from cohortrisk.operators.cleaning import cleaning_totals
 from cohortrisk.schemas import LABEL, RECORD_COLUMNS
+from cohortrisk.sources.scratch import materialize
 from cohortrisk.sources.tables import from_records
 
 MEASURED_COLUMNS = tuple(name for name in RECORD_COLUMNS if name != "id")
 
 
 def check_counts(records: DataFrame, checks: Sequence[Check] = PLAUSIBLE) -> DataFrame:
-    """Per check, in one pass: the rows failing it, for lack of a value, and failing nothing else."""
+    """Per check, in one pass: rows failing it, failing for lack of a value, and failing only it."""
     failed_checks = sum(check.fails().cast("int") for check in checks)
     per_check = [
         F.struct(
@@ -46,7 +48,7 @@ def column_profile(
     group = ["stage", "column_name"]
     value, rows = F.col("value"), F.col("rows")
     numbers = {name: F.col(name).cast("double") for name in columns}
-    finite = [F.when(F.abs(each) < float("inf"), each).alias(name) for name, each in numbers.items()]
+    finite = [F.when(F.abs(each) < math.inf, each).alias(name) for name, each in numbers.items()]
     counts = (
         records.select(fails(checks).alias("rejected"), *finite)
         .unpivot("rejected", list(columns), "column_name", "value")
@@ -55,6 +57,7 @@ def column_profile(
         .unpivot(["column_name", "value"], ["raw", "clean"], "stage", "rows")
         .where(rows > 0)
     )
+    counts = materialize(counts, "value-counts")
     filled = F.sum(F.when(value.isNotNull(), rows).otherwise(0))
     # One row per stage and column.
     means = counts.groupBy(group).agg(F.try_divide(F.sum(value * rows), filled).alias("mean"))
@@ -108,7 +111,7 @@ def clinic_quality(
 
 
 def with_clinic_name(per_clinic: DataFrame, clinics: DataFrame) -> DataFrame:
-    """Put ``clinic_name`` after ``clinic_id`` in a table of one row per clinic; null if unlisted."""
+    """Put ``clinic_name``, null if unlisted, after ``clinic_id`` in a table of clinics' totals."""
     others = [name for name in per_clinic.columns if name != "clinic_id"]
     named = per_clinic.join(clinics.select("clinic_id", "clinic_name"), "clinic_id", "left")
     return named.select("clinic_id", "clinic_name", *others)

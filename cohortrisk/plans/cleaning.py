@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortrisk.jobs.intake import quarantine
 from cohortrisk.operators.cleaning import with_bands, with_labels
 from cohortrisk.operators.quality import check_counts, clinic_quality, column_profile
+from cohortrisk.operators.repairs import repeated_entries, suggested_repairs
 from cohortrisk.plans import shared_sql as sql
 from cohortrisk.plans.inputs import cleaned_exams
 from cohortrisk.schemas import CLEANED_COLUMNS, FACTORS, LABEL
@@ -38,6 +39,16 @@ def clinic_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return clinic_quality(load(spark, data_dir, "exams"), load(spark, data_dir, "clinics"))
 
 
+def double_entered_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits entered under more than one id, which every report counts more than once."""
+    return repeated_entries(load(spark, data_dir, "exams"))
+
+
+def suggest_exam_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entry mistakes that would explain each rejected examination, and the likely values."""
+    return suggested_repairs(load(spark, data_dir, "exams"))
+
+
 def decode_exam_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records with their three bands, and readable labels in place of factor codes."""
     readable = with_labels(with_bands(cleaned_exams(spark, data_dir)))
@@ -96,6 +107,31 @@ CLINIC_DATA_QUALITY_SQL = f"""
            100 * rejected_exams / exam_count AS rejected_pct
     FROM exams LEFT JOIN clinics USING (clinic_id) GROUP BY clinic_id, clinic_name"""
 
+DOUBLE_ENTERED_VISITS_SQL = """
+    SELECT min(id) AS first_id, max(id) AS last_id, count(DISTINCT id) AS entries,
+           patient_id, clinic_id, examined_at::DATE AS exam_day
+    FROM exams WHERE patient_id IS NOT NULL AND examined_at IS NOT NULL
+    GROUP BY patient_id, clinic_id, examined_at, age, gender, height, weight, ap_hi, ap_lo,
+             cholesterol, gluc, smoke, alco, active, cardio
+    HAVING first_id < last_id"""
+
+SUGGEST_EXAM_REPAIRS_SQL = sql.union_all(
+    f"""SELECT DISTINCT id, clinic_id, '{mistake}' AS mistake, height, weight, ap_hi, ap_lo
+        FROM (SELECT * REPLACE ({undo}) FROM exams WHERE {sql.PLAUSIBLE} IS NOT TRUE)
+        WHERE {sql.PLAUSIBLE}"""
+    for mistake, undo in [
+        ("pressures_swapped", "ap_lo AS ap_hi, ap_hi AS ap_lo"),
+        ("systolic_negative", "try(-ap_hi) AS ap_hi"),
+        ("systolic_missing_digit", "try(ap_hi * 10) AS ap_hi"),
+        ("systolic_extra_digit", "ap_hi // 10 AS ap_hi"),
+        ("diastolic_missing_digit", "try(ap_lo * 10) AS ap_lo"),
+        ("diastolic_extra_digit", "ap_lo // 10 AS ap_lo"),
+        ("pressures_in_cmhg", "try(ap_hi * 10) AS ap_hi, try(ap_lo * 10) AS ap_lo"),
+        ("height_in_millimetres", "height // 10 AS height"),
+        ("weight_in_grams", "weight / 1000 AS weight"),
+    ]
+)
+
 DECODE_EXAM_LABELS_SQL = f"""
     SELECT id, age_group, bmi_category, bp_category,
            CASE gender WHEN 1 THEN 'Nu' WHEN 2 THEN 'Nam' END AS gender_label,

@@ -27,7 +27,8 @@ def _backfill(
     target: CorrectedExams | CorrectedReports, spark: SparkSession, data_dir: str
 ) -> DataFrame:
     target.initialise(load(spark, data_dir, "exams"))
-    for batch_no, batch in enumerate(split_by_arrival(load(spark, data_dir, "exam_corrections")), 1):
+    batches = split_by_arrival(load(spark, data_dir, "exam_corrections"))
+    for batch_no, batch in enumerate(batches, 1):
         target.merge(batch_no, batch)
     return target.read()
 

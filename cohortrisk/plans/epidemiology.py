@@ -90,7 +90,7 @@ FACTOR_ASSOCIATION_TESTS_SQL = f"""
                                          + (b - expected_b) ** 2 / expected_b)) AS chi_square,
            ((count(*) - 1) * sign(max(sick * healthy)))::INT AS degrees_of_freedom,
            sqrt(chi_square / exam_count) AS cramers_v
-    FROM (SELECT 'risk_' || unnest({["age", "bmi", "bp", *sql.FACTOR_NAMES]}) AS report)
+    FROM (SELECT unnest({list(sql.REPORT_COLUMNS)}) AS report)
     LEFT JOIN margins USING (report)
     GROUP BY report"""
 

@@ -45,7 +45,7 @@ def risk_by_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_by_factor(
     spark: SparkSession, data_dir: str, factors: Sequence[str] = FACTORS
 ) -> DataFrame:
-    """Disease rate and share of all cases for every code of each lifestyle and laboratory factor."""
+    """Disease rate and share of all cases for each code of the lifestyle and laboratory factors."""
     return rates.factor_rates(cleaned_exams(spark, data_dir), factors)
 
 
@@ -125,18 +125,12 @@ RISK_CUBE_SQL = f"""
     FROM {sql.CLEANED}
     GROUP BY CUBE (age_group, bmi_category, bp_category, gender) HAVING count(*) > 0"""
 
-REPORT_COLUMNS = {
-    "risk_age": "age_group",
-    "risk_bmi": "bmi_category",
-    "risk_bp": "bp_category",
-    **{f"risk_{name}": name for name in sql.FACTOR_NAMES},
-}
 RISK_BY_FACTOR_PAIR_SQL = f"WITH cleaned AS MATERIALIZED {sql.CLEANED} " + sql.union_all(
-    f"""SELECT '{a}' AS report_a, {REPORT_COLUMNS[a]}::VARCHAR AS category_a,
-               '{b}' AS report_b, {REPORT_COLUMNS[b]}::VARCHAR AS category_b, {sql.RATE}
+    f"""SELECT '{a}' AS report_a, {sql.REPORT_COLUMNS[a]}::VARCHAR AS category_a,
+               '{b}' AS report_b, {sql.REPORT_COLUMNS[b]}::VARCHAR AS category_b, {sql.RATE}
         FROM cleaned GROUP BY category_a, category_b"""
-    for a in REPORT_COLUMNS
-    for b in REPORT_COLUMNS
+    for a in sql.REPORT_COLUMNS
+    for b in sql.REPORT_COLUMNS
     if a < b
 )
 

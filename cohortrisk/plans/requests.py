@@ -101,7 +101,8 @@ FILL_REQUEST_DEFAULTS_SQL = """
 VALIDATE_REQUESTS_SQL = f"""
     SELECT request_id, {sql.VALID} IS TRUE AS valid, list_filter([
         if(age_years BETWEEN 1 AND 120, NULL, 'age_years'), if(gender IN (1, 2), NULL, 'gender'),
-        if(height BETWEEN 50 AND 250, NULL, 'height'), if(weight BETWEEN 10 AND 200, NULL, 'weight'),
+        if(height BETWEEN 50 AND 250, NULL, 'height'),
+        if(weight BETWEEN 10 AND 200, NULL, 'weight'),
         if(ap_hi BETWEEN 50 AND 250, NULL, 'ap_hi'), if(ap_lo BETWEEN 30 AND 150, NULL, 'ap_lo'),
         if(cholesterol IN (1, 2, 3), NULL, 'cholesterol'), if(gluc IN (1, 2, 3), NULL, 'gluc'),
         if(smoke IS NULL, 'smoke', NULL), if(alco IS NULL, 'alco', NULL),
@@ -139,7 +140,8 @@ FOLLOWED = f"""(
           FROM (SELECT *, unnest({sql.RULE_ADVICE}) AS code FROM {sql.REQUESTS})))"""
 
 WHAT_IF_ADVICE_FOLLOWED_SQL = f"""
-    SELECT request_id, code, 100 * sent.score AS probability_pct, 100 * changed.score AS followed_pct
+    SELECT request_id, code, 100 * sent.score AS probability_pct,
+           100 * changed.score AS followed_pct
     FROM {sql.scored(FOLLOWED)} AS changed JOIN {SCORED_REQUESTS} AS sent USING (request_id)"""
 
 STEPS = sql.union_all(

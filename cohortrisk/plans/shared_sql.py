@@ -9,6 +9,12 @@ FEATURE_LIST = (
 )
 FEATURE_NAMES = FEATURE_LIST.split(", ")
 FACTOR_NAMES = ["gender", "cholesterol", "gluc", "smoke", "alco", "active"]
+REPORT_COLUMNS = {
+    "risk_age": "age_group",
+    "risk_bmi": "bmi_category",
+    "risk_bp": "bp_category",
+    **{f"risk_{name}": name for name in FACTOR_NAMES},
+}
 CLEANED_LIST = (
     "gender, height, weight, ap_hi, ap_lo, cholesterol, gluc, smoke, alco, active, cardio, "
     "age_years, bmi"
@@ -96,11 +102,9 @@ NODES = """(
 
 def categories(banded: str) -> str:
     """Each row of a relation nine times, with a ``report`` and its ``category`` there."""
-    names = ["age", "bmi", "bp", *FACTOR_NAMES]
-    columns = ["age_group", "bmi_category", "bp_category", *FACTOR_NAMES]
+    texts = ", ".join(f"{column}::VARCHAR" for column in REPORT_COLUMNS.values())
     return f"""(
-        SELECT *, unnest({[f"risk_{name}" for name in names]}) AS report,
-               unnest([{", ".join(f"{column}::VARCHAR" for column in columns)}]) AS category
+        SELECT *, unnest({list(REPORT_COLUMNS)}) AS report, unnest([{texts}]) AS category
         FROM {banded})"""
 
 

@@ -6,52 +6,46 @@ from cohortrisk.plans import shared_sql as sql
 from cohortrisk.plans.files import PARSED
 from cohortrisk.plans.inputs import served_forest
 from cohortrisk.sources.scratch import scratch_path
-from cohortrisk.sources.tables import load
 from cohortrisk.streaming.exams import (
     CleanArrivingLines,
     DailyIntake,
     LiveReports,
     SustainedPressureAlerts,
 )
-from cohortrisk.streaming.job import StreamJob
-from cohortrisk.streaming.replay import replay
+from cohortrisk.streaming.replay import backfill
 from cohortrisk.streaming.requests import AssessArrivingRequests, MatchOutcomes
 
 
 def stream_clean_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean delivered lines as they arrive, appending each to the cleaned table exactly once."""
-    return _backfill(CleanArrivingLines(spark, scratch_path(spark, "stream")), data_dir)
+    return backfill(CleanArrivingLines(spark, scratch_path(spark, "stream")), data_dir)
 
 
 def stream_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the nine reports live while examinations arrive, counting redelivered ones once."""
-    return _backfill(LiveReports(spark, scratch_path(spark, "stream")), data_dir)
+    return backfill(LiveReports(spark, scratch_path(spark, "stream")), data_dir)
 
 
 def stream_daily_clinic_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's daily volume, rejections and dangerous pressures, revised for late rows."""
-    return _backfill(DailyIntake(spark, scratch_path(spark, "stream")), data_dir)
+    return backfill(DailyIntake(spark, scratch_path(spark, "stream")), data_dir)
 
 
 def stream_sustained_pressure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live list of patients whose three latest examinations all show dangerous pressure."""
-    return _backfill(SustainedPressureAlerts(spark, scratch_path(spark, "stream")), data_dir)
+    return backfill(SustainedPressureAlerts(spark, scratch_path(spark, "stream")), data_dir)
 
 
 def stream_assess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess forms as they arrive, answering each once and setting invalid ones aside."""
     model = served_forest(spark, data_dir)
-    return _backfill(AssessArrivingRequests(spark, scratch_path(spark, "stream"), model), data_dir)
+    return backfill(AssessArrivingRequests(spark, scratch_path(spark, "stream"), model), data_dir)
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match diagnoses to their requests as both arrive, so that wrong verdicts surface early."""
     model = served_forest(spark, data_dir)
-    return _backfill(MatchOutcomes(spark, scratch_path(spark, "stream"), model), data_dir)
-
-
-def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.drain(*[replay(load(job.spark, data_dir, table), table) for table in job.inputs])
+    return backfill(MatchOutcomes(spark, scratch_path(spark, "stream"), model), data_dir)
 
 
 STREAM_CLEAN_EXAM_FILES_SQL = f"""

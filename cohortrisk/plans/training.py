@@ -1,15 +1,17 @@
-"""Queries that fit models. A fit has no single right answer, so tests judge them on held-out rows."""
+"""Queries that fit models. No fit is the one right answer, so tests judge them on held-out rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.advice import ALL_CLEAR, predicted_class
 from cohortrisk.jobs import MODEL_FOLDER
-from cohortrisk.jobs.training import fit_with_holdout, retrain, train
-from cohortrisk.models.classifiers import FittedModel
+from cohortrisk.jobs.training import deploy, fit_with_holdout, retrain, train
+from cohortrisk.models.classifiers import FittedModel, arrange
 from cohortrisk.models.registry import ModelRegistry
 from cohortrisk.models.selection import compare_on_holdout, cross_validate_forest
+from cohortrisk.models.stored_forest import load_forest
 from cohortrisk.operators.assessment import with_answer
+from cohortrisk.operators.evaluation import score_side_by_side
 from cohortrisk.operators.explanation import rank_importances
 from cohortrisk.operators.splits import side, with_split_sizes
 from cohortrisk.plans.inputs import (
@@ -26,7 +28,8 @@ from cohortrisk.sources.scratch import scratch_path
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records split about 80/20 by id, alike on any cluster, with both sides' sizes."""
-    return with_split_sizes(cleaned_exams(spark, data_dir).select("id", LABEL, side().alias("split")))
+    records = cleaned_exams(spark, data_dir).select("id", LABEL, side().alias("split"))
+    return with_split_sizes(records)
 
 
 def train_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +54,11 @@ def trained_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_save_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest, store it, load it afresh and assess all valid requests with what was loaded."""
+    """Fit the forest, store it, load it afresh and assess all valid requests with the copy."""
     model_path = scratch_path(spark, MODEL_FOLDER)
     fitted = _fit_forest(spark, data_dir)
     fitted.save(spark, model_path)
-    before = fitted.score(distinct_requests(spark, data_dir))
+    before = fitted.score(arrange(distinct_requests(spark, data_dir)))
     before = before.withColumn("before_save_pct", F.col("probability") * 100).drop("probability")
     return with_answer(FittedModel.load(spark, model_path).score(before)).select(
         "request_id",
@@ -67,6 +70,17 @@ def train_save_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deploy_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the forest, store it as a tree table, and score all valid requests in both forms."""
+    output_dir = scratch_path(spark, "deployment")
+    fitted, model_path = _fit_forest(spark, data_dir), f"{output_dir}/{MODEL_FOLDER}"
+    fitted.save(spark, model_path)
+    models = {"trained": fitted, "deployed": load_forest(deploy(spark, model_path, output_dir))}
+    scored = score_side_by_side(models, arrange(distinct_requests(spark, data_dir)))
+    percentages = [(F.col(name) * 100).alias(f"{name}_pct") for name in models]
+    return scored.select("request_id", *percentages)
+
+
 def tune_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Choose the forest's size and depth by cross-validation, and store the winner."""
     tuning = cross_validate_forest(exam_examples(spark, data_dir).dropDuplicates(["id"]))
@@ -75,14 +89,14 @@ def tune_forest(spark: SparkSession, data_dir: str, model_path: str | None = Non
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest against logistic regression and boosted trees, on the same held-out examinations."""
+    """The forest against logistic regression and boosted trees, on the same held-out records."""
     return compare_on_holdout(exam_examples(spark, data_dir).dropDuplicates(["id"]))
 
 
 def retrain_with_outcomes(
     spark: SparkSession, data_dir: str, registry_path: str | None = None
 ) -> DataFrame:
-    """Retrain with diagnosed requests, and promote the new model only if it beats the served one."""
+    """Retrain with diagnosed requests; promote the new model only if it beats the served one."""
     return retrain(
         cleaned_exams(spark, data_dir),
         diagnosed_requests(spark, data_dir),

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 BYTES_PER_TASK = 128 * 1024 * 1024
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -22,20 +23,21 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code inside the tasks that use it, so executors need not have it installed."""
+    """Send a module's code inside the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks the session wants a wide stage to have."""
-    return max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows are too few to give every core a full task, going by file sizes; runs no job."""
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes < rows.sparkSession.sparkContext.defaultParallelism * BYTES_PER_TASK
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a shuffle of these rows: one per core, or the session's number if they are many."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_small(rows) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def spread(rows: DataFrame) -> DataFrame:
     An input large enough to fill the cores by itself is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
+    return rows.repartition(cores) if is_small(rows) else rows
 
 
 @contextmanager
@@ -73,6 +75,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def shuffles_sized_for(*inputs: DataFrame) -> AbstractContextManager[None]:
+    """Fit shuffles to their inputs for a block where adaptive execution can't, as in a stream."""
+    return settings(inputs[0].sparkSession, {SHUFFLE_PARTITIONS: str(max(map(task_count, inputs)))})
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
 ) -> list[Result]:

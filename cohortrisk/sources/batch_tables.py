@@ -82,7 +82,7 @@ class BatchTable:
         if batch_no in stored:
             return
         if batch_no < max(stored, default=0):
-            raise ValueError(f"Batch numbers must rise from 0, but {batch_no} follows {stored[-1:]}")
+            raise ValueError(f"Batch numbers must rise from 0, so {batch_no} comes too late")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{batch_no:08d}-{kind}-{uuid4().hex}")
 
@@ -119,7 +119,7 @@ class UpsertTable:
         """The table as it is, or as it was before a batch; with ``keys``, only their rows."""
         versions = self.versions.read(before)
         if keys is not None:
-            versions = versions.join(keys.select(self.key), self.key, "left_semi")
+            versions = versions.join(keys.select(self.key).distinct(), self.key, "left_semi")
         return latest_per_key(versions, self.key, ["batch_no"]).drop("batch_no")
 
     def read_batch(self, batch_no: int) -> DataFrame:

@@ -73,7 +73,7 @@ class Database:
 
     def redact(self, text: str) -> str:
         """Text without this database's address, user names and passwords."""
-        secrets = [value for key, value in self.options.items() if re.search(SECRET_NAME, key, re.I)]
+        secrets = [self.options[key] for key in self.options if re.search(SECRET_NAME, key, re.I)]
         secrets += [part for found in re.findall(SECRETS_IN_URL, self.url, re.I) for part in found]
         for secret in sorted(filter(None, [self.url, *secrets]), key=len, reverse=True):
             text = text.replace(secret, "***")

@@ -15,6 +15,7 @@ from cohortrisk.operators.patients import EXAM_ORDER, traceable
 from cohortrisk.schemas import CLEANED, CLEANED_COLUMNS, LABEL, RECORD_COLUMNS
 from cohortrisk.sources.batch_tables import BatchTable, UpsertTable
 from cohortrisk.sources.files import Journal
+from cohortrisk.streaming.dedup import once_each
 from cohortrisk.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ class LiveReports(StreamJob):
         self.reports = RunningReports(spark, f"{path}/reports")
 
     def prepare(self, exams: DataFrame) -> DataFrame:
-        return clean(exams).select("id", *CLEANED_COLUMNS).dropDuplicates(["id"])
+        return once_each(clean(exams).select("id", *CLEANED_COLUMNS), ["id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.reports.add(batch_no, batch)
@@ -122,7 +123,8 @@ class SustainedPressureAlerts(StreamJob):
         return traceable(clean(exams)).select("patient_id", *EXAM_ORDER, "ap_hi", dangerous)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        remembered = self.patients.read(batch_no, keys=batch).select("patient_id", F.inline("latest"))
+        known = self.patients.read(before=batch_no, keys=batch)
+        remembered = known.select("patient_id", F.inline("latest"))
         newest_first = Window.partitionBy("patient_id").orderBy(*map(F.desc, EXAM_ORDER))
         reading = F.struct(*EXAM_ORDER, "ap_hi", "dangerous")
         # Copies are dropped and the limit on the rank is applied before their shuffles, so a

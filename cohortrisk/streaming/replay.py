@@ -1,33 +1,56 @@
-"""Streams of arriving Parquet files, and replaying a stored table as such a stream."""
+"""Streams of arriving Parquet files, and backfilling a job by replaying stored tables."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortrisk.runtime import shuffles_sized_for
 from cohortrisk.schemas import TABLES
 from cohortrisk.sources.arrivals import BATCHES, arrival_batch
 from cohortrisk.sources.files import children
 from cohortrisk.sources.scratch import scratch_path
+from cohortrisk.sources.tables import load, table_path
+from cohortrisk.streaming.job import StreamJob
+
+MAX_FILES_PER_BATCH = 10_000
 
 
 def watch(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under a table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
-
-
-def replay(rows: DataFrame, table: str, batches: int = BATCHES) -> DataFrame:
-    """All of a stored table's rows, unchanged, as a stream of several batches, for a backfill."""
-    spark = rows.sparkSession
-    inbox = scratch_path(spark, f"{table}-inbox")
-    rows.withColumn("arrival", arrival_batch(rows, batches)).write.parquet(inbox, partitionBy="arrival")
-    files = sum(
-        name.endswith(".parquet")
-        for batch_no in range(batches)
-        for name in children(spark, f"{inbox}/arrival={batch_no}")
+    return (
+        spark.readStream.schema(TABLES[table])
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH)
+        # By default Spark would skip a late file that is dated a week before the newest one.
+        .option("maxFileAge", "36500d")
+        .parquet(inbox)
     )
-    return watch(spark, inbox, table, math.ceil(files / batches))
+
+
+def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
+    """All of a stored table's rows, unchanged, as a stream of several batches.
+
+    A table of many files is streamed where it lies. Any other is first copied to scratch space, in
+    files by time of arrival.
+    """
+    inbox = table_path(data_dir, table)
+    files = _count_files(spark, inbox)
+    if files < max(batches, 2):
+        rows, inbox = load(spark, data_dir, table), scratch_path(spark, f"{table}-inbox")
+        arriving = rows.withColumn("arrival", arrival_batch(rows, batches))
+        arriving.write.parquet(inbox, partitionBy="arrival")
+        files = sum(_count_files(spark, f"{inbox}/arrival={number}") for number in range(batches))
+    return watch(spark, inbox, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+
+
+def backfill(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Replay a job's input tables through it, and return what it has stored."""
+    streams = [replay(job.spark, data_dir, table, batches) for table in job.inputs]
+    with shuffles_sized_for(*[load(job.spark, data_dir, table) for table in job.inputs]):
+        return job.drain(*streams)
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in children(spark, folder))

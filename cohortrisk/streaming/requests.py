@@ -9,6 +9,7 @@ from cohortrisk.operators.cleaning import is_labelled
 from cohortrisk.operators.requests import valid_requests, validate
 from cohortrisk.schemas import LABEL, TABLES
 from cohortrisk.sources.batch_tables import BatchTable
+from cohortrisk.streaming.dedup import once_each
 from cohortrisk.streaming.job import StreamJob
 
 
@@ -30,7 +31,7 @@ class AssessArrivingRequests(StreamJob):
         )
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.dropDuplicates(["request_id"])
+        return once_each(requests, ["request_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         answers = with_answer(self.model.score(valid_requests(batch)))
@@ -54,7 +55,7 @@ class MatchOutcomes(StreamJob):
     def __init__(self, spark: SparkSession, path: str, model: RiskModel, within_days: int = 30):
         super().__init__(spark, path)
         self.model = model
-        self.within_days = within_days
+        self.period = F.make_dt_interval(F.lit(within_days))
         self.verdicts = BatchTable(
             spark,
             f"{path}/verdicts",
@@ -75,18 +76,26 @@ class MatchOutcomes(StreamJob):
     def prepare(self, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
         conclusive = outcomes.where(is_labelled())
         events = valid_requests(requests).unionByName(conclusive, allowMissingColumns=True)
-        return events.dropDuplicates(["request_id", "outcome_id"])
+        return once_each(events, ["request_id", "outcome_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         is_request = F.col("outcome_id").isNull()
         verdicts = with_answer(self.model.score(batch.where(is_request)))
         verdicts = verdicts.select("request_id", "submitted_at", "probability_pct", "prediction")
-        diagnoses = batch.where(~is_request).select("outcome_id", "request_id", LABEL, "confirmed_at")
+        diagnoses = batch.where(~is_request)
+        diagnoses = diagnoses.select("outcome_id", "request_id", LABEL, "confirmed_at")
         self.verdicts.append(batch_no, verdicts)
         self.diagnoses.append(batch_no, diagnoses)
+
+        # Nothing much older than the batch can match it, so Parquet skips most of the history.
+        earliest = batch.selectExpr("string(min(submitted_at))", "string(min(confirmed_at))")
+        submitted, confirmed = (F.lit(moment).cast("timestamp_ntz") for moment in earliest.first())
+        awaiting = self.verdicts.read().where(F.col("submitted_at") >= confirmed - self.period)
+        early = self.diagnoses.read(before=batch_no).where(F.col("confirmed_at") >= submitted)
+
         # A pair is matched in the batch that brings its later half, and so exactly once.
-        usual = self._match(self.diagnoses.read_batch(batch_no), self.verdicts.read())
-        overtaken = self._match(self.diagnoses.read(batch_no), self.verdicts.read_batch(batch_no))
+        usual = self._match(self.diagnoses.read_batch(batch_no), awaiting)
+        overtaken = self._match(early, self.verdicts.read_batch(batch_no))
         self.matches.append(batch_no, usual.unionByName(overtaken))
 
     def result(self) -> DataFrame:
@@ -94,10 +103,9 @@ class MatchOutcomes(StreamJob):
 
     def _match(self, diagnoses: DataFrame, verdicts: DataFrame) -> DataFrame:
         submitted = F.col("submitted_at")
-        deadline = submitted + F.make_dt_interval(F.lit(self.within_days))
         correct = (F.col("prediction") == F.col(LABEL)).alias("correct")
         return (
             diagnoses.join(verdicts, "request_id")
-            .where(F.col("confirmed_at").between(submitted, deadline))
+            .where(F.col("confirmed_at").between(submitted, submitted + self.period))
             .select("outcome_id", "request_id", LABEL, "probability_pct", "prediction", correct)
         )

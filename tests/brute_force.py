@@ -21,11 +21,11 @@ def roc_area(scores, labels) -> float:
     return (ranks[is_sick].sum() - sick * (sick + 1) / 2) / (sick * healthy)
 
 
-def logistic_coefficients(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def logistic_coefficients(features: np.ndarray, labels: np.ndarray, counts=1.0) -> np.ndarray:
     design = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(design.shape[1])
-    for _ in range(100):
-        fitted = 1 / (1 + np.exp(-design @ weights))
-        curvature = design.T @ (design * (fitted * (1 - fitted))[:, None])
-        weights += np.linalg.solve(curvature, design.T @ (labels - fitted)) / 2
+    for _ in range(200):
+        fitted = (1 + np.tanh(design @ weights / 2)) / 2
+        curvature = design.T @ (design * (counts * fitted * (1 - fitted))[:, None])
+        weights += np.linalg.solve(curvature, design.T @ (counts * (labels - fitted))) / 2
     return weights[:-1]

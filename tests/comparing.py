@@ -49,7 +49,8 @@ def assert_same_rows(actual, expected) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    inexact = [math.inf if math.isnan(value) else value for value in doubles]
     return exact, inexact, [value != value for value in row]
 
 

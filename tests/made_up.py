@@ -32,7 +32,7 @@ def exam(id: int, **changes) -> dict:
 
 
 def correction(change_id: int, id: int, kind: str = "upsert", at: float = 0, **changes) -> dict:
-    record = {"id": id, "received_at": START, **changes} if kind == "delete" else exam(id, **changes)
+    record = {"id": id, "received_at": START} if kind == "delete" else exam(id, **changes)
     return {"change_id": change_id, "change_kind": kind, "changed_at": day(at), **record}
 
 
@@ -40,7 +40,8 @@ def request(request_id: int, **changes) -> dict:
     """A valid form that no rule has advice for, but for the changes."""
     form = {"age_years": 50, "gender": 1, "height": 165, "weight": 65.0, "ap_hi": 120, "ap_lo": 80}
     form |= {"cholesterol": 1, "gluc": 1, "smoke": False, "alco": False, "active": True}
-    return {"request_id": request_id, **form, "submitted_at": START, "received_at": START, **changes}
+    form |= {"request_id": request_id, "submitted_at": START, "received_at": START}
+    return form | changes
 
 
 def outcome(outcome_id: int, request_id: int, cardio: int | None = 1, at: float = 1) -> dict:
@@ -216,5 +217,6 @@ def _awkward_lines(dice: random.Random, exams: list[dict]) -> list[dict]:
     placed = [(text, name, no) for name, texts in files.items() for no, text in enumerate(texts, 1)]
     placed += [(HEADER, "only header.csv", 1), (HEADER, "no first line.csv", 2), ("", "", 1)]
     return [
-        line(line_id, *each) | {"received_at": day(line_id % 5)} for line_id, each in enumerate(placed)
+        line(line_id, *each) | {"received_at": day(line_id % 5)}
+        for line_id, each in enumerate(placed)
     ]

@@ -44,7 +44,7 @@ def test_the_jobs_one_by_one(spark, run, files, small_dir, tmp_path):
     run("deploy", model, tmp_path)
     form = ["age_years=66", "ap_hi=170", "weight=99", "cholesterol=3", "smoke=true"]
     advice = run("advise", model, *form)
-    assert advice == run("advise", tmp_path / "forest_trees.parquet", *form)
+    assert advice == run("advise", tmp_path / "deployed_trees.parquet", *form)
     assert "at_risk" in advice and "2. Your BMI is 36.4" in advice and "4. Quit smoking" in advice
     run("assess", table_path(small_dir, "score_requests"), model, tmp_path)
     assessed = read_table(spark, table_path(tmp_path, "assessments"))

@@ -27,7 +27,8 @@ def test_a_batch_counts_wholly_and_once(spark, tmp_path):
     with pytest.raises(SPARK_ERRORS):
         numbers.append(1, spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
     # What a stop between writing a batch's files and marking them complete leaves behind.
-    unmarked = spark.range(50).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = spark.range(50).write
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(str(tmp_path / "00000001-batch-0"))
     assert 1 not in numbers and numbers.read().count() == 2
     for _ in range(2):
@@ -78,9 +79,11 @@ def test_the_newest_change_decides_whenever_it_arrives(spark, tmp_path):
 
 def test_reports_follow_records_between_categories_and_out_of_them(spark, tmp_path):
     store = CorrectedReports(spark, str(tmp_path))
-    exams = [exam(1, gluc=9), exam(2, gluc=2, cardio=1), exam(3, gluc=2, cardio=None), exam(4, height=0)]
+    exams = [exam(1, gluc=9), exam(2, gluc=2, cardio=1), exam(3, gluc=2, cardio=None)]
+    exams.append(exam(4, height=0))
     store.initialise(table(spark, "exams", exams))
-    merge(spark, store, 1, correction(1, 1, ap_hi=999), correction(2, 2, "delete"), correction(3, 4))
+    changes = [correction(1, 1, ap_hi=999), correction(2, 2, "delete"), correction(3, 4)]
+    merge(spark, store, 1, *changes)
     glucose = store.read().where("report = 'risk_gluc'").drop("report").collect()
     assert_same_rows(glucose, [("1", 1, 0, 0.0), ("2", 1, None, None)])
     assert_same_rows(store.read().collect(), all_reports(clean(store.exams.read())).collect())

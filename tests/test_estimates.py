@@ -18,7 +18,7 @@ from cohortrisk.plans.inputs import cleaned_exams, exam_examples, scored_example
 from cohortrisk.schemas import FEATURES
 from cohortrisk.sources.tables import from_records
 from tests.brute_force import forest_score, logistic_coefficients, roc_area
-from tests.made_up import exam, forest_trees, table
+from tests.made_up import INT_MAX, exam, forest_trees, table
 
 SCORED = "probability double, cardio int"
 
@@ -80,7 +80,8 @@ def test_thinned_area_is_close_to_the_exact_one(spark, data_dir):
     assert sorted(row.model_name for row in rows) == sorted(exact)
     for name, sick, healthy, area in rows:
         truth = exact[name]
-        assert (sick, healthy) == (truth.true_pos + truth.false_neg, truth.true_neg + truth.false_pos)
+        assert sick == truth.true_pos + truth.false_neg
+        assert healthy == truth.true_neg + truth.false_pos
         assert area == pytest.approx(truth.auc_pct, abs=0.1)
 
 
@@ -91,7 +92,8 @@ def test_thinned_area_holds_when_scores_crowd_together(spark, width):
     labels = (dice.random(20_000) < places**6).astype(int)
     scores = np.append(0.3 + places[:-2] * width, [0.0, 1.0])
     scored = from_records(spark, zip(scores, labels), SCORED)
-    assert thinned_auc(scored).first().auc_pct == pytest.approx(100 * roc_area(scores, labels), abs=0.1)
+    exact = 100 * roc_area(scores, labels)
+    assert thinned_auc(scored).first().auc_pct == pytest.approx(exact, abs=0.1)
 
 
 def test_bootstrap_intervals_agree_with_resampling_rows(spark, small_dir):
@@ -131,7 +133,8 @@ def test_permutation_importances_agree_with_shuffling_columns(spark, awkward_dir
     rows = evaluation.permutation_importances(spark, awkward_dir).collect()
     assert [row.feature for row in rows] == list(FEATURES)
     for name, count, as_is, shuffled, loss in rows:
-        trials = [accuracy(records.assign(**{name: dice.permutation(records[name])})) for _ in "12345"]
+        shuffles = [dice.permutation(records[name]) for _ in range(5)]
+        trials = [accuracy(records.assign(**{name: values})) for values in shuffles]
         assert (count, as_is) == (len(records), pytest.approx(accuracy(records)))
         assert shuffled == pytest.approx(np.mean(trials), abs=100 / math.sqrt(count))
         assert loss == as_is - shuffled
@@ -150,6 +153,28 @@ def test_odds_ratios_are_those_of_the_optimum(spark, data_dir):
     assert 0 < rows[0].iterations < 10
 
 
+@pytest.mark.parametrize(
+    ("copies", "changes"),
+    [
+        (3_000_000, {"ap_hi": 150, "cardio": 1}),
+        (1, {"age": INT_MAX, "cardio": 1}),
+        (1, {"age": INT_MAX, "cardio": 0}),
+        (1, {"cholesterol": INT_MAX, "cardio": 1}),
+    ],
+)
+def test_odds_ratios_withstand_floods_of_copies_and_wild_values(spark, small_dir, copies, changes):
+    columns = [*ADJUSTED_FEATURES, "cardio"]
+    usual = exam_examples(spark, small_dir).select(columns)
+    odd = clean(table(spark, "exams", [exam(1, **changes)])).select(columns)
+    flood = odd.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("copy")
+    records = usual.union(odd).toPandas().to_numpy(float)
+    counts = np.append(np.ones(len(records) - 1), copies)
+    best = logistic_coefficients(records[:, :-1], records[:, -1], counts)
+    rows = odds_ratios(usual.union(flood)).collect()
+    assert rows[0].converged
+    assert [row.odds_ratio for row in rows] == pytest.approx(np.exp(best), rel=1e-6)
+
+
 def test_a_fit_cut_short_says_so(spark, small_dir, caplog):
     assert not odds_ratios(exam_examples(spark, small_dir), max_iterations=1).first().converged
     assert "did not converge" in caplog.text

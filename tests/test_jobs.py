@@ -46,7 +46,12 @@ def test_reports_are_stored_sorted_under_their_published_keys(spark, awkward_dir
 
 @pytest.mark.parametrize(
     "query",
-    [reports.risk_by_age, reports.risk_by_bmi, reports.risk_by_pressure, reports.sql_report_by_column],
+    [
+        reports.risk_by_age,
+        reports.risk_by_bmi,
+        reports.risk_by_pressure,
+        reports.sql_report_by_column,
+    ],
 )
 def test_single_reports_come_in_ascending_order(spark, awkward_dir, query):
     keys = [row[0] for row in query(spark, awkward_dir).collect()]

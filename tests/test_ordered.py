@@ -77,9 +77,12 @@ def test_histories_of_a_patient_with_most_of_the_rows(spark, tmp_path, name):
         return {"patient_id": patient_id, "ap_hi": dice.randrange(100, 170)}
 
     exams = [
-        exam(id, examined_at=day(dice.randrange(9)), cardio=id % 2, **visit()) for id in range(30_000)
+        exam(id, examined_at=day(dice.randrange(9)), cardio=id % 2, **visit())
+        for id in range(30_000)
+    ]
+    requests = [
+        request(id, submitted_at=day(dice.randrange(-1, 9)), **visit()) for id in range(9_000)
     ]
-    requests = [request(id, submitted_at=day(dice.randrange(-1, 9)), **visit()) for id in range(9_000)]
     tables = {"exams": exams + exams[::9], "score_requests": requests + requests[::9]}
     data_dir = write_tables(tmp_path, tables | {"forest_trees": forest_trees()})
     assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(name), data_dir)

@@ -18,8 +18,8 @@ from cohortrisk.sources.tables import load
 
 # These do their work when called, so the plan that they return only reads its outcome.
 EAGER_TOPICS = {topic.__name__ for topic in (corrections, publishing, streams, training)}
-SCORED_TWICE = {"what_if_advice_followed", "risk_change_since_last_exam", "model_verdict_changes"}
-SCORED_BY_EACH_MODEL = {"stored_forest_metrics", "approx_forest_auc"}
+SCORED_TWICE = {"what_if_advice_followed", "risk_change_since_last_exam", "permutation_importances"}
+SCORED_BY_EACH_MODEL = {"stored_forest_metrics", "approx_forest_auc", "model_verdict_changes"}
 
 
 @pytest.fixture
@@ -33,11 +33,14 @@ def plan_of(spark, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", [n for n, q in QUERIES.items() if q.__module__ not in EAGER_TOPICS])
+@pytest.mark.parametrize(
+    "name", [name for name, query in QUERIES.items() if query.__module__ not in EAGER_TOPICS]
+)
 def test_no_query_pairs_all_rows_or_scores_more_than_it_must(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert plan.count("forest_mean(") <= (2 if name in SCORED_TWICE | SCORED_BY_EACH_MODEL else 1)
+    needed = 2 if name in SCORED_TWICE | SCORED_BY_EACH_MODEL else 1
+    assert plan.count("sum_over_trees(") <= needed
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pytest
 
 from cohortrisk.jobs.serving import assess_records, open_model
@@ -32,25 +31,33 @@ def random_tree(dice: random.Random, depth: int) -> list[dict]:
     return split(dice.choice(FEATURES), threshold, *sides)
 
 
-@pytest.mark.parametrize("max_bits", [leaf_index.MAX_INDEX_BITS, 1])
-def test_deep_trees_with_dead_branches_score_as_when_walked(spark, monkeypatch, max_bits):
-    monkeypatch.setattr(leaf_index, "MAX_INDEX_BITS", max_bits)
+@pytest.mark.parametrize(
+    "limit",
+    [None, (leaf_index, "MAX_INDEX_BITS", 1), (stored_forest, "NODES_AT_ONCE", 400)],
+    ids=["whole", "several indexes", "several parts"],
+)
+def test_deep_trees_with_dead_branches_score_as_when_walked(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(*limit)
     dice = random.Random(5)
     forest = [random_tree(dice, depth) for depth in (0, 1, 6, 7, 10, 10, 3)]
     stored = [{"tree_id": n, "model_name": "current", "nodes": t} for n, t in enumerate(forest)]
     values = [*map(float, range(10)), 4.5, INFINITY, -INFINITY]
     records = [{name: dice.choice(values) for name in FEATURES} for _ in range(3_000)]
     model = load_forest(table(spark, "forest_trees", stored))
-    scored = model.score(from_records(spark, records, FEATURE_SCHEMA))
-    for row in scored.withColumn("parts", model.contributions()).collect():
+    explained = model.explain(model.score(from_records(spark, records, FEATURE_SCHEMA)))
+    rows = explained.groupBy(*FEATURES, "probability").sum("contribution").collect()
+    assert len(rows) == len(records)
+    for row in rows:
         assert row.probability == pytest.approx(forest_score(forest, row), abs=1e-12)
-        assert model.baseline + np.sum(row.parts) == pytest.approx(row.probability, abs=1e-12)
+        assert model.baseline + row[-1] == pytest.approx(row.probability, abs=1e-12)
 
 
 def test_a_batch_with_nothing_to_score_gives_nulls(spark, trees):
     model = load_forest(trees)
     rows = from_records(spark, [dict.fromkeys(FEATURES, 1.0) | {"alco": None}], FEATURE_SCHEMA)
-    assert tuple(model.score(rows).select("probability", model.contributions()).first()) == (None,) * 2
+    assert model.score(rows).first().probability is None
+    assert model.explain(rows).isEmpty()
 
 
 def test_a_missing_model_is_a_clear_error(spark, trees, tmp_path):
@@ -61,14 +68,9 @@ def test_a_missing_model_is_a_clear_error(spark, trees, tmp_path):
             open_model(spark, str(path))
 
 
-def test_a_forest_too_large_to_ship_is_refused(trees, monkeypatch):
-    monkeypatch.setattr(stored_forest, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="at most 10"):
-        load_forest(trees)
-
-
 def test_column_order_does_not_matter(spark, trees):
-    forms = table(spark, "score_requests", [request(1, ap_hi=150, weight=90.0), request(2, gender=3)])
+    filled_in = [request(1, ap_hi=150, weight=90.0), request(2, gender=3)]
+    forms = table(spark, "score_requests", filled_in)
     answers = [
         assess(load_forest(trees), rows).select("request_id", "probability_pct", "advice").collect()
         for rows in (forms, forms.select(sorted(forms.columns)))
@@ -86,7 +88,8 @@ def test_records_in_memory_are_assessed(spark, trees):
 
 
 def test_advice_rows_spell_out_each_request_s_advice_once(spark, awkward_dir):
-    bmi = {id: features[-1] for id, features in request_feature_vectors(spark, awkward_dir).collect()}
+    vectors = request_feature_vectors(spark, awkward_dir).collect()
+    bmi = {request_id: features[-1] for request_id, features in vectors}
     expected = {
         (row.request_id, number, code, f"{bmi[row.request_id]:.1f}" if code == "weight" else None)
         for row in assess_requests(spark, awkward_dir).where("valid").collect()

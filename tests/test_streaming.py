@@ -1,5 +1,6 @@
-"""Streaming jobs end in the same place whatever the arrival order, and wherever they are stopped."""
+"""Streaming jobs end alike whatever the arrival order, and wherever they are stopped."""
 
+import os
 import random
 
 import pytest
@@ -16,7 +17,7 @@ from cohortrisk.streaming.exams import (
     LiveReports,
     SustainedPressureAlerts,
 )
-from cohortrisk.streaming.replay import replay, watch
+from cohortrisk.streaming.replay import backfill, watch
 from cohortrisk.streaming.requests import AssessArrivingRequests, MatchOutcomes
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import awkward_tables, day, exam, write_rows
@@ -68,10 +69,11 @@ def test_a_stop_just_after_a_write_loses_and_doubles_nothing(
 
 def test_new_and_late_exams_raise_update_and_withdraw_an_alert(spark, tmp_path):
     def after(*readings: tuple[int, float, int]) -> list[tuple]:
-        rows = [exam(id, patient_id=1, examined_at=day(at), ap_hi=high) for id, at, high in readings]
+        rows = [exam(id, patient_id=1, examined_at=day(at), ap_hi=hi) for id, at, hi in readings]
         write_rows(tmp_path / "inbox" / f"{readings[0][0]}.parquet", "exams", rows)
         job = SustainedPressureAlerts(spark, str(tmp_path / "job"))
-        return [row[1:] for row in job.drain(watch(spark, str(tmp_path / "inbox"), "exams")).collect()]
+        alerts = job.drain(watch(spark, str(tmp_path / "inbox"), "exams"))
+        return [row[1:] for row in alerts.collect()]
 
     assert after((1, 5, 150), (1, 5, 150), (2, 6, 160)) == []
     assert after((3, 1, 190), (4, 0, 110)) == [(2, day(1).date(), 190)]
@@ -81,14 +83,30 @@ def test_new_and_late_exams_raise_update_and_withdraw_an_alert(spark, tmp_path):
 
 def test_invalid_requests_are_set_aside_once_with_their_violations(spark, awkward_dir, tmp_path):
     job = AssessArrivingRequests(spark, str(tmp_path), served_forest(spark, awkward_dir))
-    job.drain(replay(load(spark, awkward_dir, "score_requests"), "score_requests"))
+    backfill(job, awkward_dir)
     expected = validate_requests(spark, awkward_dir).where("NOT valid").drop("valid").distinct()
     assert_same_rows(job.invalid.read()["request_id", "violations"].collect(), expected.collect())
 
 
 def test_a_replay_comes_in_several_batches_whose_counts_are_reported(spark, medium_dir, tmp_path):
     job = CleanArrivingLines(spark, str(tmp_path))
-    stored = job.drain(replay(load(spark, medium_dir, "exam_lines"), "exam_lines"))
+    stored = backfill(job, medium_dir)
     counts = job.counts.facts().values()
     assert len(counts) == 3 and all(each["raw_rows"] > each["clean_rows"] for each in counts)
     assert sum(each["clean_rows"] for each in counts) == stored.count()
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    load(spark, awkward_dir, "exams").repartition(7).write.parquet(str(tmp_path / "exams.parquet"))
+    job = DailyIntake(spark, str(tmp_path / "job"))
+    assert_matches_sql(backfill(job, str(tmp_path)), JOBS[DailyIntake], awkward_dir)
+    assert "exams.parquet/part-" in (tmp_path / "job/checkpoint/sources/0/2").read_text()
+
+
+def test_a_file_with_an_old_date_is_not_too_late(spark, tmp_path):
+    for id in (1, 2):
+        write_rows(tmp_path / "inbox" / f"{id}.parquet", "exams", [exam(id)])
+        if id == 2:
+            os.utime(tmp_path / "inbox" / "2.parquet", (10**9, 10**9))
+        job = DailyIntake(spark, str(tmp_path / "job"))
+        assert job.drain(watch(spark, str(tmp_path / "inbox"), "exams")).first().raw_rows == id

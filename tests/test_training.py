@@ -19,7 +19,12 @@ from cohortrisk.operators.explanation import impurity_importances
 from cohortrisk.operators.requests import with_features
 from cohortrisk.operators.splits import side
 from cohortrisk.plans import training
-from cohortrisk.plans.inputs import cleaned_exams, diagnosed_requests, exam_examples
+from cohortrisk.plans.inputs import (
+    cleaned_exams,
+    diagnosed_requests,
+    distinct_requests,
+    exam_examples,
+)
 from cohortrisk.plans.requests import assess_requests
 from cohortrisk.schemas import FEATURES
 from tests.brute_force import roc_area
@@ -51,7 +56,7 @@ def test_the_split_is_fair_and_depends_on_the_id_alone(spark, medium_dir):
     for part in (ids, ids[:half], ids[half:], ids[ids.cardio == 0], ids[ids.cardio == 1]):
         assert np.mean(part.split == "test") == pytest.approx(0.2, abs=2 / math.sqrt(len(part)))
     others = cleaned_exams(spark, medium_dir).where("gender = 1").repartition(3)
-    assert dict(others.select("id", side()).collect()).items() <= dict(zip(ids.id, ids.split)).items()
+    assert set(map(tuple, others.select("id", side()).collect())) <= set(zip(ids.id, ids.split))
 
 
 def test_the_forest_beats_systolic_pressure_alone(spark, medium_dir, examples):
@@ -93,7 +98,8 @@ def test_a_single_class_can_be_learnt(spark, label):
 
 
 def test_the_strongest_correlate_ranks_high(spark, medium_dir, examples):
-    rows = training.trained_forest_importances(spark, medium_dir).orderBy("importance_rank").collect()
+    ranked = training.trained_forest_importances(spark, medium_dir)
+    rows = ranked.orderBy("importance_rank").collect()
     assert [row.importance_rank for row in rows] == list(range(1, 13))
     assert all(FEATURES[row.feature_no - 1] == row.feature for row in rows)
     shares = [row.importance_pct for row in rows]
@@ -104,7 +110,8 @@ def test_the_strongest_correlate_ranks_high(spark, medium_dir, examples):
 
 def test_a_loaded_model_serves_as_the_fitted_one_did(spark, medium_dir, diagnosed):
     rows = training.train_save_and_serve(spark, medium_dir).toPandas().set_index("request_id")
-    advice = dict(assess_requests(spark, medium_dir).where("valid")["request_id", "advice"].collect())
+    answers = assess_requests(spark, medium_dir).where("valid")
+    advice = dict(answers["request_id", "advice"].collect())
     assert sorted(rows.index) == sorted(advice)
     assert np.allclose(rows.probability_pct, rows.before_save_pct, rtol=0, atol=1e-9)
     for request_id, row in rows.iterrows():
@@ -126,6 +133,12 @@ def test_a_deployed_forest_equals_the_trained_one(spark, small_dir, tmp_path):
     assert_same_rows(*(each["feature", "importance_pct"].collect() for each in shares))
 
 
+def test_deployment_changes_no_request_s_score(spark, awkward_dir):
+    rows = training.deploy_trained_forest(spark, awkward_dir).toPandas()
+    assert len(rows) == distinct_requests(spark, awkward_dir).count()
+    assert np.allclose(rows.trained_pct, rows.deployed_pct, rtol=0, atol=1e-9)
+
+
 def test_tuning_stores_the_best_setting(spark, small_dir, tmp_path):
     rows = training.tune_forest(spark, small_dir, str(tmp_path)).toPandas()
     total = exam_examples(spark, small_dir).select("id").distinct().count()
