@@ -8,7 +8,7 @@ from cohortrisk.jobs import ASSESSMENTS_TABLE
 from cohortrisk.models import ModelNotFoundError, RiskModel
 from cohortrisk.models.classifiers import FittedModel, arrange
 from cohortrisk.models.registry import ModelRegistry
-from cohortrisk.models.stored_forest import SERVED_MODEL, load_forest
+from cohortrisk.models.stored_forest import SERVED_MODEL, StoredForest, load_forest
 from cohortrisk.operators.assessment import assess
 from cohortrisk.schemas import FORM, TABLES
 from cohortrisk.sources.files import exists
@@ -17,12 +17,17 @@ from cohortrisk.sources.tables import from_records, read_table, replace_table
 ANSWER = ("request_id", "valid", "probability_pct", "prediction", "verdict", "advice")
 
 
-def open_model(spark: SparkSession, path: str, name: str = SERVED_MODEL) -> RiskModel:
-    """Load a model from a tree table (``*.parquet``), a registry or the training job's folder."""
+def open_forest(spark: SparkSession, path: str, name: str = SERVED_MODEL) -> StoredForest:
+    """Load a model from a stored tree table."""
     if not exists(spark, path):
-        raise ModelNotFoundError(f"No model is stored at {path}; run the training job first")
+        raise ModelNotFoundError(f"There is no tree table at {path}; run the training job first")
+    return load_forest(spark.read.schema(TABLES["forest_trees"]).parquet(path), name)
+
+
+def open_model(spark: SparkSession, path: str) -> RiskModel:
+    """Load the model to serve from a tree table (``*.parquet``), a registry or a model's folder."""
     if path.rstrip("/").endswith(".parquet"):
-        return load_forest(read_table(spark, path, TABLES["forest_trees"]), name)
+        return open_forest(spark, path)
     return ModelRegistry(spark, path).serving() or FittedModel.load(spark, path)
 
 

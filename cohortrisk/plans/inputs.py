@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.jobs import CLEANED_TABLE
 from cohortrisk.jobs.intake import store_cleaned
-from cohortrisk.jobs.serving import open_model
+from cohortrisk.jobs.serving import open_forest
 from cohortrisk.models.stored_forest import StoredForest
 from cohortrisk.operators.cleaning import clean, examples
 from cohortrisk.operators.requests import distinct_valid_requests, with_diagnosis
@@ -26,7 +26,7 @@ def exam_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def served_forest(spark: SparkSession, data_dir: str) -> StoredForest:
-    return open_model(spark, table_path(data_dir, "forest_trees"))
+    return open_forest(spark, table_path(data_dir, "forest_trees"))
 
 
 def scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:

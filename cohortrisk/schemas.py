@@ -9,22 +9,6 @@ def ddl(types: Mapping[str, str]) -> str:
 
 
 LABEL = "cardio"
-
-# The model's inputs, in the order in which every model takes them.
-FEATURES = (
-    "gender",
-    "height",
-    "weight",
-    "ap_hi",
-    "ap_lo",
-    "cholesterol",
-    "gluc",
-    "smoke",
-    "alco",
-    "active",
-    "age_years",
-    "bmi",
-)
 FLAGS = ("smoke", "alco", "active")
 FACTORS = ("gender", "cholesterol", "gluc", *FLAGS)
 
@@ -55,6 +39,9 @@ CLEANED_TYPES = {
 CLEANED_COLUMNS = tuple(CLEANED_TYPES)
 CLEANED = ddl(CLEANED_TYPES)
 
+# A model takes every cleaned column but the label, in the table's order.
+FEATURES = tuple(name for name in CLEANED_COLUMNS if name != LABEL)
+
 # A record together with who was examined, where and when.
 VISIT_TYPES = {
     **RECORD_TYPES,

@@ -16,14 +16,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a Parquet table. Declaring its schema saves the job that would look it up."""
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+def read_table(spark: SparkSession, path: str, expected: str | None = None) -> DataFrame:
+    """Read a Parquet table that a caller names, which must have the ``expected`` schema's columns.
+
+    Those are cast to their expected types; any others come along as they are. Merely declaring the
+    schema would turn a column that is missing into nulls.
+    """
+    table = spark.read.parquet(path)
+    fields = StructType.fromDDL(expected).fields if expected else []
+    if missing := [field.name for field in fields if field.name not in table.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    stored = {field.name: field.dataType for field in table.schema}
+    types = {field.name: field.dataType for field in fields if field.dataType != stored[field.name]}
+    return table.withColumns({name: table[name].cast(kind) for name, kind in types.items()})
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the service's tables from a folder of tables, under its declared schema."""
-    return read_table(spark, table_path(data_dir, name), TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -37,7 +47,7 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     if not all(child.startswith(("part-", "_", ".")) for child in children(spark, path)):
         raise FileExistsError(f"{path} holds something other than a table written by Spark")
     rows.write.mode("overwrite").parquet(path)
-    return read_table(spark, path, rows.schema)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def from_records(

@@ -71,6 +71,11 @@ def test_sql_takes_odd_column_names_and_values_literally(spark):
     assert [tuple(row) for row in preview(result, 2).collect()] == [(8, "' OR 1"), (7, "' OR 1")]
 
 
+def test_a_table_that_lacks_columns_is_refused(spark, small_dir, tmp_path):
+    with pytest.raises(ValueError, match="lacks the columns age_years, bmi"):
+        analyze(spark, table_path(small_dir, "exams"), str(tmp_path))
+
+
 def test_only_tables_are_ever_replaced(spark, tmp_path):
     precious = tmp_path / "numbers.parquet" / "notes.txt"
     precious.parent.mkdir()

@@ -4,6 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cohortrisk.jobs import training as job
@@ -122,6 +125,32 @@ def test_a_loaded_model_serves_as_the_fitted_one_did(spark, medium_dir, diagnose
     assert area > roc_area(diagnosed.ap_hi, diagnosed.cardio)
 
 
+def test_a_bare_mllib_forest_can_be_served(spark, small_dir, tmp_path):
+    rows = exam_examples(spark, small_dir)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    forest = random_forest(5, 4).setLabelCol("cardio").fit(vectors)
+    forest.save(str(tmp_path / "forest"))
+    expected = forest.transform(vectors).select("id", vector_to_array("probability")[1])
+    served = open_model(spark, str(tmp_path / "forest")).score(rows)
+    assert_same_rows(served["id", "probability"].collect(), expected.collect())
+
+
+def test_a_model_still_scores_in_a_session_that_has_observed_something(spark, small_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    rows = exam_examples(session, small_dir)
+    assert 0 <= fit(random_forest(2, 2), rows).score(rows).first().probability <= 1
+
+
+def test_comparing_and_retraining_cope_with_awkward_rows(spark, awkward_dir):
+    usable = exam_examples(spark, awkward_dir).select("id").distinct().count()
+    compared = training.compare_classifiers(spark, awkward_dir).toPandas()
+    assert len(compared) == 3 * usable and compared.probability.between(0, 1).all()
+    later = diagnosed_requests(spark, awkward_dir).where("submitted_at >= '2025-07-01'").count()
+    retrained = training.retrain_with_outcomes(spark, awkward_dir).toPandas()
+    assert len(retrained) == later > 0 and retrained.new_pct.between(0, 100).all()
+
+
 def test_a_deployed_forest_equals_the_trained_one(spark, small_dir, tmp_path):
     model = fit(random_forest(12, 9), exam_examples(spark, small_dir), FEATURES[::-1])
     model.save(spark, str(tmp_path))
