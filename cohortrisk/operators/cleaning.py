@@ -17,7 +17,7 @@ def clean(
 ) -> DataFrame:
     """Keep the records that pass the checks, add ``age_years`` and ``bmi``, and drop some columns.
 
-    Nothing else is judged: copies, stray codes, odd ages and nulls in unchecked columns all stay.
+    Nothing else is checked: copies, stray codes, odd ages and nulls in unchecked columns all stay.
     """
     derived = {"age_years": age_years(), "bmi": bmi()}
     return records.where(passes(checks)).withColumns(derived).drop(*drop)
@@ -44,7 +44,7 @@ def is_complete() -> Column:
 
 
 def examples(cleaned: DataFrame) -> DataFrame:
-    """The cleaned records that a model can learn from or be judged on."""
+    """The cleaned records that a model can learn from or be measured on."""
     return cleaned.where(is_labelled() & is_complete())
 
 

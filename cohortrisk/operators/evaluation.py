@@ -1,4 +1,4 @@
-"""Judging models: against each other, on subgroups and over time."""
+"""Evaluating models: against each other, on subgroups and over time."""
 
 from collections.abc import Mapping, Sequence
 

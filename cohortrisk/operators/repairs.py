@@ -17,11 +17,18 @@ MISTAKES = {
     "systolic_negative": {"ap_hi": "try_subtract(0, ap_hi)"},
     "systolic_missing_digit": {"ap_hi": "try_multiply(ap_hi, 10)"},
     "systolic_extra_digit": {"ap_hi": "int(ap_hi div 10)"},
+    "systolic_holds_both": {"ap_hi": "if(ap_hi % 100 = ap_lo, int(ap_hi div 100), NULL)"},
     "diastolic_missing_digit": {"ap_lo": "try_multiply(ap_lo, 10)"},
     "diastolic_extra_digit": {"ap_lo": "int(ap_lo div 10)"},
     "pressures_in_cmhg": {"ap_hi": "try_multiply(ap_hi, 10)", "ap_lo": "try_multiply(ap_lo, 10)"},
     "height_in_millimetres": {"height": "int(height div 10)"},
+    "height_missing_metre": {"height": "if(height >= 30, try_add(height, 100), NULL)"},
     "weight_in_grams": {"weight": "weight / 1000"},
+    "weight_missing_point": {"weight": "weight / 10"},
+    "inches_and_pounds": {
+        "height": "try_cast((bigint(height) * 254 + 50) div 100 AS int)",
+        "weight": "weight * 0.45359237D",
+    },
 }
 
 

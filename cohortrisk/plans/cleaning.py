@@ -124,11 +124,18 @@ SUGGEST_EXAM_REPAIRS_SQL = sql.union_all(
         ("systolic_negative", "try(-ap_hi) AS ap_hi"),
         ("systolic_missing_digit", "try(ap_hi * 10) AS ap_hi"),
         ("systolic_extra_digit", "ap_hi // 10 AS ap_hi"),
+        ("systolic_holds_both", "if(ap_hi % 100 = ap_lo, ap_hi // 100, NULL) AS ap_hi"),
         ("diastolic_missing_digit", "try(ap_lo * 10) AS ap_lo"),
         ("diastolic_extra_digit", "ap_lo // 10 AS ap_lo"),
         ("pressures_in_cmhg", "try(ap_hi * 10) AS ap_hi, try(ap_lo * 10) AS ap_lo"),
         ("height_in_millimetres", "height // 10 AS height"),
+        ("height_missing_metre", "if(height >= 30, try(height + 100), NULL) AS height"),
         ("weight_in_grams", "weight / 1000 AS weight"),
+        ("weight_missing_point", "weight / 10 AS weight"),
+        (
+            "inches_and_pounds",
+            "try(round(height * 2.54)::INT) AS height, weight * 0.45359237 AS weight",
+        ),
     ]
 )
 

@@ -1,4 +1,4 @@
-"""Queries that apply, judge and explain the stored forests."""
+"""Queries that apply, evaluate and explain the stored forests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Queries that fit models. No fit is the one right answer, so tests judge them on held-out rows."""
+"""Queries that fit models. No fit is the one right answer, so they are tested on held-out rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.made_up import awkward_tables, forest_trees, write_tables
+from tests.made_up import awkward_tables, forest_trees, learnable_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
@@ -44,6 +47,11 @@ def awkward_dir(tmp_path_factory, spark):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory, spark):
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, spark):
     return write_tables(tmp_path_factory.mktemp("empty"), {"forest_trees": forest_trees()})

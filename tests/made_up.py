@@ -1,5 +1,6 @@
 """Rows for tests. All people, clinics, files and models here are made up, as is their damage."""
 
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -111,7 +112,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(scale: int = 1) -> dict[str, list[dict]]:
     """Boundary values, extremes, nulls, ties, copies, and keys that hold a third of a table."""
     dice = random.Random(7)
 
@@ -160,7 +161,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         return {**correction(change_id, id, kind, dice.randrange(4)), **odd_exam(id)}
 
     def odd_outcome(outcome_id: int) -> dict:
-        request_id = dice.choice([0, dice.randrange(450), dice.randrange(450)])
+        request_id = dice.choice([0, dice.randrange(450 * scale), dice.randrange(450 * scale)])
         late = timedelta(microseconds=dice.choice([0, 0, 1]))
         times = {"confirmed_at": moment() + late, "received_at": moment()}
         return outcome(outcome_id, request_id, pick([0, 1], [None, 2])) | times
@@ -170,10 +171,10 @@ def awkward_tables() -> dict[str, list[dict]]:
         return dice.sample(rows, len(rows))
 
     return {
-        "exams": with_copies([exam(0), *map(odd_exam, range(1, 900))]),
+        "exams": with_copies([exam(0), *map(odd_exam, range(1, 900 * scale))]),
         "exam_corrections": with_copies([*map(odd_correction, range(400))]),
-        "score_requests": with_copies([request(0), *map(odd_request, range(1, 400))]),
-        "request_outcomes": with_copies([*map(odd_outcome, range(600))]),
+        "score_requests": with_copies([request(0), *map(odd_request, range(1, 400 * scale))]),
+        "request_outcomes": with_copies([*map(odd_outcome, range(600 * scale))]),
         "exam_lines": _awkward_lines(dice, [*map(odd_exam, range(500))]),
         "forest_trees": forest_trees(),
         "clinics": [
@@ -188,6 +189,28 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
+def learnable_tables() -> dict[str, list[dict]]:
+    """Awkward tables in which pressure, cholesterol, weight and smoking make the disease likely."""
+
+    def label(id: int, person: dict) -> int:
+        def above(name: str, limit: float) -> bool:
+            return (person[name] or 0) > limit
+
+        lesser_signs = above("cholesterol", 1) + above("weight", 80) + above("smoke", 0)
+        odds = math.exp(3 * above("ap_hi", 135) + 1.6 * lesser_signs - 4)
+        return int(random.Random(id).random() < odds / (1 + odds))
+
+    tables = awkward_tables(scale=4)
+    forms = {form["request_id"]: form for form in tables["score_requests"]}
+    for row in tables["exams"]:
+        if row["cardio"] in (0, 1):
+            row["cardio"] = label(row["id"], row)
+    for row in tables["request_outcomes"]:
+        if row["cardio"] in (0, 1) and row["request_id"] in forms:
+            row["cardio"] = label(row["outcome_id"], forms[row["request_id"]])
+    return tables
+
+
 ODD_CELLS = [
     *("", " ", '""', "NA", "72,5", "81.5", "72.", "-", "+120", "-0", "0000000000000000000000080"),
     *("2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808"),
