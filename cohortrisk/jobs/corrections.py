@@ -42,20 +42,23 @@ class CorrectedExams:
         )
         self.changes.upsert(batch_no, newer.drop("in_force"))
 
-    def read(self, before: int | None = None, ids: DataFrame | None = None) -> DataFrame:
-        """The records with their ``last_change_id``, now or before a batch; or only some ids'."""
-        base = self.base.read()
-        if ids is not None:
-            base = base.join(ids.select("id"), "id", "left_semi")
-        changes = self.changes.read(before, keys=ids)
-        untouched = base.join(changes, "id", "left_anti")
-        return _upserted(changes).unionByName(untouched, allowMissingColumns=True)
+    def read(self) -> DataFrame:
+        """The records with their ``last_change_id``, which is null for an untouched one."""
+        changes = self.changes.read()
+        untouched = self.base.read().join(changes, "id", "left_anti")
+        return _records(changes).unionByName(untouched, allowMissingColumns=True)
 
     def effect_of(self, batch_no: int) -> DataFrame:
         """The records that a merged batch took out (``sign`` -1) and put in (``sign`` 1)."""
         changes = self.changes.read_batch(batch_no)
-        taken_out = self.read(before=batch_no, ids=changes).withColumn("sign", F.lit(-1))
-        return taken_out.unionByName(_upserted(changes).withColumn("sign", F.lit(1)))
+        versions = (
+            self.changes.versions.read(before=batch_no)
+            .unionByName(self.base.read(), allowMissingColumns=True)
+            .join(changes.select("id"), "id", "left_semi")
+        )
+        taken_out = _records(latest_per_key(versions, ["id"], CHANGE_ORDER))
+        put_in = _records(changes).withColumn("sign", F.lit(1))
+        return taken_out.withColumn("sign", F.lit(-1)).unionByName(put_in)
 
 
 class CorrectedReports:
@@ -83,6 +86,7 @@ class CorrectedReports:
         return self.reports.read()
 
 
-def _upserted(changes: DataFrame) -> DataFrame:
-    last_change_id = F.col("change_id").alias("last_change_id")
-    return changes.where(F.col("change_kind") == "upsert").select(*VISIT_COLUMNS, last_change_id)
+def _records(versions: DataFrame) -> DataFrame:
+    """The versions that hold a record rather than its deletion."""
+    kept = versions.where(~F.col("change_kind").eqNullSafe("delete"))
+    return kept.select(*VISIT_COLUMNS, F.col("change_id").alias("last_change_id"))

@@ -15,10 +15,10 @@ def read_csv(
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line after each file's header, untouched, as ``line_text``.
+    """Every line but the headers and the blank ones, untouched, as ``line_text``.
 
     One pass, and large files are split between tasks. The CSV reader is used only because it
-    knows where files begin; with the line feed as its separator it never splits a line.
+    knows where files begin; its separator can't occur within a line, so it never splits one.
     """
     return spark.read.csv(
         path, schema="line_text string", header=True, sep="\n\n", quote="", lineSep="\n"

@@ -14,6 +14,7 @@ from cohortrisk.plans import corrections, publishing, streams, training
 from cohortrisk.plans.catalog import QUERIES
 from cohortrisk.plans.inputs import cleaned_exams, exam_examples
 from cohortrisk.runtime import settings
+from cohortrisk.sources.arrivals import split_by_arrival
 from cohortrisk.sources.tables import load
 
 # These do their work when called, so the plan that they return only reads its outcome.
@@ -82,8 +83,10 @@ def test_a_trained_model_serves_without_python_or_a_shuffle(spark, small_dir, pl
 def test_large_batches_of_corrections_never_shuffle_the_base(spark, small_dir, plan_of, tmp_path):
     store = CorrectedExams(spark, str(tmp_path))
     store.initialise(load(spark, small_dir, "exams"))
-    store.merge(1, load(spark, small_dir, "exam_corrections"))
+    for batch_no, batch in enumerate(split_by_arrival(load(spark, small_dir, "exam_corrections"))):
+        store.merge(batch_no, batch)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(store.read())
-    base_side = plan[plan.index("LeftAnti") : plan.index("Bucketed: true")]
-    assert "Exchange" not in base_side
+        plans = [plan_of(store.read()), plan_of(store.effect_of(2))]
+    for plan in plans:
+        above_base = plan[: plan.index("Bucketed: true")]
+        assert "Exchange" not in above_base[above_base.rindex("Join") :]
