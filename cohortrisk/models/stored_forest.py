@@ -35,7 +35,7 @@ class StoredForest:
         self.baseline = baseline
         self._trees = trees
         self._part_count = math.ceil(node_count / NODES_AT_ONCE)
-        self._whole = list(self._fetch_parts()) if self._part_count == 1 else None
+        self._whole = [_fetch_leaves(trees)] if self._part_count == 1 else None
 
     def score(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """Add ``probability``; null where a feature is missing or ``where`` isn't true."""
@@ -70,9 +70,8 @@ class StoredForest:
     def _fetch_parts(self) -> Iterator[Leaves]:
         for part in range(self._part_count):
             chosen = self._trees.where(f"pmod(xxhash64(tree_id), {self._part_count}) = {part}")
-            table = chosen.select("tree_id", "nodes").toArrow().sort_by("tree_id")
-            if table.num_rows:
-                yield _leaves_of(table["nodes"].combine_chunks())
+            if not chosen.isEmpty():
+                yield _fetch_leaves(chosen)
 
 
 def load_forests(trees: DataFrame, *names: str) -> dict[str, StoredForest]:
@@ -100,7 +99,9 @@ def load_forest(trees: DataFrame, name: str = SERVED_MODEL) -> StoredForest:
     return load_forests(trees, name)[name]
 
 
-def _leaves_of(trees: pa.ListArray) -> Leaves:
+def _fetch_leaves(tree_rows: DataFrame) -> Leaves:
+    trees = tree_rows.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"]
+    trees = trees.combine_chunks()
     nodes = trees.flatten()
 
     def numbers(field: str) -> np.ndarray:

@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 BATCHES = 3
 
 
-def arrival_batch(rows: DataFrame, batches: int = BATCHES) -> Column:
-    """Each row's batch number from 0: consecutive spans of ``received_at``, about equally full."""
+def arrival_spans(rows: DataFrame, batches: int = BATCHES) -> list[Column]:
+    """Filters for consecutive, about equally full spans of ``received_at`` that cover all time."""
     if batches < 1:
         raise ValueError("There must be at least one batch")
     shares = [step / batches for step in range(1, batches + 1)]
-    ends = F.percentile_approx("received_at", shares, 100).cast("array<string>")
-    number = F.lit(0)
-    for end in (rows.agg(ends).first()[0] or [])[:-1]:
-        number += F.when(F.col("received_at") > F.lit(end).cast("timestamp_ntz"), 1).otherwise(0)
-    return number
+    quantiles = rows.agg(F.percentile_approx("received_at", shares, 100).cast("array<string>"))
+    cuts = [F.lit(text).cast("timestamp_ntz") for text in (quantiles.first()[0] or [])[:-1]]
+    starts = [F.lit(True), *(F.col("received_at") > cut for cut in cuts)]
+    ends = [*(F.col("received_at") <= cut for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends, strict=True)]
+
+
+def arrival_batch(rows: DataFrame, batches: int = BATCHES) -> Column:
+    """The number of each row's span, from 0."""
+    spans = arrival_spans(rows, batches)
+    return F.coalesce(*[F.when(span, number) for number, span in enumerate(spans)])
 
 
 def split_by_arrival(rows: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
     """All rows, as a list of batches from the earliest arrivals to the latest."""
-    number = arrival_batch(rows, batches)
-    return [rows.where(number == batch_no) for batch_no in range(batches)]
+    return [rows.where(span) for span in arrival_spans(rows, batches)]

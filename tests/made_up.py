@@ -170,8 +170,10 @@ def awkward_tables(scale: int = 1) -> dict[str, list[dict]]:
         rows = rows + dice.sample(rows, len(rows) // 10) + [rows[0]] * (len(rows) // 2)
         return dice.sample(rows, len(rows))
 
+    exams = with_copies([exam(0), *map(odd_exam, range(1, 900 * scale))])
+    entered_again = [row | {"id": -number} for number, row in enumerate(exams[:40], 1)]
     return {
-        "exams": with_copies([exam(0), *map(odd_exam, range(1, 900 * scale))]),
+        "exams": exams + entered_again,
         "exam_corrections": with_copies([*map(odd_correction, range(400))]),
         "score_requests": with_copies([request(0), *map(odd_request, range(1, 400 * scale))]),
         "request_outcomes": with_copies([*map(odd_outcome, range(600 * scale))]),
