@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.columns import all_set, month_of
 from cohortrisk.operators.cleaning import with_bands
 from cohortrisk.schemas import LABEL
+from cohortrisk.sources.tables import from_records
 
 
 def measurement_percentiles(
@@ -43,7 +44,7 @@ def distinct_patients(cleaned: DataFrame, precision: int = 14) -> DataFrame:
     group = ["exam_month", "bp_category"]
     patient = F.col("patient_id")
     people = {"patients": patient, "sick_patients": F.when(F.col(LABEL) == 1, patient)}
-    return (
+    finest = (
         with_bands(cleaned.where(all_set(["patient_id", "examined_at"])))
         .withColumn("exam_month", month_of("examined_at"))
         .groupBy(group)
@@ -51,9 +52,17 @@ def distinct_patients(cleaned: DataFrame, precision: int = 14) -> DataFrame:
             F.count("*").alias("exam_count"),
             *[F.hll_sketch_agg(who, precision).alias(name) for name, who in people.items()],
         )
+    )
+    # An empty group makes sure that there is an overall row even without records.
+    nobody = from_records(cleaned.sparkSession, [(0,)], "exam_count bigint")
+    return (
+        finest.unionByName(nobody, allowMissingColumns=True)
         .cube(*group)
         .agg(
+            (F.grouping_id() == 0b11).alias("is_overall"),
             F.sum("exam_count").alias("exam_count"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in people],
+            *[F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in people],
         )
+        .where("exam_count > 0 OR is_overall")
+        .drop("is_overall")
     )

@@ -217,7 +217,7 @@ def test_a_few_points_among_many_equal_ones_get_their_own_clusters(spark, distin
     ("query", "rows", "values"),
     [
         (epidemiology.approx_measurement_percentiles, 0, None),
-        (epidemiology.approx_distinct_patients, 0, None),
+        (epidemiology.approx_distinct_patients, 1, (None, 0, 0, 0)),
         (epidemiology.patient_clusters, 0, None),
         (epidemiology.adjusted_odds_ratios, 10, (None, 0, 1)),
         (evaluation.approx_forest_auc, 3, (0, 0, None)),

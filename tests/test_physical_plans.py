@@ -78,6 +78,8 @@ def test_a_trained_model_serves_without_python_or_a_shuffle(spark, small_dir, pl
     model = fit(random_forest(2, 2), exam_examples(spark, small_dir))
     plan = plan_of(assess(model, load(spark, small_dir, "score_requests")))
     assert plan.count("FileScan") == 1 and not re.search("Python|Exchange", plan)
+    # The forest is called only inside the branch for valid forms.
+    assert plan.count("THEN UDF(UDF(UDF(") == len(re.findall(r"(?:UDF\(){2,}", plan)) == 1
 
 
 def test_large_batches_of_corrections_never_shuffle_the_base(spark, small_dir, plan_of, tmp_path):

@@ -229,7 +229,7 @@ def test_the_registry_keeps_serving_the_last_winner(spark, tmp_path):
     # The many later requests would outvote the early ones if they reached training.
     assert not promoted(early_sign=False) and registry.serving() is None
     assert promoted(early_sign=True)
-    winner = registry.serving().stages.uid
+    winner = registry.serving().pipeline.uid
     assert not promoted(early_sign=True)
-    assert open_model(spark, str(tmp_path)).stages.uid == winner
+    assert open_model(spark, str(tmp_path)).pipeline.uid == winner
     assert [version["promoted"] for version in registry.versions()] == [False, True, False]
