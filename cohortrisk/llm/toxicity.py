@@ -1,7 +1,7 @@
 """A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013).
 
-Features are the hashes of a text's words, word stems, word pairs and pairs that skip a word. Each
-counts once, however often it occurs, so one insult weighs the same in a short and a long text. The
+A text's grams are its words, word stems, word pairs and pairs that skip a word. Each has two hashed
+features, "occurs" and "occurs again", so an insult weighs the same in a short and a long text. The
 L1 penalty leaves most weights at exactly zero, and only the others are kept and broadcast.
 """
 
@@ -17,10 +17,13 @@ from cohortrisk.llm import arrays
 from cohortrisk.llm.frames import text_slices, valid_text, with_computed
 from cohortrisk.llm.learning import SampleBound, labelled_sample, sigmoid, training_order
 
-STEM_CHARACTERS = 4
+STEM_LENGTHS = (4, 6, 8)
 PAIR_DISTANCES = (1, 2)
 PSEUDO_COUNT = 4.0
 
+# The bit that tells a gram's second feature from its first.
+AGAIN = 1
+
 # Words end at any ASCII character that is not a letter or a digit.
 WORDS_ONLY = np.array([b if b >= 0x80 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
@@ -30,7 +33,7 @@ class Ftrl(NamedTuple):
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 1.0
     l2: float = 0.1
     passes: int = 6
     min_documents: int = 2
@@ -44,11 +47,11 @@ class ToxicityModel(NamedTuple):
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        hashes, offsets = hashed_features(texts)
-        found = pc.index_in(hashes, pa.array(self.features))
-        offsets = np.flatnonzero(found.is_valid()).searchsorted(offsets)
-        present, offsets, _ = arrays.distinct_per_row(found.drop_null().to_numpy(), offsets)
-        return sigmoid(self.bias + arrays.row_sums(self.weights[present], offsets))
+        grams, offsets = hashed_grams(texts)
+        known = np.flatnonzero(pc.is_in(grams, pa.array(self.features & ~AGAIN)))
+        present, offsets = features_of(grams[known], known.searchsorted(offsets))
+        weights = pa.array(self.weights).take(pc.index_in(present, pa.array(self.features)))
+        return sigmoid(self.bias + arrays.row_sums(weights.fill_null(0).to_numpy(), offsets))
 
 
 def fit_toxicity(
@@ -68,8 +71,7 @@ def fit_toxicity(
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            features, offsets, _ = arrays.distinct_per_row(*hashed_features(batch["text"]))
-            features = arrays.as_lists(features, offsets)
+            features = arrays.as_lists(*features_of(*hashed_grams(batch["text"])))
             yield batch.select(["draw", "label"]).append_column("features", features)
 
     sample = labelled_sample(docs, labels, label_col, bound, id_col, text_col)
@@ -94,19 +96,30 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     return with_computed(docs, compute, "score double", text=valid_text(text_col))
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the features that start at each word, and the offsets of each text's."""
+def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Even 32-bit hashes of the grams that start at each word, and the offsets of each text's."""
     data, offsets = arrays.text_bytes(pc.utf8_lower(texts))
     vocabulary, places, offsets = arrays.split_words(arrays.as_texts(WORDS_ONLY.take(data), offsets))
     words = arrays.hash_strings(vocabulary)[places]
-    stems = pc.utf8_slice_codeunits(vocabulary, 0, STEM_CHARACTERS).dictionary_encode()
-    stems = arrays.mix(arrays.hash_strings(stems.dictionary))[stems.indices.to_numpy()][places]
+    kinds = [words]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
+        hashed = arrays.mix(arrays.hash_strings(stems.dictionary) + np.uint64(length))
+        kinds.append(hashed[stems.indices.to_numpy()][places])
     words_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
-    kinds = [words, stems]
     for distance in PAIR_DISTANCES:
         partners = np.roll(words, -distance) * (words_left > distance)
         kinds.append(arrays.mix(words * arrays.GOLDEN + partners + np.uint64(distance)))
-    return np.column_stack([kind.astype(np.int32) for kind in kinds]).ravel(), offsets * len(kinds)
+    grams = np.column_stack([kind.astype(np.int32) for kind in kinds]).ravel()
+    return grams & ~AGAIN, offsets * len(kinds)
+
+
+def features_of(grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct features in ascending order, and their offsets."""
+    grams, offsets, counts = arrays.distinct_per_row(grams, offsets)
+    repeated = np.flatnonzero(counts > 1)
+    features = np.insert(grams, repeated + 1, grams[repeated] | AGAIN)
+    return features, offsets + repeated.searchsorted(offsets)
 
 
 def train(examples: list[np.ndarray], labels: np.ndarray, ftrl: Ftrl) -> ToxicityModel:
