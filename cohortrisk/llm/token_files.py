@@ -15,7 +15,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,7 @@ from cohortrisk.llm.frames import text_slices, valid_text
 from cohortrisk.sources.files import exists, qualified
 from cohortrisk.sources.tables import from_records
 
+BYTE_LEVEL_SPACE = "Ġ"
 MANIFEST = "file string, n_tokens long, n_sequences long, first_token long, first_sequence long"
 
 
@@ -76,7 +77,7 @@ def write_token_files(
         name = arrow_files.new_file_name(f"tokens-{part:06}")
         # Spark already runs a task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = worker_encoder(shared, lambda own: ChunkEncoder(partial(_encode, own), cut))
+        encoder = worker_encoder(shared, partial(_chunk_encoder, cut=cut))
         packer = _Packer(packing, id_type)
         with arrow_files.create(f"{folder}/{name}", packer.schema) as writer:
             for batch in chain([first], slices):
@@ -158,6 +159,27 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
     return (each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
 
+def _chunk_encoder(tokenizer: Tokenizer, cut: bool) -> ChunkEncoder:
+    """An encoder that hands the library many words as one text, which takes half the time.
+
+    The ids are parted again at the tokens that begin with a space.
+    """
+    openers = {id for token, id in tokenizer.get_vocab().items() if token[0] == BYTE_LEVEL_SPACE}
+
+    def encode(chunks: list[str]) -> Iterator[list[int]]:
+        is_word = [chunk[:1] == " " and chunk[1:].isalpha() for chunk in chunks]
+        [ids] = _encode(tokenizer, ["".join(compress(chunks, is_word))])
+        starts = [place for place, id in enumerate(ids) if id in openers]
+        if len(starts) != sum(is_word):
+            return _encode(tokenizer, chunks)
+        words = (ids[start:end] for start, end in pairwise([*starts, len(ids)]))
+        others = _encode(tokenizer, [chunk for chunk, word in zip(chunks, is_word) if not word])
+        return (next(words if word else others) for word in is_word)
+
+    keeps_spaces = [id in openers for id in next(_encode(tokenizer, [" a"]))] == [True]
+    return ChunkEncoder(encode if cut and keeps_spaces else partial(_encode, tokenizer), cut)
+
+
 class _Packer:
     """Gathers documents' ids and writes them out in full batches."""
 
