@@ -134,7 +134,7 @@ class JaccardJoin:
         spokes = stored(spokes, "hub-pairs")
         groups = connected_components(self._verify(spokes))
 
-        untried = self._pairs_across(groups, hubs).join(spokes, ["a", "b"], "anti")
+        untried = self._pairs_across(groups, hubs).join(spokes, ["low", "high"], "anti")
         bridges = self._verify(stored(untried, "candidates"))
         for side in "ab":
             bridges = with_root(bridges, groups, side).withColumn(side, F.col("root")).drop("root")
@@ -166,41 +166,37 @@ class JaccardJoin:
         )
 
     def _candidates(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
-        """Distinct pairs of nodes that share a prefix shingle and pass the two cheap filters."""
+        """Pairs of nodes that share a prefix shingle and pass the two cheap filters.
+
+        Each comes once, as ``low`` and ``high``; ``b`` is one of them that ``right`` lists.
+        """
         top, bottom = self._threshold.as_integer_ratio()
-        sizes = F.col("a.size"), F.col("b.size")
+        sizes, nodes = (F.col("a.size"), F.col("b.size")), ("a.node", "b.node")
         lengths_fit = bottom * F.least(*sizes) >= top * F.greatest(*sizes)
-        positions_fit = (top + bottom) * F.least("a.rest", "b.rest").cast("long") >= top * sum(sizes)
+        most_overlap = F.least("a.rest", "b.rest").cast("long")
+        positions_fit = (top + bottom) * most_overlap >= top * sum(sizes)
         same_token = F.col("a.token") == F.col("b.token")
         return (
             left.alias("a")
             .join(right.alias("b"), same_token & wanted & lengths_fit & positions_fit)
-            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-            .distinct()
+            .groupBy(F.least(*nodes).alias("low"), F.greatest(*nodes).alias("high"))
+            .agg(F.max("b.node").alias("b"))
         )
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar, with their ``overlap``.
+        """The candidates that are similar, as ``a``, ``b`` and their ``overlap``.
 
-        The set with more partners visits the block of the other. So it travels once per block
-        instead of once per pair, and a task holds only its block's own sets.
+        The set of ``b`` visits the block of its partner. So a hub travels once per block instead
+        of once per pair, and a task holds only its block's own sets.
         """
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-        degrees = stored(ends.groupBy("node").count(), "candidate-counts")
-        sets = self._sets.join(degrees, "node", "semi").select("node", "size", "tokens")
-        for side in "ab":
-            pairs = pairs.join(degrees.toDF(side, f"partners_{side}"), side)
-        a_travels = F.col("partners_a") > F.col("partners_b")
-        visits = (
-            pairs.select(
-                F.when(a_travels, F.col("a")).otherwise(F.col("b")).alias("node"),
-                F.when(a_travels, F.col("b")).otherwise(F.col("a")).alias("host"),
-            )
-            .groupBy("node", F.shiftright("host", ROW_BITS).alias("block"))
-            .agg(F.collect_list("host").alias("hosts"))
+        pairs = pairs.selectExpr("b AS node", "if(b = low, high, low) AS host")
+        sets = self._sets.where(F.size("tokens") > 0).select("node", "size", "tokens")
+        visits = pairs.groupBy("node", F.shiftright("host", ROW_BITS).alias("block")).agg(
+            F.collect_list("host").alias("hosts")
         )
         return (
-            sets.withColumn("block", F.shiftright("node", ROW_BITS))
+            sets.join(pairs.select(F.col("host").alias("node")), "node", "semi")
+            .withColumn("block", F.shiftright("node", ROW_BITS))
             .unionByName(visits.join(sets, "node"), allowMissingColumns=True)
             .repartition("block")
             .sortWithinPartitions("block", F.col("hosts").isNotNull())
