@@ -55,3 +55,8 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
 def month_of(moment: Column | str) -> Column:
     """The first day of a timestamp's month."""
     return F.trunc(F.to_date(moment), "month")
+
+
+def place_in_partition() -> Column:
+    """A row's place among those of its partition, from 0."""
+    return F.monotonically_increasing_id() % 2**33

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.models import ModelNotFoundError
+from cohortrisk.schemas import FEATURES
 from cohortrisk.sources.files import children
 
 
@@ -17,6 +18,8 @@ def tree_table(spark: SparkSession, model_path: str, model_name: str) -> DataFra
     if len(stages) != 2 or "RandomForestClassifier" not in stages[1].rpartition("/")[2]:
         raise ModelNotFoundError(f"No random forest is stored at {model_path}")
     features = VectorAssembler.load(stages[0]).getInputCols()
+    if unknown := [name for name in features if name not in FEATURES]:
+        raise ValueError(f"A tree table can't hold the features {', '.join(unknown)}")
     of_split = {
         "feature": F.get(F.lit(features), "split.featureIndex"),
         "threshold": F.get("split.leftCategoriesOrThreshold", 0),

@@ -21,7 +21,7 @@ from cohortrisk.models.classifiers import (
 from cohortrisk.operators.evaluation import score_with_each
 from cohortrisk.operators.metrics import classifier_metrics
 from cohortrisk.operators.splits import fold, side
-from cohortrisk.runtime import concurrently, is_small
+from cohortrisk.runtime import concurrently
 from cohortrisk.schemas import LABEL
 from cohortrisk.sources.scratch import materialize
 from cohortrisk.sources.tables import from_records
@@ -44,6 +44,7 @@ def cross_validate_forest(
     tree_counts: Sequence[int] = (20, 100),
     depths: Sequence[int] = (5, 10),
     folds: int = 3,
+    fits_at_once: int = 4,
 ) -> Tuning:
     """Pick the forest with the greatest mean ROC area. Ties go to fewer, then shallower trees.
 
@@ -66,7 +67,7 @@ def cross_validate_forest(
     settings = sorted(product(tree_counts, depths))
     # The largest fits go first, and the smaller ones fill the gaps that they leave.
     trials = sorted(product(settings, sizes), reverse=True)
-    found = concurrently(spark, held_out_area, trials, at_once=6 if is_small(rows) else 2)
+    found = concurrently(spark, held_out_area, trials, fits_at_once)
     areas = dict(sorted(zip(trials, found, strict=True)))
     means = {each: _mean([areas[each, fold_no] for fold_no in sizes]) for each in settings}
     best = max(settings, key=lambda setting: means[setting] or 0.0)

@@ -38,7 +38,7 @@ def metric_intervals(
     stretches = (
         tally_scores(scored)
         .where(F.col("tick").isNotNull())
-        .repartition(task_count(scored), "stretch")
+        .repartition(task_count(scored.sparkSession), "stretch")
         .groupBy("stretch")
         .applyInArrow(resample, STRETCH_SCHEMA)
     )

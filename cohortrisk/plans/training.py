@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.advice import ALL_CLEAR, predicted_class
-from cohortrisk.jobs import MODEL_FOLDER
-from cohortrisk.jobs.training import deploy, fit_with_holdout, retrain, train
+from cohortrisk.jobs import CLEANED_TABLE, MODEL_FOLDER
+from cohortrisk.jobs.training import Selection, deploy, fit_with_holdout, retrain, train
 from cohortrisk.models.classifiers import FittedModel, arrange
 from cohortrisk.models.registry import ModelRegistry
 from cohortrisk.models.selection import compare_on_holdout, cross_validate_forest
@@ -24,6 +24,7 @@ from cohortrisk.plans.inputs import (
 )
 from cohortrisk.schemas import CLEANED_COLUMNS, LABEL
 from cohortrisk.sources.scratch import scratch_path
+from cohortrisk.sources.tables import replace_table, table_path
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,25 @@ def train_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_on_table_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the table's own columns: here with pulse pressure and without laboratory values."""
+    output_dir = scratch_path(spark, "training")
+    pulse_pressure = (F.col("ap_hi") - F.col("ap_lo")).alias("pulse_pressure")
+    table = cleaned_exams(spark, data_dir).select("id", *CLEANED_COLUMNS, pulse_pressure)
+    replace_table(table, output_dir, CLEANED_TABLE)
+    paths = table_path(output_dir, CLEANED_TABLE), f"{output_dir}/{MODEL_FOLDER}"
+    selection = Selection(features=None, exclude=("id", "cholesterol", "gluc"), split_key="id")
+    result = train(spark, *paths, selection=selection)
+    return result.holdout.model.score(result.holdout.rows).select(
+        "id",
+        LABEL,
+        "split",
+        "probability",
+        F.lit(result.holdout.model.features).alias("feature_names"),
+        F.lit(result.auc_pct).cast("double").alias("auc_pct"),
+    )
+
+
 def trained_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on today's examinations and rank the features that it relies on."""
     return rank_importances(_fit_forest(spark, data_dir).importances(spark))

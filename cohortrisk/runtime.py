@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-BYTES_PER_TASK = 128 * 1024 * 1024
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+WORK_PARTITIONS = "spark.cohortrisk.partitions"
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -27,26 +27,18 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether rows are too few to give every core a full task, going by file sizes; runs no job."""
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes < rows.sparkSession.sparkContext.defaultParallelism * BYTES_PER_TASK
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share costly work per row, such as fitting a model, whatever the data's size.
 
-
-def task_count(rows: DataFrame) -> int:
-    """Tasks for a shuffle of these rows: one per core, or the session's number if they are many."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_small(rows) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    That is ``WORK_PARTITIONS`` or else ``SHUFFLE_PARTITIONS``; one per core if neither is set.
+    """
+    chosen = spark.conf.get(WORK_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input over all cores ahead of costly work per row.
-
-    An input large enough to fill the cores by itself is returned as it is, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows) else rows
+    """Deal rows evenly over ``task_count`` tasks, which adaptive execution won't merge again."""
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 @contextmanager
@@ -75,11 +67,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def shuffles_sized_for(*inputs: DataFrame) -> AbstractContextManager[None]:
-    """Fit shuffles to their inputs for a block where adaptive execution can't, as in a stream."""
-    return settings(inputs[0].sparkSession, {SHUFFLE_PARTITIONS: str(max(map(task_count, inputs)))})
-
-
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
 ) -> list[Result]:

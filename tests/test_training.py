@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from cohortrisk.jobs import training as job
 from cohortrisk.jobs.intake import store_cleaned
 from cohortrisk.jobs.serving import open_model
-from cohortrisk.models.classifiers import FittedModel, fit, random_forest
+from cohortrisk.models.classifiers import (
+    FittedModel,
+    fit,
+    lay_out,
+    random_forest,
+    require_room_for_model,
+)
 from cohortrisk.models.deployment import tree_table
 from cohortrisk.models.registry import ModelRegistry
 from cohortrisk.models.selection import cross_validate_forest
@@ -29,6 +35,7 @@ from cohortrisk.plans.inputs import (
     exam_examples,
 )
 from cohortrisk.plans.requests import assess_requests
+from cohortrisk.runtime import WORK_PARTITIONS, settings
 from cohortrisk.schemas import FEATURES
 from tests.brute_force import roc_area
 from tests.comparing import assert_same_rows
@@ -130,7 +137,7 @@ def test_a_loaded_model_serves_as_the_fitted_one_did(spark, learnable_dir, diagn
     assert area > roc_area(diagnosed.ap_hi, diagnosed.cardio)
 
 
-def test_a_bare_mllib_forest_can_be_served(spark, small_dir, tmp_path):
+def test_a_bare_mllib_forest_can_be_served_and_replaced(spark, small_dir, tmp_path):
     rows = exam_examples(spark, small_dir)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     forest = random_forest(5, 4).setLabelCol("cardio").fit(vectors)
@@ -138,6 +145,54 @@ def test_a_bare_mllib_forest_can_be_served(spark, small_dir, tmp_path):
     expected = forest.transform(vectors).select("id", vector_to_array("probability")[1])
     served = open_model(spark, str(tmp_path / "forest")).score(rows)
     assert_same_rows(served["id", "probability"].collect(), expected.collect())
+    fit(random_forest(2, 2), rows).save(spark, str(tmp_path / "forest"))
+    assert open_model(spark, str(tmp_path / "forest")).classifier.getNumTrees == 2
+
+
+def test_a_folder_that_only_looks_like_a_forest_is_not_replaced(spark, tmp_path):
+    for name in ("metadata", "data", "treesMetadata"):
+        (tmp_path / name).write_text("not a model")
+    with pytest.raises(FileExistsError):
+        require_room_for_model(spark, str(tmp_path))
+
+
+def test_the_forest_is_the_same_whatever_size_spark_expects(spark, small_dir):
+    cleaned = cleaned_exams(spark, small_dir)
+    # The join adds nothing, but multiplies the size that Spark estimates.
+    nothing = spark.range(-(10**6), 0).where("id * id = 2")
+    inflated = cleaned.join(F.broadcast(nothing), "id", "left")
+    holdouts = [job.fit_with_holdout(rows, random_forest(5, 6)) for rows in (cleaned, inflated)]
+    scores = [each.model.score(cleaned)["id", "probability"].collect() for each in holdouts]
+    assert_same_rows(*scores)
+    with settings(spark, {WORK_PARTITIONS: "3"}):
+        assert lay_out(exam_examples(spark, small_dir)).rdd.getNumPartitions() == 3
+
+
+def test_features_come_from_the_table_and_the_split_from_the_id(spark, learnable_dir):
+    rows = training.train_on_table_features(spark, learnable_dir).toPandas()
+    features = [name for name in FEATURES if name not in ("cholesterol", "gluc")]
+    usable = cleaned_exams(spark, learnable_dir).where("cardio IN (0, 1)").dropna(subset=features)
+    usable = usable.select("id", "ap_hi", side().alias("split")).toPandas()
+    assert set(map(tuple, rows.feature_names)) == {(*features, "pulse_pressure")}
+    assert sorted(zip(rows.id, rows.split)) == sorted(zip(usable.id, usable.split))
+    held_out = rows[rows.split == "test"]
+    area = roc_area(held_out.probability, held_out.cardio)
+    assert np.allclose(rows.auc_pct, 100 * area)
+    assert area > roc_area(pressure_of(held_out.id, usable), held_out.cardio)
+
+
+def test_a_bound_on_fitted_rows_leaves_all_rows_to_be_measured(spark, small_dir):
+    selection = job.Selection(["ap_hi", "bmi"], max_fit_rows=500)
+    unbagged = random_forest(1, 0).setBootstrap(False)
+    holdout = job.fit_with_holdout(cleaned_exams(spark, small_dir), unbagged, selection)
+    fitted_rows = holdout.model.classifier.trees[0]._java_obj.rootNode().impurityStats().count()
+    assert 490 < fitted_rows <= 500 and holdout.model.features == ["ap_hi", "bmi"]
+    assert holdout.rows.count() == cleaned_exams(spark, small_dir).where("cardio IN (0, 1)").count()
+
+
+def test_columns_that_are_not_numbers_must_be_excluded(spark, small_dir):
+    with pytest.raises(ValueError, match="exclude examined_at, received_at"):
+        job.fit_with_holdout(cleaned_exams(spark, small_dir), selection=job.Selection(None))
 
 
 def test_a_model_still_scores_in_a_session_that_has_observed_something(spark, small_dir):
