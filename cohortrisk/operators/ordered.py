@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cohortrisk.runtime import task_count
+from cohortrisk.functions.columns import place_in_partition
+from cohortrisk.runtime import cached, task_count
 
 MIN_SLICE_ROWS = 5_000
 MAX_SLICES = 16_384
 PROBES_PER_SLICE = 50
+PROBED_IN_FULL = 2_000
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -34,20 +36,26 @@ def plan_slices(
     """Decide where to cut the keys that are larger than a task's share; None if there are none.
 
     As in range partitioning, a sample whose size depends on the number of tasks places the cuts.
+    One pass draws it without knowing the total: it probes ever more thinly along each partition,
+    those probes tell the total, and they are then thinned to one rate.
     """
-    total = rows.count()
-    slice_rows = max(min_rows, total / min(4 * task_count(rows), MAX_SLICES))
-    if total <= slice_rows:
-        return None
-    probes_per_slice = min(PROBES_PER_SLICE, int(slice_rows))
-    probes = rows.select(key, *order).sample(probes_per_slice / slice_rows, seed=0)
+    stands_for = F.greatest((place_in_partition() + 1) / PROBED_IN_FULL, F.lit(1.0))
+    drawn = rows.select(key, *order, F.rand(0).alias("draw"), stands_for.alias("stands_for"))
     position = F.struct(key, *order)
-    count, text = (
-        probes.withColumn("probe_no", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-        .where(F.col("probe_no") % probes_per_slice == 0)
-        .agg(F.count("*"), F.to_json(F.collect_list(position), JSON_OPTIONS))
-        .first()
-    )
+    with cached(drawn.where(F.col("draw") * F.col("stands_for") < 1)) as drawn:
+        total = drawn.agg(F.sum("stands_for")).first()[0] or 0
+        slice_rows = max(min_rows, total / min(4 * task_count(rows.sparkSession), MAX_SLICES))
+        if total <= slice_rows:
+            return None
+        probes_per_slice = min(PROBES_PER_SLICE, int(slice_rows))
+        probes = drawn.where(F.col("draw") < probes_per_slice / slice_rows).select(key, *order)
+        probe_no = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        count, text = (
+            probes.withColumn("probe_no", probe_no)
+            .where(F.col("probe_no") % probes_per_slice == 0)
+            .agg(F.count("*"), F.to_json(F.collect_list(position), JSON_OPTIONS))
+            .first()
+        )
     if not count:
         return None
     cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(probes.schema), JSON_OPTIONS))
@@ -69,25 +77,37 @@ def with_previous(
 
     Key and order columns must not be null. Rows equal in them must be copies, and come out once.
     """
+    looked_back = with_each_previous(rows, key, order, [value], min_rows)
+    return looked_back.withColumn("previous", F.col("previous")[value])
+
+
+def with_each_previous(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    min_rows: int = MIN_SLICE_ROWS,
+) -> DataFrame:
+    """Like ``with_previous`` for several columns, each by itself, as the fields of ``previous``."""
     position = F.struct(*order)
 
-    def last_value(window: WindowSpec) -> Column:
-        return F.last(value, ignorenulls=True).over(window)
+    def each(column_for: Callable[[str], Column]) -> list[Column]:
+        return [column_for(name).alias(name) for name in values]
 
-    def whole_keys(part: DataFrame) -> DataFrame:
-        # Copies sort next to each other, so dropping them needs no shuffle of its own.
-        is_copy = F.lag(position).over(Window.partitionBy(key).orderBy(*order)).eqNullSafe(position)
-        marked = part.withColumns({"previous": last_value(_earlier([key], order)), "copy": is_copy})
-        return marked.where(~F.col("copy")).drop("copy")
+    def last_values(window: WindowSpec) -> Column:
+        return F.struct(*each(lambda name: F.last(name, ignorenulls=True).over(window)))
 
     slicing = plan_slices(rows, key, order, min_rows)
     if slicing is None:
-        return whole_keys(rows)
-    summary = F.max_by(value, F.when(F.col(value).isNotNull(), position))
-    large = rows.where(slicing.is_cut).distinct()
-    large = _look_back(large, key, order, value, slicing, last_value, summary)
-    large = large.select(*rows.columns, F.coalesce("in_slice", "handed_over").alias("previous"))
-    return whole_keys(rows.where(~slicing.is_cut)).unionByName(large)
+        # Copies sort next to each other, so dropping them needs no shuffle of its own.
+        is_copy = F.lag(position).over(Window.partitionBy(key).orderBy(*order)).eqNullSafe(position)
+        marks = {"previous": last_values(_earlier([key], order)), "copy": is_copy}
+        return rows.withColumns(marks).where(~F.col("copy")).drop("copy")
+    # No cut can part a flood of copies, so they are merged first.
+    summaries = each(lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), position)))
+    looked_back = _look_back(rows.distinct(), key, order, slicing, last_values, summaries)
+    previous = each(lambda name: F.coalesce(F.col("in_slice")[name], F.col("handed_over")[name]))
+    return looked_back.select(*rows.columns, F.struct(*previous).alias("previous"))
 
 
 def with_sum_before(
@@ -104,8 +124,9 @@ def with_sum_before(
     slicing = plan_slices(rows, key, order, min_rows)
     if slicing is None:
         return rows.withColumn("sum_before", total(_earlier([key], order)))
-    summed = _look_back(rows, key, order, value, slicing, total, F.sum(value))
-    return summed.select(*rows.columns, F.expr("in_slice + handed_over").alias("sum_before"))
+    summed = _look_back(rows, key, order, slicing, total, [F.sum(value).alias(value)])
+    sum_before = F.col("in_slice") + F.coalesce("handed_over", F.lit(0))
+    return summed.select(*rows.columns, sum_before.alias("sum_before"))
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -116,18 +137,22 @@ def _look_back(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    value: str,
     slicing: Slicing,
     fold: Callable[[WindowSpec], Column],
-    summary: Column,
+    summaries: Sequence[Column],
 ) -> DataFrame:
     """Add ``in_slice`` and ``handed_over``: ``fold`` over earlier rows, and over earlier slices."""
-    sliced = rows.withColumn("slice_no", slicing.slice_no)
+    slice_no = F.when(slicing.is_cut, slicing.slice_no).otherwise(0).alias("slice_no")
+    # A filter would be pushed down into a scan of its own. Behind this generator, Spark reads the
+    # rows from the shuffle that the window's branch has made of them.
+    of_cut_keys = rows.select(F.inline(F.when(slicing.is_cut, F.array(F.struct(*rows.columns)))))
     # One row per slice, so its size follows from MAX_SLICES and not from the data.
     handover = (
-        sliced.groupBy(key, "slice_no")
-        .agg(summary.alias(value))
+        of_cut_keys.select("*", slice_no)
+        .groupBy(key, "slice_no")
+        .agg(*summaries)
         .select(key, "slice_no", fold(_earlier([key], ["slice_no"])).alias("handed_over"))
     )
-    sliced = sliced.withColumn("in_slice", fold(_earlier([key, "slice_no"], order)))
+    in_slice = fold(_earlier([key, "slice_no"], order))
+    sliced = rows.select("*", slice_no).withColumn("in_slice", in_slice)
     return sliced.join(F.broadcast(handover), [key, "slice_no"], "left")

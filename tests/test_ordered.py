@@ -12,6 +12,7 @@ from cohortrisk.operators.ordered import plan_slices, with_previous, with_sum_be
 from cohortrisk.plans.catalog import QUERIES, equivalent_sql
 from cohortrisk.sources.tables import from_records
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.executed import files_read
 from tests.made_up import day, exam, forest_trees, request, write_tables
 
 SCHEMA = "key bigint, moment timestamp_ntz, id bigint, value bigint"
@@ -68,7 +69,23 @@ def test_nothing_is_cut_without_a_large_key(spark):
     assert plan_slices(rows, "key", ORDER, min_rows=1) is None
 
 
-@pytest.mark.parametrize("name", ["pressure_band_transitions", "risk_change_since_last_exam"])
+def test_cutting_takes_one_planning_pass_and_one_main_pass(spark, events, tmp_path):
+    from_records(spark, events, SCHEMA).write.parquet(str(tmp_path / "events"))
+    stored, seen = spark.read.parquet(str(tmp_path / "events")), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert plan_slices(stored.mapInArrow(counting, SCHEMA), "key", ORDER, min_rows=1)
+    result = with_previous(stored, "key", ORDER, "value", min_rows=1)
+    assert len(result.collect()) == seen.value == len(events) and len(files_read(result)) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["pressure_band_transitions", "risk_change_since_last_exam", "impute_exam_features"]
+)
 def test_histories_of_a_patient_with_most_of_the_rows(spark, tmp_path, name):
     dice = random.Random(2)
 
@@ -78,6 +95,7 @@ def test_histories_of_a_patient_with_most_of_the_rows(spark, tmp_path, name):
 
     exams = [
         exam(id, examined_at=day(dice.randrange(9)), cardio=id % 2, **visit())
+        | {"smoke": None if id % 3_000 else id, "gluc": dice.choice([None, 1, 2])}
         for id in range(30_000)
     ]
     requests = [
