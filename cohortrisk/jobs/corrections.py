@@ -30,7 +30,10 @@ class CorrectedExams:
         self.base.create(exams.select(*VISIT_COLUMNS))
 
     def merge(self, batch_no: int, corrections: DataFrame) -> None:
-        """Apply a batch wholly or not at all. Stale, repeated and unknown changes do nothing."""
+        """Apply a batch wholly or not at all. Stale, repeated and unknown changes do nothing.
+
+        A batch may come again under its number, but other changes under a used one are an error.
+        """
         known = corrections.where(F.col("change_kind").isin("upsert", "delete"))
         known = known.select(*VISIT_COLUMNS, "change_kind", *CHANGE_ORDER)
         stamp = F.struct(*CHANGE_ORDER)
@@ -40,7 +43,7 @@ class CorrectedExams:
             .join(in_force, "id", "left")
             .where(F.col("in_force").isNull() | (stamp > F.col("in_force")))
         )
-        self.changes.upsert(batch_no, newer.drop("in_force"))
+        self.changes.upsert(batch_no, newer.drop("in_force"), _fingerprint(known))
 
     def read(self) -> DataFrame:
         """The records with their ``last_change_id``, which is null for an untouched one."""
@@ -53,7 +56,7 @@ class CorrectedExams:
         changes = self.changes.read_batch(batch_no)
         versions = (
             self.changes.versions.read(before=batch_no)
-            .unionByName(self.base.read(), allowMissingColumns=True)
+            .unionByName(self.base.read(around=changes), allowMissingColumns=True)
             .join(changes.select("id"), "id", "left_semi")
         )
         taken_out = _records(latest_per_key(versions, ["id"], CHANGE_ORDER))
@@ -86,6 +89,12 @@ class CorrectedReports:
         return self.reports.read()
 
 
+def _fingerprint(changes: DataFrame) -> str:
+    """A digest of a set of changes, whatever their order and however often each is listed."""
+    hashes = changes.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")).distinct()
+    return hashes.agg(F.hex(F.coalesce(F.bit_xor("hash"), F.lit(0)))).first()[0]
+
+
 def _records(versions: DataFrame) -> DataFrame:
     """The versions that hold a record rather than its deletion."""
     kept = versions.where(~F.col("change_kind").eqNullSafe("delete"))

@@ -2,31 +2,19 @@
 
 Each batch goes to a new folder and counts only when Spark has marked that folder complete. So a
 stop leaves the table as it was before or after a batch, and a repeated batch number changes
-nothing. One application writes to a table at a time.
+nothing. A caller that numbers batches by hand gives each a fingerprint, so that a number used again
+for other rows is an error. One application writes to a table at a time.
 """
 
-import re
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.operators.latest import latest_per_key
-from cohortrisk.sources.files import children, exists
+from cohortrisk.sources.commits import Commit, in_force, list_commits, new_commit
 from cohortrisk.sources.tables import from_records
 
-FOLDER_NAME = re.compile(r"(\d+)-(batch|snapshot)-\w+")
-
-
-class Commit(NamedTuple):
-    """A complete folder. A snapshot holds the whole table and supersedes all earlier folders."""
-
-    batch_no: int
-    is_snapshot: bool
-    path: str
-
 
 class BatchTable:
     """A table that each batch either extends or replaces."""
@@ -35,63 +23,58 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._complete: set[str] = set()
+        self._written: list[Commit] | None = None
 
     def __contains__(self, batch_no: int) -> bool:
         return any(commit.batch_no == batch_no for commit in self.commits())
 
     def commits(self) -> list[Commit]:
-        """The complete folders, in batch order."""
-        found = {}
-        for name in children(self.spark, self.path):
-            parts = FOLDER_NAME.fullmatch(name)
-            folder = f"{self.path}/{name}"
-            if parts and (name in self._complete or exists(self.spark, f"{folder}/_SUCCESS")):
-                self._complete.add(name)
-                batch_no = int(parts[1])
-                found.setdefault(batch_no, Commit(batch_no, parts[2] == "snapshot", folder))
-        return sorted(found.values())
-
-    def append(self, batch_no: int, rows: DataFrame) -> None:
-        self._commit(batch_no, "batch", rows)
-
-    def replace(self, batch_no: int, rows: DataFrame) -> None:
-        self._commit(batch_no, "snapshot", rows)
+        """The complete folders, in batch order. The writer knows them without a listing."""
+        return self._written or list_commits(self.spark, self.path)
+
+    def append(self, batch_no: int, rows: DataFrame, fingerprint: str = "") -> None:
+        self._commit(new_commit(self.path, batch_no, False, fingerprint), rows)
+
+    def replace(self, batch_no: int, rows: DataFrame, fingerprint: str = "") -> None:
+        self._commit(new_commit(self.path, batch_no, True, fingerprint), rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
-        return self._read(self._in_force(before))
+        commits = [each for each in self.commits() if before is None or each.batch_no < before]
+        return self._read(in_force(commits))
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """What one batch wrote."""
         return self._read(commit for commit in self.commits() if commit.batch_no == batch_no)
 
-    def _in_force(self, before: int | None) -> list[Commit]:
-        commits = [each for each in self.commits() if before is None or each.batch_no < before]
-        start = max((at for at, each in enumerate(commits) if each.is_snapshot), default=0)
-        return commits[start:]
-
     def _read(self, commits: Iterable[Commit]) -> DataFrame:
         paths = [commit.path for commit in commits]
         if not paths:
             return from_records(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, batch_no: int, kind: str, rows: DataFrame) -> None:
-        stored = [commit.batch_no for commit in self.commits()]
-        if batch_no in stored:
+    def _commit(self, commit: Commit, rows: DataFrame) -> None:
+        earlier, batch_no = self.commits(), commit.batch_no
+        fingerprints = {each.batch_no: each.fingerprint for each in earlier}
+        if batch_no in fingerprints:
+            if fingerprints[batch_no] != commit.fingerprint:
+                raise ValueError(f"Batch {batch_no} is stored with other rows; take a new number")
             return
-        if batch_no < max(stored, default=0):
+        if batch_no < max(fingerprints, default=0):
             raise ValueError(f"Batch numbers must rise from 0, so {batch_no} comes too late")
+        # A write that raises may yet have completed, so what is stored is unknown until it returns.
+        self._written = None
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{batch_no:08d}-{kind}-{uuid4().hex}")
+        writer.parquet(commit.path)
+        self._written = [*earlier, commit]
 
 
 class UpsertTable:
     """A table with one row per key, in which a batch's rows replace earlier rows of their keys.
 
-    A batch writes only its own rows. Every ``snapshot_every``-th one writes the whole table
-    instead, which bounds the number of old versions that a read has to pass over.
+    A batch writes only its own rows. The ``snapshot_every``-th writes the whole table instead, and
+    so does each that doubles the number of batches again. Reads then pass over at most the later
+    half of the history, and on average a batch pays for rewriting no more than two batches' rows.
     """
 
     def __init__(
@@ -106,14 +89,16 @@ class UpsertTable:
         self.key = list(key)
         self.snapshot_every = snapshot_every
 
-    def upsert(self, batch_no: int, rows: DataFrame) -> None:
+    def upsert(self, batch_no: int, rows: DataFrame, fingerprint: str = "") -> None:
         """Store rows, at most one per key."""
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        if (len(self.versions.commits()) + 1) % self.snapshot_every:
-            self.versions.append(batch_no, rows)
+        periods, rest = divmod(len(self.versions.commits()) + 1, self.snapshot_every)
+        if rest or periods.bit_count() > 1:
+            self.versions.append(batch_no, rows, fingerprint)
         else:
             versions = self.versions.read(before=batch_no).unionByName(rows)
-            self.versions.replace(batch_no, latest_per_key(versions, self.key, ["batch_no"]))
+            whole = latest_per_key(versions, self.key, ["batch_no"])
+            self.versions.replace(batch_no, whole, fingerprint)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch; with ``keys``, only their rows."""

@@ -2,10 +2,13 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortrisk.sources.files import Journal, qualified
 
+BUCKET_IN_FILE_NAME = r"_(\d+)\."
+
 
 class BucketedTable:
     """A table that is written once.
@@ -39,7 +42,8 @@ class BucketedTable:
         self._forget(name)
         self.journal.record("layout", folder=name, buckets=buckets)
 
-    def read(self) -> DataFrame:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table; with ``around``, only the buckets and the range that hold those rows' keys."""
         layout = self.journal.facts().get("layout")
         if layout is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
@@ -50,9 +54,18 @@ class BucketedTable:
             f"SORTED BY ({self.key}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
         )
         try:
-            return self.spark.table(name)
+            table = self.spark.table(name)
         finally:
             self._forget(name)
+        return table if around is None else table.where(self._around(around, layout["buckets"]))
+
+    def _around(self, rows: DataFrame, buckets: int) -> Column:
+        """A filter by which Spark skips the files and pages that can't hold any of the keys."""
+        key = F.col(self.key)
+        home = F.pmod(F.hash(key), F.lit(buckets))
+        touched, low, high = rows.agg(F.collect_set(home), F.min(key), F.max(key)).first()
+        bucket = F.regexp_extract("_metadata.file_name", BUCKET_IN_FILE_NAME, 1).cast("int")
+        return bucket.isin(touched) & key.between(low, high)
 
     def _location(self, folder: str) -> str:
         return qualified(self.spark, f"{self.path}/{folder}")

@@ -31,6 +31,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted full paths that match a glob."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     system, location = _locate(spark, path)
     stream = system.open(location)

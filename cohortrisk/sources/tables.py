@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortrisk.schemas import TABLES
+from cohortrisk.sources.commits import in_force, list_commits
 from cohortrisk.sources.files import children
 
 
@@ -20,9 +21,11 @@ def read_table(spark: SparkSession, path: str, expected: str | None = None) -> D
     """Read a Parquet table that a caller names, which must have the ``expected`` schema's columns.
 
     Those are cast to their expected types; any others come along as they are. Merely declaring the
-    schema would turn a column that is missing into nulls.
+    schema would turn a column that is missing into nulls. Of a table that a streaming job appends
+    to, the complete batches are read.
     """
-    table = spark.read.parquet(path)
+    batches = [commit.path for commit in in_force(list_commits(spark, path))]
+    table = spark.read.parquet(*(batches or [path]))
     fields = StructType.fromDDL(expected).fields if expected else []
     if missing := [field.name for field in fields if field.name not in table.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

@@ -14,6 +14,7 @@ from cohortrisk.sources.batch_tables import BatchTable, UpsertTable
 from cohortrisk.sources.database import SPARK_ERRORS
 from cohortrisk.sources.tables import from_records, load
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.executed import files_read
 from tests.made_up import correction, exam, table
 
 
@@ -70,7 +71,8 @@ def test_the_newest_change_decides_whenever_it_arrives(spark, tmp_path):
     merge(spark, store, 1, *first, correction(12, 3, "delete", at=1), correction(13, 9, "delete"))
     late = [correction(20, 1, at=4), correction(9, 2, at=5), correction(21, 4, "DELETE")]
     merge(spark, store, 2, *late, correction(22, 3, at=2, ap_hi=150), correction(23, 5))
-    merge(spark, store, 2, correction(99, 4, "delete"))
+    with pytest.raises(ValueError, match="Batch 2 is stored with other rows"):
+        merge(spark, store, 2, correction(99, 4, "delete"))
     merge(spark, store, 3, *first)
     records = store.read().select("id", "ap_hi", "last_change_id").collect()
     assert_same_rows(records, [(2, None, 11), (3, 150, 22), (4, 115, None), (5, 115, 23)])
@@ -89,6 +91,15 @@ def test_reports_follow_records_between_categories_and_out_of_them(spark, tmp_pa
     assert_same_rows(store.read().collect(), all_reports(clean(store.exams.read())).collect())
 
 
+def test_a_small_batch_reads_only_its_own_part_of_the_base(spark, medium_dir, tmp_path):
+    store, exams = CorrectedExams(spark, str(tmp_path)), load(spark, medium_dir, "exams")
+    store.initialise(exams)
+    merge(spark, store, 1, correction(1, exams.first().id))
+    effect = store.effect_of(1)
+    assert sorted(row.sign for row in effect.collect()) == [-1, 1]
+    assert len(store.base.read().inputFiles()) == 8 and max(files_read(effect)) == 1
+
+
 def test_shuffled_repeated_and_interrupted_batches_end_alike(spark, awkward_dir, tmp_path):
     changes = [row.asDict() for row in load(spark, awkward_dir, "exam_corrections").collect()]
     random.Random(4).shuffle(changes)
@@ -99,7 +110,7 @@ def test_shuffled_repeated_and_interrupted_batches_end_alike(spark, awkward_dir,
         return store
 
     merge(spark, reopened(), 1, *changes[:200])
-    merge(spark, reopened(), 1, *changes[:200])
+    merge(spark, reopened(), 1, *reversed(changes[:200]), changes[0])
     # A stop after the records are merged and before the reports are.
     merge(spark, reopened().exams, 2, *changes[100:400])
     merge(spark, reopened(), 3, *changes[300:])
