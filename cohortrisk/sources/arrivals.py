@@ -18,12 +18,6 @@ def arrival_spans(rows: DataFrame, batches: int = BATCHES) -> list[Column]:
     return [start & end for start, end in zip(starts, ends, strict=True)]
 
 
-def arrival_batch(rows: DataFrame, batches: int = BATCHES) -> Column:
-    """The number of each row's span, from 0."""
-    spans = arrival_spans(rows, batches)
-    return F.coalesce(*[F.when(span, number) for number, span in enumerate(spans)])
-
-
 def split_by_arrival(rows: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
     """All rows, as a list of batches from the earliest arrivals to the latest."""
     return [rows.where(span) for span in arrival_spans(rows, batches)]

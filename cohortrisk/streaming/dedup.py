@@ -11,7 +11,8 @@ def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stream without copies, which are rows equal in ``key``.
 
     Spark's stateful de-duplication shuffles every row to the task that owns its key. So copies that
-    arrive together are dropped first, lest a flood of one record swamp that task.
+    arrive together are dropped first, lest a flood of one record swamp that task. Of a flood, one
+    row per Arrow batch of 10,000 gets through.
     """
     key = list(key)
 

@@ -2,8 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from cohortrisk.functions.advice import DANGEROUS_PRESSURE
 from cohortrisk.functions.checks import PLAUSIBLE, passes
@@ -12,9 +13,11 @@ from cohortrisk.jobs.running_reports import RunningReports
 from cohortrisk.operators.cleaning import clean, cleaning_totals
 from cohortrisk.operators.parsing import parse_lines
 from cohortrisk.operators.patients import EXAM_ORDER, traceable
+from cohortrisk.runtime import cached
 from cohortrisk.schemas import CLEANED, CLEANED_COLUMNS, LABEL, RECORD_COLUMNS
 from cohortrisk.sources.batch_tables import BatchTable, UpsertTable
 from cohortrisk.sources.files import Journal
+from cohortrisk.sources.tables import table_path
 from cohortrisk.streaming.dedup import once_each
 from cohortrisk.streaming.job import StreamJob
 
@@ -22,23 +25,26 @@ log = logging.getLogger(__name__)
 
 
 class CleanArrivingLines(StreamJob):
-    """Appends the plausible records of delivered lines to the cleaned table."""
+    """Appends the plausible records of delivered lines to a cleaned table that batch jobs read."""
 
     inputs = ("exam_lines",)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = f"line_id bigint, file_name string, {CLEANED}"
-        self.cleaned = BatchTable(spark, f"{path}/{CLEANED_TABLE}", schema)
+        self.cleaned = BatchTable(spark, table_path(path, CLEANED_TABLE), schema)
+        self.last_written = self.cleaned
         self.counts = Journal(spark, f"{path}/counts")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines).select("line_id", "file_name", *RECORD_COLUMNS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.cleaned.append(batch_no, clean(batch).select("line_id", "file_name", *CLEANED_COLUMNS))
-        totals = batch.agg(*cleaning_totals()).first()
-        self.counts.record(f"{batch_no:08d}", **totals.asDict())
+        with cached(batch):
+            totals = batch.agg(*cleaning_totals()).first()
+            self.counts.record(f"{batch_no:08d}", **totals.asDict())
+            kept = clean(batch).select("line_id", "file_name", *CLEANED_COLUMNS)
+            self.cleaned.append(batch_no, kept)
         log.info("Batch %d: read %d records and kept %d", batch_no, *totals)
 
     def result(self) -> DataFrame:
@@ -53,6 +59,7 @@ class LiveReports(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.reports = RunningReports(spark, f"{path}/reports")
+        self.last_written = self.reports.counts
 
     def prepare(self, exams: DataFrame) -> DataFrame:
         return once_each(clean(exams).select("id", *CLEANED_COLUMNS), ["id"])
@@ -77,6 +84,7 @@ class DailyIntake(StreamJob):
             "sick_rows bigint, danger_rows bigint"
         )
         self.days = UpsertTable(spark, f"{path}/days", schema, ["clinic_id", "exam_day"])
+        self.last_written = self.days.versions
 
     def prepare(self, exams: DataFrame) -> DataFrame:
         kept = passes(PLAUSIBLE)
@@ -101,49 +109,45 @@ class DailyIntake(StreamJob):
 class SustainedPressureAlerts(StreamJob):
     """Lists the patients whose latest few examinations all show dangerous pressure.
 
-    Each patient's stored row holds their latest readings and their alert, null if there is none.
-    An older reading can never matter again, so nothing else needs remembering.
+    Spark's keyed state holds each patient's latest readings, as no older one can matter again.
+    A batch stores the alert, or null, of the patients that it touches, and reads no earlier batch.
     """
 
     inputs = ("exams",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, readings: int = 3):
         super().__init__(spark, path)
         schema = (
             "patient_id bigint, "
-            "latest array<struct<examined_at: timestamp_ntz, id: bigint, ap_hi: int, "
-            "dangerous: boolean>>, "
             "alert struct<latest_exam_id: bigint, first_day: date, peak_ap_hi: int>"
         )
         self.patients = UpsertTable(spark, f"{path}/patients", schema, ["patient_id"])
+        self.last_written = self.patients.versions
         self.readings = readings
 
     def prepare(self, exams: DataFrame) -> DataFrame:
         dangerous = DANGEROUS_PRESSURE.applies().alias("dangerous")
-        return traceable(clean(exams)).select("patient_id", *EXAM_ORDER, "ap_hi", dangerous)
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        known = self.patients.read(before=batch_no, keys=batch)
-        remembered = known.select("patient_id", F.inline("latest"))
-        newest_first = Window.partitionBy("patient_id").orderBy(*map(F.desc, EXAM_ORDER))
+        readings = traceable(clean(exams)).select("patient_id", *EXAM_ORDER, "ap_hi", dangerous)
+        # Spark's bounded heap, newest first. Each task fills its own before the shuffle, so a
+        # patient with very many rows overloads none.
         reading = F.struct(*EXAM_ORDER, "ap_hi", "dangerous")
-        # Copies are dropped and the limit on the rank is applied before their shuffles, so a
-        # patient with very many rows overloads no task.
-        patients = (
-            remembered.unionByName(batch)
-            .distinct()
-            .withColumn("recency", F.row_number().over(newest_first))
-            .where(F.col("recency") <= self.readings)
-            .groupBy("patient_id")
-            .agg(F.sort_array(F.collect_list(reading)).alias("latest"))
-        )
-        is_sustained = (F.size("latest") == self.readings) & F.array_min("latest.dangerous")
+        latest = InternalFunction.collect_top_k(reading, self.readings, False)
         alert = F.struct(
-            F.element_at("latest.id", -1).alias("latest_exam_id"),
-            F.to_date(F.element_at("latest.examined_at", 1)).alias("first_day"),
+            F.element_at("latest.id", 1).alias("latest_exam_id"),
+            F.to_date(F.array_min("latest.examined_at")).alias("first_day"),
             F.array_max("latest.ap_hi").alias("peak_ap_hi"),
         )
-        self.patients.upsert(batch_no, patients.withColumn("alert", F.when(is_sustained, alert)))
+        return (
+            once_each(readings, ["id"])
+            .groupBy("patient_id")
+            .agg(latest.alias("latest"))
+            .where(F.size("latest") == self.readings)
+            .select("patient_id", F.when(F.array_min("latest.dangerous"), alert).alias("alert"))
+        )
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self.patients.upsert(batch_no, batch)
 
     def result(self) -> DataFrame:
         alerts = self.patients.read().where(F.col("alert").isNotNull())

@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortrisk.runtime import cached, settings
+from cohortrisk.runtime import settings
+from cohortrisk.sources.batch_tables import BatchTable
 
 # No row is ever too late, so there are no watermarks and the state grows with the keys seen.
 # RocksDB keeps it off the heap and checkpoints only what each batch changed. Not counting its rows
@@ -29,6 +30,9 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     output_mode = "append"
 
+    # The table that ``store`` writes last. Writing it must compute the whole batch.
+    last_written: BatchTable
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -65,8 +69,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _take(self, batch: DataFrame, batch_no: int) -> None:
-        # Spark's state advances only as a batch is computed. So it is computed in full, and once,
-        # even when the tables already have it.
-        with cached(batch):
-            batch.count()
+        if batch_no in self.last_written:
+            # Spark's state advances only as a batch is computed, even if the tables have it.
+            batch.write.format("noop").mode("append").save()
+        else:
             self.store(batch, batch_no)

@@ -1,14 +1,16 @@
 """Streams of arriving Parquet files, and backfilling a job by replaying stored tables."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from cohortrisk.runtime import shuffles_sized_for
 from cohortrisk.schemas import TABLES
-from cohortrisk.sources.arrivals import BATCHES, arrival_batch
-from cohortrisk.sources.files import children
-from cohortrisk.sources.scratch import scratch_path
+from cohortrisk.sources.arrivals import BATCHES
+from cohortrisk.sources.files import is_folder
 from cohortrisk.sources.tables import load, table_path
 from cohortrisk.streaming.job import StreamJob
 
@@ -19,38 +21,52 @@ def watch(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under a table's declared schema."""
-    return (
-        spark.readStream.schema(TABLES[table])
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH)
-        # By default Spark would skip a late file that is dated a week before the newest one.
-        .option("maxFileAge", "36500d")
-        .parquet(inbox)
-    )
+    reader = _reader(spark, table, files_per_batch or MAX_FILES_PER_BATCH)
+    return reader.option("recursiveFileLookup", "true").parquet(inbox)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
-    """All of a stored table's rows, unchanged, as a stream of several batches.
+class Replay:
+    """A stored table as a stream of about ``batches`` batches, read where it lies.
 
-    A table of many files is streamed where it lies. Any other is first copied to scratch space, in
-    files by time of arrival.
+    Spark batches a stream by whole files. Where there are fewer files than batches, each file is
+    read in several ``passes``, of which each takes its share of the rows.
     """
-    inbox = table_path(data_dir, table)
-    files = _count_files(spark, inbox)
-    if files < max(batches, 2):
-        rows, inbox = load(spark, data_dir, table), scratch_path(spark, f"{table}-inbox")
-        arriving = rows.withColumn("arrival", arrival_batch(rows, batches))
-        arriving.write.parquet(inbox, partitionBy="arrival")
-        files = sum(_count_files(spark, f"{inbox}/arrival={number}") for number in range(batches))
-    return watch(spark, inbox, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, batches: int = BATCHES):
+        self.spark, self.table, self.path = spark, table, table_path(data_dir, table)
+        files = max(1, len(load(spark, data_dir, table).inputFiles()))
+        self.passes = math.ceil(batches / files)
+        self.files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
+
+    def stream(self, passes_begun: int) -> DataFrame:
+        """The stream so far. Each pass is a source, which finds no file until it has begun."""
+        reader = _reader(self.spark, self.table, self.files_per_batch)
+        if is_folder(self.spark, self.path):
+            reader = reader.option("basePath", self.path)
+        folder, _, name = self.path.rpartition("/")
+        share = F.pmod(F.xxhash64("received_at"), F.lit(self.passes))
+        # A stream takes a folder or a glob but no single file, hence the braces.
+        sources = [
+            reader.parquet(f"{folder}/{{{name if number < passes_begun else 'not-begun'}}}")
+            .select(StructType.fromDDL(TABLES[self.table]).names)
+            .where(share == number)
+            for number in range(self.passes)
+        ]
+        return reduce(DataFrame.union, sources)
 
 
 def backfill(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Replay a job's input tables through it, and return what it has stored."""
-    streams = [replay(job.spark, data_dir, table, batches) for table in job.inputs]
-    with shuffles_sized_for(*[load(job.spark, data_dir, table) for table in job.inputs]):
-        return job.drain(*streams)
+    replays = [Replay(job.spark, data_dir, table, batches) for table in job.inputs]
+    for begun in range(1, max(replay.passes for replay in replays) + 1):
+        job.start(*[replay.stream(begun) for replay in replays]).awaitTermination()
+    return job.result()
 
 
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return sum(name.endswith(".parquet") for name in children(spark, folder))
+def _reader(spark: SparkSession, table: str, files_per_batch: int) -> DataStreamReader:
+    return (
+        spark.readStream.schema(TABLES[table])
+        .option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark would skip a late file that is dated a week before the newest one.
+        .option("maxFileAge", "36500d")
+    )

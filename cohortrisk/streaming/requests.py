@@ -7,7 +7,8 @@ from cohortrisk.models import RiskModel
 from cohortrisk.operators.assessment import with_answer
 from cohortrisk.operators.cleaning import is_labelled
 from cohortrisk.operators.requests import valid_requests, validate
-from cohortrisk.schemas import LABEL, TABLES
+from cohortrisk.runtime import cached
+from cohortrisk.schemas import FEATURES, LABEL, TABLES
 from cohortrisk.sources.batch_tables import BatchTable
 from cohortrisk.streaming.dedup import once_each
 from cohortrisk.streaming.job import StreamJob
@@ -29,15 +30,17 @@ class AssessArrivingRequests(StreamJob):
         self.invalid = BatchTable(
             spark, f"{path}/invalid", f"{TABLES['score_requests']}, violations array<string>"
         )
+        self.last_written = self.invalid
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return once_each(requests, ["request_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        answers = with_answer(self.model.score(valid_requests(batch)))
-        answers = answers.select("request_id", "probability_pct", "verdict", "advice")
-        self.assessments.append(batch_no, answers)
-        self.invalid.append(batch_no, validate(batch).where(~F.col("valid")).drop("valid"))
+        with cached(batch):
+            answers = with_answer(self.model.score(valid_requests(batch)))
+            answers = answers.select("request_id", "probability_pct", "verdict", "advice")
+            self.assessments.append(batch_no, answers)
+            self.invalid.append(batch_no, validate(batch).where(~F.col("valid")).drop("valid"))
 
     def result(self) -> DataFrame:
         return self.assessments.read()
@@ -46,27 +49,26 @@ class AssessArrivingRequests(StreamJob):
 class MatchOutcomes(StreamJob):
     """Sets each conclusive diagnosis beside the verdict on its request, whichever arrives first.
 
-    Both kinds of event are kept in a table and matched by batch joins. Unlike a join of two
-    streams, those can be split when one request has a large share of the diagnoses.
+    Both sides wait in Spark's keyed state, so a batch looks up only its own requests. A request's
+    diagnoses are dealt over ``salts`` keys, each with a copy of the verdict, lest one request with
+    very many overload a task. That number is fixed once the job has started.
     """
 
     inputs = ("score_requests", "request_outcomes")
 
-    def __init__(self, spark: SparkSession, path: str, model: RiskModel, within_days: int = 30):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        model: RiskModel,
+        within_days: int = 30,
+        salts: int = 8,
+    ):
         super().__init__(spark, path)
         self.model = model
         self.period = F.make_dt_interval(F.lit(within_days))
-        self.verdicts = BatchTable(
-            spark,
-            f"{path}/verdicts",
-            "request_id bigint, submitted_at timestamp_ntz, probability_pct double, prediction int",
-        )
-        self.diagnoses = BatchTable(
-            spark,
-            f"{path}/diagnoses",
-            "outcome_id bigint, request_id bigint, cardio int, confirmed_at timestamp_ntz",
-        )
-        self.matches = BatchTable(
+        self.salts = salts
+        self.matches = self.last_written = BatchTable(
             spark,
             f"{path}/matches",
             "outcome_id bigint, request_id bigint, cardio int, probability_pct double, "
@@ -74,38 +76,25 @@ class MatchOutcomes(StreamJob):
         )
 
     def prepare(self, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-        conclusive = outcomes.where(is_labelled())
-        events = valid_requests(requests).unionByName(conclusive, allowMissingColumns=True)
-        return once_each(events, ["request_id", "outcome_id"])
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        is_request = F.col("outcome_id").isNull()
-        verdicts = with_answer(self.model.score(batch.where(is_request)))
-        verdicts = verdicts.select("request_id", "submitted_at", "probability_pct", "prediction")
-        diagnoses = batch.where(~is_request)
-        diagnoses = diagnoses.select("outcome_id", "request_id", LABEL, "confirmed_at")
-        self.verdicts.append(batch_no, verdicts)
-        self.diagnoses.append(batch_no, diagnoses)
-
-        # Nothing much older than the batch can match it, so Parquet skips most of the history.
-        earliest = batch.selectExpr("string(min(submitted_at))", "string(min(confirmed_at))")
-        submitted, confirmed = (F.lit(moment).cast("timestamp_ntz") for moment in earliest.first())
-        awaiting = self.verdicts.read().where(F.col("submitted_at") >= confirmed - self.period)
-        early = self.diagnoses.read(before=batch_no).where(F.col("confirmed_at") >= submitted)
-
-        # A pair is matched in the batch that brings its later half, and so exactly once.
-        usual = self._match(self.diagnoses.read_batch(batch_no), awaiting)
-        overtaken = self._match(early, self.verdicts.read_batch(batch_no))
-        self.matches.append(batch_no, usual.unionByName(overtaken))
-
-    def result(self) -> DataFrame:
-        return self.matches.read()
-
-    def _match(self, diagnoses: DataFrame, verdicts: DataFrame) -> DataFrame:
+        forms = valid_requests(requests).select("request_id", "submitted_at", *FEATURES)
+        verdicts = (
+            with_answer(self.model.score(once_each(forms, ["request_id"])))
+            .select("request_id", "submitted_at", "probability_pct", "prediction")
+            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+        )
+        salt = F.pmod(F.hash("outcome_id"), F.lit(self.salts)).alias("salt")
+        diagnoses = outcomes.select("outcome_id", "request_id", LABEL, "confirmed_at", salt)
         submitted = F.col("submitted_at")
         correct = (F.col("prediction") == F.col(LABEL)).alias("correct")
         return (
-            diagnoses.join(verdicts, "request_id")
+            once_each(diagnoses.where(is_labelled()), ["outcome_id"])
+            .join(verdicts, ["request_id", "salt"])
             .where(F.col("confirmed_at").between(submitted, submitted + self.period))
             .select("outcome_id", "request_id", LABEL, "probability_pct", "prediction", correct)
         )
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self.matches.append(batch_no, batch)
+
+    def result(self) -> DataFrame:
+        return self.matches.read()

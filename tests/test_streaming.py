@@ -5,12 +5,21 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
+
+from cohortrisk.jobs import CLEANED_TABLE
+from cohortrisk.jobs.reports import analyze
+from cohortrisk.jobs.training import train
+from cohortrisk.models.classifiers import random_forest
+from cohortrisk.operators.rates import all_reports
 from cohortrisk.plans import streams
 from cohortrisk.plans.inputs import served_forest
 from cohortrisk.plans.requests import validate_requests
+from cohortrisk.runtime import SHUFFLE_PARTITIONS, settings
 from cohortrisk.sources.batch_tables import BatchTable
-from cohortrisk.sources.tables import load
+from cohortrisk.sources.tables import load, read_table, table_path
+from cohortrisk.streaming.dedup import once_each
 from cohortrisk.streaming.exams import (
     CleanArrivingLines,
     DailyIntake,
@@ -103,6 +112,70 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp
     assert "exams.parquet/part-" in (tmp_path / "job/checkpoint/sources/0/2").read_text()
 
 
+def test_a_partitioned_table_is_replayed_in_place_with_the_session_s_partitions(
+    spark, awkward_dir, tmp_path
+):
+    exams = load(spark, awkward_dir, "exams").withColumn("year", F.year("received_at"))
+    exams.write.parquet(str(tmp_path / "exams.parquet"), partitionBy=["year", "clinic_id"])
+    with settings(spark, {SHUFFLE_PARTITIONS: "11"}):
+        result = backfill(DailyIntake(spark, str(tmp_path / "job")), str(tmp_path))
+    assert_matches_sql(result, JOBS[DailyIntake], awkward_dir)
+    assert "exams.parquet/year=" in (tmp_path / "job/checkpoint/sources/0/2").read_text()
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 11
+
+
+def test_a_stopped_backfill_resumes_into_a_table_that_batch_jobs_read(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    append, cleaned_path = BatchTable.append, table_path(tmp_path, CLEANED_TABLE)
+
+    def stop_within_second(table, batch_no, rows):
+        if batch_no == 0:
+            return append(table, batch_no, rows)
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked.parquet(f"{table.path}/{batch_no:08d}-batch-0")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchTable, "append", stop_within_second)
+        backfill(CleanArrivingLines(spark, str(tmp_path)), small_dir)
+    job = CleanArrivingLines(spark, str(tmp_path))
+    assert read_table(spark, cleaned_path).count() == job.counts.facts()["00000000"]["clean_rows"]
+    assert_matches_sql(backfill(job, small_dir), JOBS[CleanArrivingLines], small_dir)
+    reports = analyze(spark, cleaned_path, str(tmp_path))
+    assert_same_rows(reports.collect(), all_reports(job.result()).collect())
+    trained = train(spark, cleaned_path, str(tmp_path / "model"), random_forest(2, 2))
+    assert trained.holdout.rows.count() + trained.set_aside_rows == job.result().count()
+
+
+@pytest.mark.parametrize("kind", [SustainedPressureAlerts, MatchOutcomes])
+def test_no_batch_reads_what_earlier_ones_stored(spark, awkward_dir, tmp_path, monkeypatch, kind):
+    model = [served_forest(spark, awkward_dir)] if "score_requests" in kind.inputs else []
+    for name in kind.inputs:
+        rows = awkward_tables()[name]
+        for part in range(6):
+            write_rows(tmp_path / name / f"{part}.parquet", name, rows[part::6])
+    job = kind(spark, str(tmp_path / "job"), *model)
+    with monkeypatch.context() as patch, settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        patch.delattr(DataFrameReader, "parquet")
+        query = job.start(*[watch(spark, str(tmp_path / name), name, 1) for name in kind.inputs])
+        query.awaitTermination()
+    assert len(job.last_written.commits()) == 6
+    assert_matches_sql(job.result(), JOBS[kind], awkward_dir)
+
+
+def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, tmp_path):
+    flood = spark.range(0, 300_000, 1, 3).selectExpr("if(id % 100 = 0, id, -1) AS id")
+    flood.write.parquet(str(tmp_path / "inbox"))
+    stream = once_each(spark.readStream.schema(flood.schema).parquet(f"{tmp_path}/inbox"), ["id"])
+    writer = stream.writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    [state] = query.lastProgress["stateOperators"]
+    assert state["numRowsUpdated"] == 3_001
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 40
+
+
 def test_a_file_with_an_old_date_is_not_too_late(spark, tmp_path):
     for id in (1, 2):
         write_rows(tmp_path / "inbox" / f"{id}.parquet", "exams", [exam(id)])
