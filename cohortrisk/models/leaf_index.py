@@ -7,6 +7,7 @@ is the idea of QuickScorer (Lucchese et al., SIGIR 2015); it needs only whole-ar
 The module depends on NumPy alone, so it travels to the executors inside the tasks.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,11 @@ WORD = 64
 # Working arrays of this many words stay in the processor's cache.
 WORDS_AT_ONCE = 40_000
 
-# The most bits, pairs of bins times leaves, that one index may hold.
-MAX_INDEX_BITS = 2**27
+# An index has at most this many bit sets, so it takes at most 128 bytes per leaf before padding.
+MAX_BIT_SETS = 1_024
+
+# Two features share their bit sets if that takes no more than this many.
+MAX_PAIRED_BINS = 160
 
 
 class Leaves(NamedTuple):
@@ -54,38 +58,22 @@ def find_leaves(sizes, feature, threshold, left, right, value, width: int) -> Le
     return Leaves(*(part[feature < 0] for part in (tree, low, high, value, credits)))
 
 
-class LeafIndex:
+class LeafIndex(NamedTuple):
     """Sums one payload per leaf, a number or a vector, over the leaves that each record reaches."""
 
-    def __init__(self, leaves: Leaves, payload: np.ndarray):
-        # Every tree starts on a new word, so a word never has more than one bit left.
-        _, first, counts = np.unique(leaves.tree, return_index=True, return_counts=True)
-        words = -(-counts // WORD)
-        bit = np.arange(len(payload)) + np.repeat((np.cumsum(words) - words) * WORD - first, counts)
-        self.words = int(words.sum())
-        self.cuts, reachable = [], []
-        for low, high in zip(leaves.low.T, leaves.high.T):
-            tops = np.unique(np.append(high, np.inf))[:, None]
-            bits = np.zeros((len(tops), self.words * WORD), dtype=bool)
-            bits[:, bit] = (low < tops) & (tops <= high)
-            self.cuts.append(tops[:-1, 0])
-            reachable.append(np.packbits(bits, axis=1, bitorder="little").view("<u8"))
-        # Intersecting features in pairs beforehand, few bins with many, halves the work per record.
-        by_bins = np.argsort([len(each) for each in reachable])
-        self.pairs = list(zip(by_bins, by_bins[::-1]))[: (len(by_bins) + 1) // 2]
-        self.reachable = [
-            (reachable[a][:, None] & reachable[b]).reshape(-1, self.words) for a, b in self.pairs
-        ]
-        # Each word has one slot per bit, and a last one of zeros for when no bit is left.
-        self.slots = np.zeros((self.words * (WORD + 1), *payload.shape[1:]))
-        self.slots[bit + bit // WORD] = payload
+    cuts: list[np.ndarray]
+    groups: list[tuple[int, ...]]
+    reachable: list[np.ndarray]
+    slots: np.ndarray
 
     def totals(self, columns: list[np.ndarray]) -> np.ndarray:
-        bins = [np.searchsorted(cuts, values) for cuts, values in zip(self.cuts, columns)]
-        bins = [bins[a] * (len(self.cuts[b]) + 1) + bins[b] for a, b in self.pairs]
+        bins = [0] * len(self.groups)
+        for place, group in enumerate(self.groups):
+            for cuts, values in ((self.cuts[feature], columns[feature]) for feature in group):
+                bins[place] = bins[place] * (len(cuts) + 1) + np.searchsorted(cuts, values)
         totals = np.empty((len(bins[0]), *self.slots.shape[1:]))
-        first_slots = np.arange(self.words) * (WORD + 1)
-        step = max(1, WORDS_AT_ONCE // self.words)
+        first_slots = np.arange(0, len(self.slots), WORD + 1)
+        step = max(1, WORDS_AT_ONCE // len(first_slots))
         for start in range(0, len(totals), step):
             rows = slice(start, start + step)
             left = self.reachable[0].take(bins[0][rows], axis=0)
@@ -97,15 +85,51 @@ class LeafIndex:
 
 
 def build_indexes(leaves: Leaves, payload: np.ndarray) -> list[LeafIndex]:
-    """Indexes whose totals add up to the forest's.
+    """Indexes whose totals add up to the forest's, and whose size is in proportion to its leaves.
 
-    One is enough when the trees share their thresholds, as MLlib's do. Otherwise an index grows
-    much faster than the forest, so the trees are divided between several.
+    One is enough when the trees share their thresholds, as MLlib's do. Otherwise an index would
+    grow much faster than the forest, so the leaves are divided between several.
     """
-    bins = np.sort([len(np.unique(high)) for high in leaves.high.T])
-    first, last = leaves.tree[0], leaves.tree[-1]
-    if bins @ bins[::-1] / 2 * len(payload) <= MAX_INDEX_BITS or first == last:
-        return [LeafIndex(leaves, payload)]
-    early = leaves.tree <= (first + last) // 2
-    halves = [(Leaves(*(part[half] for part in leaves)), payload[half]) for half in (early, ~early)]
-    return [index for half in halves for index in build_indexes(*half)]
+    bounds = zip(leaves.low.T, leaves.high.T)
+    cuts = [np.union1d(low[low > -np.inf], high[high < np.inf]) for low, high in bounds]
+    bins = np.array([len(each) + 1 for each in cuts])
+    groups = _pair_features(bins)
+    if sum(bins[list(group)].prod() for group in groups) <= MAX_BIT_SETS or len(payload) == 1:
+        return [_build_index(leaves, payload, cuts, groups)]
+    middle = len(payload) // 2
+    return [
+        index
+        for half in (slice(middle), slice(middle, None))
+        for index in build_indexes(Leaves(*(part[half] for part in leaves)), payload[half])
+    ]
+
+
+def _pair_features(bins: np.ndarray) -> list[tuple[int, ...]]:
+    """Intersecting features in pairs beforehand, few bins with many, halves the work per record."""
+    waiting, groups = np.argsort(bins).tolist(), []
+    while waiting:
+        most = waiting.pop()
+        fits = waiting and bins[most] * bins[waiting[0]] <= MAX_PAIRED_BINS
+        groups.append((most, waiting.pop(0)) if fits else (most,))
+    return groups
+
+
+def _build_index(leaves: Leaves, payload: np.ndarray, cuts: list, groups: list) -> LeafIndex:
+    # Every tree starts on a new word, so a word never has more than one bit left.
+    _, first, counts = np.unique(leaves.tree, return_index=True, return_counts=True)
+    words = -(-counts // WORD)
+    bit = np.arange(len(payload)) + np.repeat((np.cumsum(words) - words) * WORD - first, counts)
+
+    def bit_sets(feature: int) -> np.ndarray:
+        tops = np.append(cuts[feature], np.inf)[:, None]
+        bits = np.zeros((len(tops), words.sum() * WORD), dtype=bool)
+        bits[:, bit] = (leaves.low[:, feature] < tops) & (tops <= leaves.high[:, feature])
+        return np.packbits(bits, axis=1, bitorder="little").view("<u8")
+
+    def both(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (one[:, None] & other).reshape(-1, words.sum())
+
+    # Each word has one slot per bit, and a last one of zeros for when no bit is left.
+    slots = np.zeros((words.sum() * (WORD + 1), *payload.shape[1:]))
+    slots[bit + bit // WORD] = payload
+    return LeafIndex(cuts, groups, [reduce(both, map(bit_sets, group)) for group in groups], slots)

@@ -1,24 +1,23 @@
 """Deployed random forests, kept as a table with one row per tree."""
 
-import math
-from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.models import ModelNotFoundError, leaf_index
-from cohortrisk.models.leaf_index import Leaves
+from cohortrisk.models.leaf_index import LeafIndex, Leaves
 from cohortrisk.runtime import ship_with_tasks
 from cohortrisk.schemas import FEATURES
-from cohortrisk.sources.scratch import materialize
 
 SERVED_MODEL = "current"
 
-# How many nodes are sent to the executors at once: ten times what 100 trees of depth 10 can have.
-NODES_AT_ONCE = 2_000_000
+# Ten times what 100 trees of depth 10 can have. Its index for scoring takes about 150 MB at most.
+MAX_NODES = 2_000_000
 
 ship_with_tasks(leaf_index.__name__)
 
@@ -26,52 +25,52 @@ ship_with_tasks(leaf_index.__name__)
 class StoredForest:
     """A forest whose score is the mean, over its trees, of the sick share at the leaf reached.
 
-    A forest of up to ``NODES_AT_ONCE`` nodes is fetched once and scores rows where they lie. A
-    larger one is applied a part at a time, with the sums so far stored in between.
+    It is fetched and broadcast once, and scores rows where they lie. A forest of more than
+    ``MAX_NODES`` nodes is refused.
     """
 
     def __init__(self, trees: DataFrame, tree_count: int, node_count: int, baseline: float):
+        if node_count > MAX_NODES:
+            raise ValueError(f"A forest of {node_count} nodes is too large to broadcast")
         self.tree_count = tree_count
         self.baseline = baseline
-        self._trees = trees
-        self._part_count = math.ceil(node_count / NODES_AT_ONCE)
-        self._whole = [_fetch_leaves(trees)] if self._part_count == 1 else None
+        self._context = trees.sparkSession.sparkContext
+        self._leaves = _fetch_leaves(trees)
+
+    def probability(self, where: Column | None = None) -> Column:
+        """The score as a column. Those of several forests in one projection share a Python call."""
+        wanted = F.lit(True) if where is None else where.eqNullSafe(True)
+        return _leaf_sum(self._value_indexes, "double", wanted) / self.tree_count
 
     def score(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """Add ``probability``; null where a feature is missing or ``where`` isn't true."""
-        wanted = F.lit(True) if where is None else where.eqNullSafe(True)
-        summed = self._with_sum(rows, lambda part: _leaf_sum(part, part.value, wanted), F.try_add)
-        probability = F.col("leaf_sum") / self.tree_count
-        return summed.withColumn("probability", probability).drop("leaf_sum")
+        return rows.withColumn("probability", self.probability(where))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Each row once per ``feature``, with the ``contribution`` of that feature's splits.
 
         A row's contributions and ``baseline`` add up to its score.
         """
-        summed = self._with_sum(
-            rows, lambda part: _leaf_sum(part, part.credits, F.lit(True)), _add_arrays
-        )
+        credits = _leaf_sum(self._credit_indexes, "array<double>", F.lit(True))
+        summed = rows.withColumn("leaf_sum", credits)
         return summed.select("*", F.posexplode("leaf_sum").alias("place", "credit")).select(
             *rows.columns,
             F.get(F.lit(list(FEATURES)), "place").alias("feature"),
             (F.col("credit") / self.tree_count).alias("contribution"),
         )
 
-    def _with_sum(
-        self, rows: DataFrame, term: Callable[[Leaves], Column], add: Callable
-    ) -> DataFrame:
-        parts = iter(self._whole or self._fetch_parts())
-        rows = rows.withColumn("leaf_sum", term(next(parts)))
-        for leaves in parts:
-            rows = materialize(rows, "sums").withColumn("leaf_sum", add("leaf_sum", term(leaves)))
-        return rows
+    @cached_property
+    def _value_indexes(self) -> Broadcast:
+        return self._broadcast(self._leaves.value)
 
-    def _fetch_parts(self) -> Iterator[Leaves]:
-        for part in range(self._part_count):
-            chosen = self._trees.where(f"pmod(xxhash64(tree_id), {self._part_count}) = {part}")
-            if not chosen.isEmpty():
-                yield _fetch_leaves(chosen)
+    @cached_property
+    def _credit_indexes(self) -> Broadcast:
+        return self._broadcast(self._leaves.credits)
+
+    def _broadcast(self, payload: np.ndarray) -> Broadcast:
+        indexes = leaf_index.build_indexes(self._leaves, payload)
+        # As plain tuples, which an executor can read without having the library installed.
+        return self._context.broadcast([tuple(index) for index in indexes])
 
 
 def load_forests(trees: DataFrame, *names: str) -> dict[str, StoredForest]:
@@ -114,15 +113,14 @@ def _fetch_leaves(tree_rows: DataFrame) -> Leaves:
     return leaf_index.find_leaves(sizes, feature, *splits, value, len(FEATURES))
 
 
-def _leaf_sum(leaves: Leaves, payload: np.ndarray, wanted: Column) -> Column:
+def _leaf_sum(indexes: Broadcast, kind: str, wanted: Column) -> Column:
     """The payload summed over the leaves that a row reaches; null unless wanted and complete."""
-    indexes = leaf_index.build_indexes(leaves, payload)
 
     def sum_over_trees(is_wanted: pa.Array, *features: pa.Array) -> pa.Array:
         columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
         usable = is_wanted.to_numpy(zero_copy_only=False) & ~np.isnan(columns).any(axis=0)
         columns = [column[usable] for column in columns]
-        totals = sum(index.totals(columns) for index in indexes)
+        totals = sum(LeafIndex(*index).totals(columns) for index in indexes.value)
         results = pa.array(totals.ravel())
         if totals.ndim > 1:
             offsets = np.arange(len(totals) + 1, dtype=np.int32) * totals.shape[1]
@@ -130,9 +128,4 @@ def _leaf_sum(leaves: Leaves, payload: np.ndarray, wanted: Column) -> Column:
         return results.take(pa.array(usable.cumsum() - 1, mask=~usable))
 
     # Declaring it nondeterministic stops Spark from copying it into filters and scoring twice.
-    kind = "double" if payload.ndim == 1 else "array<double>"
     return F.arrow_udf(sum_over_trees, kind).asNondeterministic()(wanted, *FEATURES)
-
-
-def _add_arrays(so_far: str, more: Column) -> Column:
-    return F.zip_with(so_far, more, lambda a, b: a + b)

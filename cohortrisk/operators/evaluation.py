@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.advice import verdict
 from cohortrisk.functions.columns import month_of
 from cohortrisk.models import RiskModel
+from cohortrisk.models.stored_forest import StoredForest
 from cohortrisk.operators.cleaning import with_bands
 from cohortrisk.operators.metrics import CONFUSION, classifier_metrics, thinned_auc
 from cohortrisk.operators.requests import with_diagnosis
@@ -16,10 +17,14 @@ from cohortrisk.sources.tables import from_records
 
 
 def score_side_by_side(models: Mapping[str, RiskModel], rows: DataFrame) -> DataFrame:
-    """Add each model's probability as a column named by its key."""
+    """Add each model's probability as a column named by its key, with at most one Python call."""
+    forests = {}
     for column, model in models.items():
-        rows = model.score(rows).withColumnRenamed("probability", column)
-    return rows
+        if isinstance(model, StoredForest):
+            forests[column] = model.probability()
+        else:
+            rows = model.score(rows).withColumnRenamed("probability", column)
+    return rows.withColumns(forests)
 
 
 def score_with_each(models: Mapping[str, RiskModel], rows: DataFrame) -> DataFrame:
