@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -111,6 +111,15 @@ class Database:
             raise DatabaseError(f"{action}: {self.redact(error_summary(error))}") from None
 
 
+def chosen_database(
+    spark: SparkSession, given: Database | None = None
+) -> AbstractContextManager[Database]:
+    """For a block: the given database, else the one in the settings, else an embedded one."""
+    if given or spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        return nullcontext(given or Database.from_settings(spark))
+    return embedded_database(spark)
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database for the length of a block; no server runs.
@@ -118,7 +127,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     Only this process can see it, so it serves trials and tests in a single-process session.
     """
     if not is_single_process(spark):
-        raise DatabaseError("Executors can't reach an embedded database: pass a Database instead")
+        raise DatabaseError(f"Executors can't reach an embedded database: set {SETTINGS_PREFIX}url")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     address = f"jdbc:derby:memory:cohortrisk_{uuid4().hex}"

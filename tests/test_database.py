@@ -8,7 +8,11 @@ from cohortrisk.jobs.intake import store_cleaned
 from cohortrisk.jobs.reports import store_reports
 from cohortrisk.operators.rates import all_reports
 from cohortrisk.plans.inputs import cleaned_exams
-from cohortrisk.plans.publishing import retry_failed_exports
+from cohortrisk.plans.publishing import (
+    database_cohort_read,
+    export_to_database,
+    retry_failed_exports,
+)
 from cohortrisk.runtime import settings
 from cohortrisk.sources.database import Database, DatabaseError, Stripes, embedded_database
 from cohortrisk.sources.tables import from_records, read_table
@@ -98,6 +102,21 @@ def test_a_striped_read_loses_nothing_beyond_its_bounds(spark, database):
     assert_same_rows(result.collect(), values)
 
 
+def test_named_queries_leave_their_tables_in_the_configured_database(
+    spark, awkward_dir, database, sources
+):
+    given = {"url": database.url, **database.options}
+    with settings(spark, {f"spark.cohortrisk.jdbc.{key}": value for key, value in given.items()}):
+        export_to_database(spark, awkward_dir)
+    assert_holds_all(spark, database, sources)
+
+
+def test_a_caller_s_query_runs_unchanged(spark, awkward_dir):
+    query = "SELECT COUNT(*) AS n, {fn ABS(-1)} AS one FROM cardio_cleaned"
+    result = database_cohort_read(spark, awkward_dir, query=query)
+    assert_same_rows(result.collect(), [(cleaned_exams(spark, awkward_dir).count(), 1)])
+
+
 def test_a_failed_connection_is_reported_without_credentials(spark, sources):
     with pytest.raises(DatabaseError) as raised:
         read_charts(spark, UNREACHABLE)
