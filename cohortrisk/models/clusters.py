@@ -29,6 +29,7 @@ def cluster_exams(cleaned: DataFrame, clusters: int = 5, seed: int = SEED) -> Da
     """Put each examination that has all measures in a k-means cluster of the standardised measures.
 
     Clusters are numbered from 1 by mean systolic pressure. The label plays no part in forming them.
+    It is an error if even the thorough fit doesn't settle.
     """
     rows = materialize(cleaned.where(all_set(MEASURES)).select("id", LABEL, *MEASURES), "points")
     if rows.isEmpty():
@@ -50,6 +51,12 @@ def cluster_exams(cleaned: DataFrame, clusters: int = 5, seed: int = SEED) -> Da
         settled_share = assigned.agg(F.avg(is_settled.cast("int"))).first()[0]
         if len(found) == clusters and settled_share >= SETTLED_SHARE:
             break
+    else:
+        if len(found) < weighted.limit(clusters).count() or settled_share < SETTLED_SHARE:
+            raise ValueError(
+                f"The clustering didn't settle: {len(found)} clusters have rows, and "
+                f"{settled_share:.1%} of the rows are nearest to their own"
+            )
     numbers = {cluster.cluster: number for number, cluster in enumerate(found, 1)}
     risks = {cluster.cluster: cluster.risk_pct for cluster in found}
     return assigned.select(

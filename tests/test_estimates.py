@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortrisk.models import clusters
 from cohortrisk.models.clusters import MEASURES, cluster_exams
 from cohortrisk.models.odds import ADJUSTED_FEATURES, odds_ratios
 from cohortrisk.operators.bootstrap import metric_intervals
@@ -227,3 +228,9 @@ def test_a_few_points_among_many_equal_ones_get_their_own_clusters(spark, distin
 )
 def test_without_records(spark, empty_dir, query, rows, values):
     assert [row[1:] for row in query(spark, empty_dir).collect()] == [values] * rows
+
+
+def test_a_clustering_that_does_not_settle_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "EFFORTS", [{"initMode": "random", "maxIter": 1}])
+    with pytest.raises(ValueError, match="didn't settle"):
+        epidemiology.patient_clusters(spark, small_dir)
