@@ -9,8 +9,8 @@ DAYS_PER_YEAR = 365.25
 
 
 def age_years(days: Column | str = "age") -> Column:
-    """Age to the nearest year, so 39.5 years is 40. A whole number of days is never a tie."""
-    return F.rint(as_column(days) / DAYS_PER_YEAR).cast("int")
+    """Age to the nearest year, so 39.5 years is 40; null if that is beyond an integer."""
+    return round_half_up(as_column(days) / DAYS_PER_YEAR, 0).try_cast("int")
 
 
 def bmi(

@@ -5,6 +5,7 @@ Jobs hand their results to each other through a folder, in which each has a fixe
 
 CLEANED_TABLE = "cardio_cleaned"
 PARSED_TABLE = "parsed_lines"
+HEADERS_TABLE = "file_columns"
 MALFORMED_TABLE = "malformed_lines"
 QUARANTINE_TABLE = "quarantined_exams"
 ASSESSMENTS_TABLE = "assessments"

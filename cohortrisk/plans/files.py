@@ -1,11 +1,13 @@
 """Queries over the delivered files, whose lines are in ``exam_lines``."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortrisk.jobs.intake import clean_lines, store_parsed
+from cohortrisk.jobs.intake import clean_lines, clean_named_lines, store_parsed
 from cohortrisk.operators.parsing import audit_files, infer_types
 from cohortrisk.plans import shared_sql as sql
-from cohortrisk.schemas import RECORD_COLUMNS, RECORD_TYPES
+from cohortrisk.schemas import CLEANED_COLUMNS, RECORD_COLUMNS, RECORD_TYPES
 from cohortrisk.sources.scratch import scratch_path
 from cohortrisk.sources.tables import load
 
@@ -15,6 +17,13 @@ def clean_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(load(spark, data_dir, "exam_lines"), scratch_path(spark, "intake")).table
 
 
+def clean_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the delivered files by the names in their headers, keeping any extra fields."""
+    lines, keep = load(spark, data_dir, "exam_lines"), ("line_id", "file_name", "extra_fields")
+    table = clean_named_lines(lines, scratch_path(spark, "intake"), keep=keep).table
+    return table.select("line_id", "file_name", *CLEANED_COLUMNS, "extra_fields")
+
+
 def parse_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record with its types, marking malformed lines instead of failing on them."""
     parsed = store_parsed(load(spark, data_dir, "exam_lines"), scratch_path(spark, "intake"))
@@ -57,6 +66,27 @@ PARSED = f"""(
 
 CLEAN_EXAM_FILES_SQL = f"SELECT {sql.CLEANED_LIST} FROM {sql.cleaned(PARSED)}"
 
+NAMED_CELLS = ", ".join(
+    f"{_readable(f'cells[list_position(names, {name!r})]', 'double')} AS {name}"
+    for name in RECORD_COLUMNS
+)
+CLEAN_FILES_BY_HEADER_SQL = f"""
+    WITH headers AS (
+        SELECT file_name, [translate(cell, '{ascii_uppercase}', '{ascii_lowercase}')
+                           FOR cell IN cells] AS names
+        FROM {LINES} WHERE line_no = 1),
+    records AS (
+        SELECT line_id, file_name, {NAMED_CELLS},
+               list_sort([name || '=' || cells[list_position(names, name)]
+                          FOR name IN list_distinct(names)
+                          IF name NOT IN {("", *RECORD_COLUMNS)}
+                             AND cells[list_position(names, name)] <> '']) AS extra_fields
+        FROM {LINES} JOIN headers USING (file_name) WHERE is_record)
+    SELECT line_id, file_name, {sql.CLEANED_LIST}, extra_fields
+    FROM (SELECT *, try_cast(round(age / 365.25) AS INT) AS age_years,
+                 {sql.two_places(sql.BMI)} AS bmi
+          FROM records WHERE {sql.PLAUSIBLE})"""
+
 PARSE_EXAM_FILES_SQL = f"SELECT line_id, {RECORD_LIST}, malformed FROM {PARSED}"
 
 INFER_EXAM_FILE_TYPES_SQL = f"""

@@ -1,9 +1,13 @@
 """Delivered examination files: separated text whose first line is a header."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.cells import SEPARATOR
+from cohortrisk.functions.cells import SEPARATOR, is_blank
 from cohortrisk.schemas import RECORD
 
 
@@ -15,14 +19,25 @@ def read_csv(
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line but the headers and the blank ones, untouched, as ``line_text``.
+    """Every line but each file's first and the blank ones, untouched, as ``line_text``.
 
-    One pass, and large files are split between tasks. The CSV reader is used only because it
-    knows where files begin; its separator can't occur within a line, so it never splits one.
+    One pass and no shuffle, and large files are split between tasks. Spark's CSV reader can't be
+    used for this: where line 1 is blank, it takes the first record for the header.
     """
-    return spark.read.csv(
-        path, schema="line_text string", header=True, sep="\n\n", quote="", lineSep="\n"
-    )
+
+    def without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in filter(len, batches):
+            files = batch["file"].to_numpy()
+            is_first = (files != 0) & (files != np.append(previous, files[:-1]))
+            previous = files[-1]
+            yield batch.select(["line_text"]).filter(~is_first)
+
+    starts_file = F.col("_metadata.file_block_start") == 0
+    file = F.when(starts_file, F.xxhash64("_metadata.file_path")).otherwise(0).alias("file")
+    lines = spark.read.text(path, lineSep="\n").select(file, F.col("value").alias("line_text"))
+    records = lines.mapInArrow(without_first_lines, "line_text string")
+    return records.where(~is_blank(F.col("line_text")))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -225,6 +225,7 @@ ODD_HEADERS = {
     "renamed.csv": HEADER.replace("gender", "sex"),
     "kelvin.csv": HEADER.replace("k", "\N{KELVIN SIGN}"),
     "long/header.csv": f"{HEADER};",
+    "reordered.csv": HEADER.replace("smoke;alco", "alco;smoke") + ';"Note" ;BMI;note;a.b c',
     "data first.csv": "1;20000;1;165;65;120;80;1;1;0;0;1;0",
 }
 
