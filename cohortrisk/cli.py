@@ -14,12 +14,12 @@ from cohortrisk.jobs import dashboard, export, intake, reports, serving, stages,
 from cohortrisk.jobs.corrections import CorrectedReports
 from cohortrisk.models import ModelNotFoundError
 from cohortrisk.models.classifiers import random_forest
-from cohortrisk.operators.assessment import advice_messages
+from cohortrisk.operators.assessment import advice_messages, with_messages
 from cohortrisk.operators.parsing import audit_files, infer_types
 from cohortrisk.operators.requests import FORM_DEFAULTS
 from cohortrisk.operators.sql import run_sql
 from cohortrisk.plans.catalog import QUERIES
-from cohortrisk.schemas import TABLES
+from cohortrisk.schemas import FEATURES, TABLES
 from cohortrisk.sources.database import Database, DatabaseError, error_summary
 from cohortrisk.sources.tables import read_table, replace_table
 from cohortrisk.sources.text_files import read_numbered_lines, read_record_lines
@@ -47,7 +47,8 @@ USAGE_ERRORS = (AnalysisException, DatabaseError, ModelNotFoundError, OSError, V
 
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Clean delivered files and replace the cleaned table."""
-    intake.clean_files(spark, args.files, args.output_dir)
+    job = intake.clean_named_files if args.by_header else intake.clean_files
+    job(spark, args.files, args.output_dir)
 
 
 def audit(spark: SparkSession, args: Arguments) -> None:
@@ -82,7 +83,10 @@ def charts(spark: SparkSession, args: Arguments) -> None:
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit, measure and store the random forest."""
-    training.train(spark, args.cleaned_table, args.model, random_forest(args.trees, args.depth))
+    features = None if args.all_columns else tuple(args.features)
+    selection = training.Selection(features, args.exclude, args.split_key, args.max_fit_rows)
+    forest = random_forest(args.trees, args.depth)
+    training.train(spark, args.cleaned_table, args.model, forest, selection)
 
 
 def deploy(spark: SparkSession, args: Arguments) -> None:
@@ -100,10 +104,10 @@ def advise(spark: SparkSession, args: Arguments) -> None:
     given = {name: _form_value(name, text) for name, text in args.fields}
     model = serving.open_model(spark, args.model)
     answer = serving.assess_records(spark, [FORM_DEFAULTS | given], model)
-    result = answer.first()
+    result = with_messages(answer).first()
     if not result.valid:
         raise ValueError(f"Outside the form's limits: {', '.join(result.violations)}")
-    print(f"Verdict: {result.verdict}. Probability of disease: {result.probability_pct:.2f}%.")
+    print(f"Verdict: {result.verdict}. {result.verdict_line}")
     for piece in advice_messages(answer).collect():
         print(f"{piece.advice_no}. {piece.message}")
 
@@ -176,13 +180,20 @@ def build_parser() -> argparse.ArgumentParser:
     forest.add_argument("--trees", type=int, default=100)
     forest.add_argument("--depth", type=int, default=10)
 
-    command("clean", clean, "files", "output_dir")
+    sub = command("clean", clean, "files", "output_dir")
+    sub.add_argument("--by-header", action="store_true", help="read columns by name, not by place")
     command("audit", audit, "files", "output_dir")
     command("analyze", analyze, "cleaned_table", "output_dir")
     sub = command("export", export_tables, "folder")
     sub.add_argument("--status-dir", help="keep statuses here, and skip tables already exported")
     command("charts", charts, parents=[result])
-    command("train", train, "cleaned_table", "model", parents=[forest])
+    sub = command("train", train, "cleaned_table", "model", parents=[forest])
+    features = sub.add_mutually_exclusive_group()
+    features.add_argument("--features", nargs="+", default=FEATURES, metavar="COLUMN")
+    features.add_argument("--all-columns", action="store_true", help="learn from every column")
+    sub.add_argument("--exclude", nargs="+", default=(), metavar="COLUMN")
+    sub.add_argument("--split-key", metavar="COLUMN", help="keep equal values on the same side")
+    sub.add_argument("--max-fit-rows", type=int, help="fit on at most so many training rows")
     command("deploy", deploy, "model", "output_dir")
     command("assess", assess, "requests_table", "model", "output_dir")
     sub = command("advise", advise, "model")

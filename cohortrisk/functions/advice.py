@@ -77,6 +77,12 @@ ALL_CLEAR = Rule(
     "All your readings look healthy. Keep it up.",
 )
 
+# What a person is told for each verdict; the probability of disease follows.
+VERDICT_WORDING = {
+    "at_risk": "Warning: you are at risk of heart disease.",
+    "safe": "Good news: you are not likely to have heart disease.",
+}
+
 
 def advice_codes(rules: Sequence[Rule] = ADVICE, fallback: Rule | None = ALL_CLEAR) -> Column:
     """The codes of the rules that apply, in order.
@@ -120,3 +126,14 @@ def predicted_class(probability: Column | str = "probability") -> Column:
 def verdict(probability: Column | str = "probability") -> Column:
     """``at_risk`` or ``safe`` by the predicted class; null without a probability."""
     return lookup(predicted_class(probability), {1: "at_risk", 0: "safe"})
+
+
+def percent_text(value: Column | str = "probability_pct") -> Column:
+    """A percentage as messages quote it: the exact value to two places, ties to even."""
+    return F.concat(F.format_number(value, 2), F.lit("%"))
+
+
+def verdict_line() -> Column:
+    """An answered form's verdict and probability of disease, in one line."""
+    wording = lookup("verdict", VERDICT_WORDING)
+    return F.concat(wording, F.lit(" Probability of disease: "), percent_text(), F.lit("."))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.jobs import ASSESSMENTS_TABLE
 from cohortrisk.models import ModelNotFoundError, RiskModel
-from cohortrisk.models.classifiers import FittedModel, arrange
+from cohortrisk.models.classifiers import FittedModel, sort_by_likeness
 from cohortrisk.models.registry import ModelRegistry
 from cohortrisk.models.stored_forest import SERVED_MODEL, StoredForest, load_forest
-from cohortrisk.operators.assessment import assess
+from cohortrisk.operators.assessment import assess, with_messages
 from cohortrisk.schemas import FORM, TABLES
 from cohortrisk.sources.files import exists
 from cohortrisk.sources.tables import from_records, read_table, replace_table
@@ -36,8 +36,10 @@ def assess_table(
 ) -> DataFrame:
     """Answer every form of a stored table, and replace the table of assessments."""
     model, requests = open_model(spark, model_path), read_table(spark, requests_path, FORM)
-    answers = assess(model, arrange(requests) if isinstance(model, FittedModel) else requests)
-    return replace_table(answers.select(*ANSWER, "violations"), output_dir, ASSESSMENTS_TABLE)
+    if isinstance(model, FittedModel):
+        requests = sort_by_likeness(requests)
+    answers = with_messages(assess(model, requests)).select(*ANSWER, "violations", "message")
+    return replace_table(answers, output_dir, ASSESSMENTS_TABLE)
 
 
 def forms_from_records(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:

@@ -44,7 +44,15 @@ def assess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered, readable message per piece of advice, ready to send."""
-    return assessment.advice_messages(_answered_requests(spark, data_dir))
+    model, requests = served_forest(spark, data_dir), distinct_requests(spark, data_dir)
+    return assessment.advice_messages(assessment.with_advice(model, requests))
+
+
+def verdict_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable result for each valid request: the verdict with its probability, then advice."""
+    return assessment.with_messages(_answered_requests(spark, data_dir)).select(
+        "request_id", "verdict", "probability_text", "verdict_line", "advice_count", "message"
+    )
 
 
 def advice_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Scoring with a tree table, against walking every tree."""
 
+import pickle
 import random
 
 import pytest
@@ -7,8 +8,13 @@ import pytest
 from cohortrisk.jobs.serving import assess_records, open_model
 from cohortrisk.models import ModelNotFoundError, leaf_index, stored_forest
 from cohortrisk.models.stored_forest import load_forest
-from cohortrisk.operators.assessment import assess
-from cohortrisk.plans.requests import advice_rows, assess_requests, request_feature_vectors
+from cohortrisk.operators.assessment import assess, with_messages
+from cohortrisk.plans.requests import (
+    advice_rows,
+    assess_requests,
+    request_feature_vectors,
+    verdict_messages,
+)
 from cohortrisk.schemas import FEATURES
 from cohortrisk.sources.tables import from_records
 from tests.brute_force import forest_score
@@ -31,14 +37,9 @@ def random_tree(dice: random.Random, depth: int) -> list[dict]:
     return split(dice.choice(FEATURES), threshold, *sides)
 
 
-@pytest.mark.parametrize(
-    "limit",
-    [None, (leaf_index, "MAX_INDEX_BITS", 1), (stored_forest, "NODES_AT_ONCE", 400)],
-    ids=["whole", "several indexes", "several parts"],
-)
-def test_deep_trees_with_dead_branches_score_as_when_walked(spark, monkeypatch, limit):
-    if limit:
-        monkeypatch.setattr(*limit)
+@pytest.mark.parametrize("bit_sets", [10**6, 40], ids=["one index", "indexes that part trees"])
+def test_deep_trees_with_dead_branches_score_as_when_walked(spark, monkeypatch, bit_sets):
+    monkeypatch.setattr(leaf_index, "MAX_BIT_SETS", bit_sets)
     dice = random.Random(5)
     forest = [random_tree(dice, depth) for depth in (0, 1, 6, 7, 10, 10, 3)]
     stored = [{"tree_id": n, "model_name": "current", "nodes": t} for n, t in enumerate(forest)]
@@ -53,6 +54,29 @@ def test_deep_trees_with_dead_branches_score_as_when_walked(spark, monkeypatch,
         assert model.baseline + row[-1] == pytest.approx(row.probability, abs=1e-12)
 
 
+def test_what_is_sent_to_executors_is_in_proportion_to_the_nodes(spark, monkeypatch):
+    dice, sent = random.Random(6), []
+
+    def full_tree(depth: int) -> list[dict]:
+        sides = [full_tree(depth - 1) for _ in "lr"] if depth else []
+        return split(dice.choice(FEATURES), dice.random(), *sides) if depth else leaf(1, 1)
+
+    stored = [{"tree_id": n, "model_name": "current", "nodes": full_tree(10)} for n in range(100)]
+    trees, broadcast = table(spark, "forest_trees", stored), spark.sparkContext.broadcast
+
+    def measuring(value):
+        sent.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measuring)
+    model, rows = load_forest(trees), from_records(spark, [[0.3] * 12], FEATURE_SCHEMA)
+    assert [model.score(rows).first().probability for _ in range(2)] == [0.5, 0.5]
+    assert len(sent) == 1 and sent[0] < 100 * 100 * 2_047
+    monkeypatch.setattr(stored_forest, "MAX_NODES", 200_000)
+    with pytest.raises(ValueError, match="too large"):
+        load_forest(trees)
+
+
 def test_a_batch_with_nothing_to_score_gives_nulls(spark, trees):
     model = load_forest(trees)
     rows = from_records(spark, [dict.fromkeys(FEATURES, 1.0) | {"alco": None}], FEATURE_SCHEMA)
@@ -100,3 +124,24 @@ def test_advice_rows_spell_out_each_request_s_advice_once(spark, awkward_dir):
     assert all(row.bmi_text in row.message for row in rows if row.code == "weight")
     wordings = {(row.code, row.message.replace(row.bmi_text or "\0", "")) for row in rows}
     assert len(wordings) == len({message for _, message in wordings if message}) == 7
+
+
+def test_a_message_is_the_verdict_line_and_then_the_advice(spark, awkward_dir):
+    answers = {row.request_id: row for row in assess_requests(spark, awkward_dir).collect()}
+    pieces = sorted(advice_rows(spark, awkward_dir)["request_id", "advice_no", "message"].collect())
+    rows = verdict_messages(spark, awkward_dir).collect()
+    valid = [id for id, answer in answers.items() if answer.valid]
+    assert sorted(row.request_id for row in rows) == sorted(valid)
+    for row in rows:
+        answer = answers[row.request_id]
+        advice = [piece.message for piece in pieces if piece.request_id == row.request_id]
+        assert row[1:3] == (answer.verdict, f"{answer.probability_pct:.2f}%")
+        assert row.message.split("\n") == [row.verdict_line, *advice]
+        assert row.probability_text in row.verdict_line and row.advice_count == len(answer.advice)
+
+
+def test_a_person_at_risk_without_advice_still_gets_a_message(spark):
+    tree = {"tree_id": 1, "model_name": "current", "nodes": leaf(15, 17)}
+    model = load_forest(table(spark, "forest_trees", [tree]))
+    row = with_messages(assess(model, table(spark, "score_requests", [request(1)]))).first()
+    assert row.advice == [] and row.message.startswith("Warning") and "53.12%" in row.message
