@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortrisk.operators.imputation import impute_features
 from cohortrisk.operators.patients import (
     band_transitions,
     latest_exams,
@@ -10,6 +11,7 @@ from cohortrisk.operators.patients import (
 )
 from cohortrisk.operators.rates import all_reports
 from cohortrisk.operators.requests import valid_requests
+from cohortrisk.operators.survival import onset_curves
 from cohortrisk.plans import shared_sql as sql
 from cohortrisk.plans.inputs import cleaned_exams, served_forest
 from cohortrisk.sources.tables import load
@@ -36,6 +38,16 @@ def clinic_outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach_list(served_forest(spark, data_dir), cleaned_exams(spark, data_dir))
 
 
+def impute_exam_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned examination with its gaps filled from the patient's history or the cohort."""
+    return impute_features(cleaned_exams(spark, data_dir))
+
+
+def disease_onset_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pressure stage, the share of initially healthy patients who stay so as time passes."""
+    return onset_curves(cleaned_exams(spark, data_dir))
+
+
 LATEST_EXAM_RISK_REPORTS_SQL = sql.nine_reports(sql.LATEST_EXAMS)
 
 PRESSURE_BAND_TRANSITIONS_SQL = f"""
@@ -68,3 +80,55 @@ CLINIC_OUTREACH_LIST_SQL = f"""
     FROM {sql.scored(sql.LATEST_EXAMS)}
     WHERE cardio = 0 AND score IS NOT NULL
     QUALIFY call_order <= 10"""
+
+GAPPY_NAMES = [*sql.FACTOR_NAMES, "age_years"]
+
+
+def _for_each(template: str, names: list[str] = GAPPY_NAMES) -> str:
+    return ", ".join(template.replace("$", name) for name in names)
+
+
+MODE = "(SELECT $ FROM kept WHERE $ IS NOT NULL GROUP BY $ ORDER BY count(*) DESC, $ LIMIT 1)"
+EARLIER = "if(traceable, last_value($ IGNORE NULLS) OVER history, NULL)"
+IMPUTE_EXAM_FEATURES_SQL = f"""
+    WITH kept AS (
+        SELECT *, patient_id IS NOT NULL AND examined_at IS NOT NULL AS traceable
+        FROM {sql.cleaned(sql.DISTINCT_EXAMS)}),
+    sources AS (
+        SELECT *, {_for_each(f"{EARLIER} AS earlier_$")},
+               {_for_each(f"{MODE} AS typical_$", sql.FACTOR_NAMES)},
+               (SELECT quantile_disc(age_years, 0.5) FROM kept) AS typical_age_years
+        FROM kept
+        WINDOW history AS (PARTITION BY patient_id, traceable ORDER BY examined_at, id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    SELECT id, {sql.CLEANED_LIST},
+           list_filter(by_history, lambda name: name <> '') AS from_history,
+           list_filter(by_cohort, lambda name: name <> '') AS from_cohort
+    FROM (SELECT * REPLACE ({_for_each("coalesce($, earlier_$, typical_$) AS $")}),
+                 [{_for_each("if($ IS NULL AND earlier_$ IS NOT NULL, '$', '')")}] AS by_history,
+                 [{_for_each("if(coalesce($, earlier_$) IS NULL AND typical_$ NOTNULL, '$', '')")}]
+                     AS by_cohort
+          FROM sources)"""
+
+DISEASE_ONSET_CURVES_SQL = f"""
+    WITH labelled AS (SELECT * FROM {sql.HISTORIES} WHERE cardio IN (0, 1)),
+    starts AS (
+        SELECT * FROM labelled
+        QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY examined_at, id) = 1),
+    ends AS (
+        SELECT patient_id, max(cardio) AS fell_ill,
+               coalesce(min(examined_at) FILTER (cardio = 1), max(examined_at)) AS ended_at
+        FROM labelled GROUP BY ALL),
+    days AS (
+        SELECT bp_category,
+               ((epoch_us(ended_at) - epoch_us(examined_at)) // 86400000000)::INT AS follow_day,
+               count(*) FILTER (fell_ill = 1) AS new_cases,
+               count(*) FILTER (fell_ill = 0) AS censored
+        FROM starts JOIN ends USING (patient_id) WHERE cardio = 0 GROUP BY ALL)
+    SELECT *, product(1 - new_cases / followed)
+              OVER (PARTITION BY bp_category ORDER BY follow_day) AS disease_free_share
+    FROM (SELECT bp_category, follow_day,
+                 sum(new_cases + censored)
+                 OVER (PARTITION BY bp_category ORDER BY follow_day DESC)::BIGINT AS followed,
+                 new_cases, censored
+          FROM days)"""
