@@ -45,8 +45,9 @@ BANDS = """
          WHEN age_years <= 60 THEN '3. 51-60 tuoi' ELSE '4. Tren 60' END AS age_group,
     CASE WHEN bmi < 18.5 THEN '1. Thieu can' WHEN bmi < 25 THEN '2. Binh thuong'
          WHEN bmi < 30 THEN '3. Thua can' ELSE '4. Beo phi' END AS bmi_category,
-    CASE WHEN ap_lo < 80 AND ap_hi < 130 THEN if(ap_hi < 120, '1. HA Binh thuong', '2. HA Hoi cao')
-         WHEN ap_hi // 10 = 13 OR ap_lo // 10 = 8 THEN '3. Tang HA Do 1'
+    CASE WHEN ap_hi < 120 AND ap_lo < 80 THEN '1. HA Binh thuong'
+         WHEN ap_hi BETWEEN 120 AND 129 AND ap_lo < 80 THEN '2. HA Hoi cao'
+         WHEN ap_hi BETWEEN 130 AND 139 OR ap_lo BETWEEN 80 AND 89 THEN '3. Tang HA Do 1'
          ELSE '4. Tang HA Do 2' END AS bp_category"""
 
 RATE = f"""count(*) AS total_people, sum(cardio)::BIGINT AS sick_people,
