@@ -134,7 +134,7 @@ class JaccardJoin:
         spokes = stored(spokes, "hub-pairs")
         groups = connected_components(self._verify(spokes))
 
-        untried = self._pairs_across(groups, hubs).join(spokes, ["low", "high"], "anti")
+        untried = self._pairs_across(groups).join(spokes, ["low", "high"], "anti")
         bridges = self._verify(stored(untried, "candidates"))
         for side in "ab":
             bridges = with_root(bridges, groups, side).withColumn(side, F.col("root")).drop("root")
@@ -143,13 +143,36 @@ class JaccardJoin:
         leaders = texts.groupBy("root").agg(F.min(_seniority()).alias("leader"))
         return texts.join(stored(leaders, "component-leaders"), "root")
 
-    def _pairs_across(self, groups: DataFrame, hubs: DataFrame) -> DataFrame:
-        """Candidates from different groups. One of the two lies outside the group of the hub."""
-        hub_roots = with_root(hubs, groups).select("token", F.col("root").alias("hub_root"))
+    def _pairs_across(self, groups: DataFrame) -> DataFrame:
+        """Candidates from different groups.
+
+        One of the two lies outside the largest group of its posting list, so only such outsiders
+        are joined, and the largest group never meets itself.
+        """
         postings = self._postings(with_root(self._sets, groups))
-        outsiders = postings.join(hub_roots, "token").where(F.col("root") != F.col("hub_root"))
-        outsiders = stored(outsiders, "outsiders")
-        return self._candidates(postings, outsiders, F.col("a.root") != F.col("b.root"))
+        mixed_lists = (
+            postings.groupBy("token", "root")
+            .agg(F.count("*").alias("members"), F.min("size").alias("least_size"))
+            .groupBy("token")
+            .agg(
+                F.max_by("root", "members").alias("largest"),
+                F.min("least_size").alias("least_size"),
+                F.count("*").alias("groups"),
+            )
+            .where(F.col("groups") > 1)
+        )
+        outsiders = (
+            postings.join(stored(mixed_lists, "mixed-lists"), "token")
+            .where(F.col("root") != F.col("largest"))
+            .where(self._may_suffice(F.col("rest"), F.col("size"), F.col("least_size")))
+        )
+        other_group = F.col("a.root") != F.col("b.root")
+        return self._candidates(postings, stored(outsiders, "outsiders"), other_group)
+
+    def _may_suffice(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        """The positional filter: whether sets of these sizes with this overlap would be similar."""
+        top, bottom = self._threshold.as_integer_ratio()
+        return (top + bottom) * overlap.cast("long") >= top * (size + other_size)
 
     def _postings(self, sets: DataFrame) -> DataFrame:
         """A row per shared prefix shingle; ``rest`` counts the set's shingles from that one on."""
@@ -173,8 +196,7 @@ class JaccardJoin:
         top, bottom = self._threshold.as_integer_ratio()
         sizes, nodes = (F.col("a.size"), F.col("b.size")), ("a.node", "b.node")
         lengths_fit = bottom * F.least(*sizes) >= top * F.greatest(*sizes)
-        most_overlap = F.least("a.rest", "b.rest").cast("long")
-        positions_fit = (top + bottom) * most_overlap >= top * sum(sizes)
+        positions_fit = self._may_suffice(F.least("a.rest", "b.rest"), *sizes)
         same_token = F.col("a.token") == F.col("b.token")
         return (
             left.alias("a")
