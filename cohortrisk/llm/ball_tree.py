@@ -1,4 +1,4 @@
-"""Exact maximum inner product search in a ball tree (Ram and Gray, 2012), for many queries at once."""
+"""Exact maximum inner product search in a ball tree (Ram and Gray, 2012), for many queries."""
 
 import heapq
 from typing import NamedTuple
@@ -13,7 +13,7 @@ LARGEST_EXACT_DOUBLE = 2.0**52
 
 
 class BallTree(NamedTuple):
-    """A balanced tree in heap order. Node i covers the rows ``spans[i]`` of ``ids`` and ``vectors``."""
+    """A balanced tree in heap order. Node i covers the ids and vectors in ``spans[i]``."""
 
     ids: np.ndarray
     vectors: np.ndarray

@@ -2,8 +2,8 @@
 
 A token sequence is what BPE makes of its text exactly if that holds for each two neighbouring
 tokens (Berglund and van der Merwe, 2023). So of all tokens that end at a place in a word, just one
-is compatible with the last token of the prefix before it. An Aho-Corasick automaton lists the tokens
-that are suffixes of each prefix, that one is stored, and back-pointers give the ids in linear time.
+is compatible with the last token of the prefix before it. An Aho-Corasick automaton lists the
+tokens that are suffixes of each prefix, that one is stored, and back-pointers then give the ids.
 
 The tokenizers library only normalises and pre-splits text, as the tokenizer file describes.
 """
@@ -112,7 +112,8 @@ class Codec(NamedTuple):
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         known = (ids >= 0) & (ids < len(self.spellings))
         tokens = self.spellings.take(ids[known].astype(np.int64))
-        joined = pc.binary_join(arrays.as_lists(tokens, arrays.offsets_of(known)[offsets]), self.separator)
+        per_text = arrays.as_lists(tokens, arrays.offsets_of(known)[offsets])
+        joined = pc.binary_join(per_text, self.separator)
         return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
 
 
@@ -215,8 +216,8 @@ def _require_supported(spec: dict) -> None:
     model, added = spec["model"], spec["added_tokens"]
     unsupported = {
         "a model other than BPE": model.get("type") != "BPE",
-        "pre-splitting that isn't byte-level": '"ByteLevel"' not in json.dumps(spec["pre_tokenizer"]),
-        "a decoder that isn't byte-level": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
+        "pre-splitting not by bytes": '"ByteLevel"' not in json.dumps(spec["pre_tokenizer"]),
+        "decoding not by bytes": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
         "normalised added tokens": spec["normalizer"] and any(t["normalized"] for t in added),
     }
     for option in ("dropout", "continuing_subword_prefix", "ignore_merges"):

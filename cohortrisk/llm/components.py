@@ -10,7 +10,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``a`` and ``b``, each linked ``node`` with its component's least, ``root``.
 
     Roots have no row of their own. The steps take a minimum and join it back, so a node's
-    neighbours are never gathered, and the number of rounds is about logarithmic.
+    neighbours are never gathered, and their number is about logarithmic.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     while True:

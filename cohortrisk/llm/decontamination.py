@@ -94,7 +94,7 @@ def _words(text: Column) -> Column:
 
 
 def _windows(benchmark: DataFrame, length: int, width: int, containment: float) -> DataFrame:
-    """Distinct windows with their items, their shingles' width and number, and how many must match."""
+    """Distinct windows with their items, and their shingles' width, number and number needed."""
     top, bottom = Fraction(containment).limit_denominator(10_000).as_integer_ratio()
     items = benchmark.select(
         F.col("item_id").cast("string"), _words(ascii_lower(F.col("text"))).alias("all_words")
@@ -111,7 +111,7 @@ def _windows(benchmark: DataFrame, length: int, width: int, containment: float)
 
 
 def _folded_words(text: Column) -> Column:
-    """Words for the join. Folding all case is cheaper than folding A-Z, and only adds candidates."""
+    """Words for the join. Folding all case is cheaper than only A-Z, and just adds candidates."""
     return _words(F.upper(text))
 
 
@@ -161,7 +161,7 @@ def _verified(candidates: Column, text: Column) -> Column:
     """The candidates whose window the text really contains at their start."""
 
     def occurs(words: Column, window: Column) -> Column:
-        stretch = F.slice(words, window["start"] + 1, F.size(window["words"]))
+        stretch = F.transform(window["words"], lambda _, at: F.get(words, window["start"] + at))
         places, width = F.sequence(F.lit(1), window["shingles"]), window["width"]
 
         def agreeing(own: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortrisk.llm.arrays import bounded_slices, byte_lengths
 from cohortrisk.runtime import settings
-from cohortrisk.sources.scratch import materialize, shared_folder
+from cohortrisk.sources.scratch import checkpoint, materialize
 
 # Text that a task works on at once. Working arrays take some tens of times as much memory.
 SLICE_BYTES = 1 << 20
@@ -27,11 +27,9 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like ``stored``, for a few very wide rows. Spark's cleaner can remove a checkpoint."""
-    spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    with settings(spark, RELEASE_SHUFFLES):
-        return rows.select("*").checkpoint()
+    with settings(rows.sparkSession, RELEASE_SHUFFLES):
+        # The setting takes effect for DataFrames that are made under it.
+        return checkpoint(rows.select("*"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -90,7 +90,7 @@ class JaccardJoin:
         )
 
     def components(self) -> DataFrame:
-        """The documents with ``n_shingles`` and ``component_id``, the smallest id that links reach."""
+        """The documents with ``n_shingles`` and ``component_id``, the least id links reach."""
         leaders = self._with_leaders().select("digest", "size", "leader.first_id")
         return self._per_document(stored(leaders, "text-components"), "component_id")
 
@@ -101,7 +101,8 @@ class JaccardJoin:
         leaders = (
             self._with_leaders()
             .where(F.col("digest") == F.col("leader.digest"))
-            .select(_row_key(F.col("first_id"), F.col("digest")).alias(key), F.lit(True).alias(leads))
+            .select(_row_key(F.col("first_id"), F.col("digest")).alias(key))
+            .withColumn(leads, F.lit(True))
         )
         return (
             docs.withColumn(key, _row_key(self._id, _digest(self._text)))
@@ -115,7 +116,10 @@ class JaccardJoin:
         """Give each document the size and the id that ``texts`` lists for its digest."""
         names = [unused_name(self._docs, name) for name in ("digest", "set_size", "class_id")]
         _, size, class_id = map(F.col, names)
-        results = {"n_shingles": F.coalesce(size, F.lit(0)), id_name: F.coalesce(class_id, self._id)}
+        results = {
+            "n_shingles": F.coalesce(size, F.lit(0)),
+            id_name: F.coalesce(class_id, self._id),
+        }
         keyed = self._docs.withColumn(names[0], _digest(self._text))
         return keyed.join(texts.toDF(*names), names[0], "left").withColumns(results).drop(*names)
 

@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
 BUCKET_BITS = 18
 STRETCH_BYTES = 24
-EM_ROUNDS = 8
+EM_ITERATIONS = 8
 
 # Weights of a language's own counts, of all languages' together, and of the uniform distribution.
 SMOOTHING = (0.98, 0.015, 0.005)
@@ -185,7 +185,7 @@ class _Stretches(NamedTuple):
     def estimate(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By EM, each document's shares of its allowed languages, and its log-likelihood."""
         shares = allowed / allowed.sum(axis=0)
-        for _ in range(EM_ROUNDS):
+        for _ in range(EM_ITERATIONS):
             joint = self.joint(shares)
             joint *= self.lengths / joint.sum(axis=0)
             shares = self.per_document(joint)

@@ -1,4 +1,4 @@
-"""What the text classifiers share: the bounded sample they are fitted on, and the training order."""
+"""What the text classifiers share: the bounded sample that they are fitted on."""
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -29,7 +29,7 @@ def labelled_sample(
     text_col: str,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """A repeatable random sample of labelled documents: ``text``, ``label``, ``draw`` and ``extra``.
+    """A repeatable sample of labelled documents: ``text``, ``label``, ``draw`` and ``extra``.
 
     Labels other than 0 and 1 are ignored, and several for one id are averaged. Repeated rows count
     once. Ids are drawn first and only those are broadcast, so the corpus isn't shuffled. Texts are

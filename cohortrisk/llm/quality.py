@@ -35,11 +35,14 @@ BYTE_KINDS = (
     b",;:",
     b"!?",
 )
-KIND_OF_BYTE = np.array(
-    [next((i for i, kind in enumerate(BYTE_KINDS) if b in kind), len(BYTE_KINDS)) for b in range(256)]
-)
+LISTED_BYTES = {byte: number for number, kind in enumerate(BYTE_KINDS) for byte in kind}
+KIND_OF_BYTE = np.array([LISTED_BYTES.get(byte, len(BYTE_KINDS)) for byte in range(256)])
 STATISTICS = len(BYTE_KINDS) + 7
 
+EXAMPLES = (
+    "draw long, label double, statistics array<float>, buckets array<int>, values array<float>"
+)
+
 
 class Descent(NamedTuple):
     """The length of the feature vectors, and the settings of their fit by AdaGrad."""
@@ -60,7 +63,7 @@ class Features(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """A row of ``parameters`` is a feature's weight and then its vector; they take 2.5 MB at rank 8.
+    """A row of ``parameters`` is a feature's weight and then its vector: 2.5 MB in all at rank 8.
 
     The rows of the statistics come first. Those are standardised by ``centre`` and ``spread``.
     """
@@ -86,7 +89,8 @@ class QualityModel(NamedTuple):
         weights, *factors = (column.take(rows) * values for column in self.parameters.T)
         margins = self.bias + arrays.row_sums(weights, offsets).astype(float)
         for terms in factors:
-            margins += 0.5 * (arrays.row_sums(terms, offsets) ** 2 - arrays.row_sums(terms**2, offsets))
+            square_of_sum = arrays.row_sums(terms, offsets) ** 2
+            margins += 0.5 * (square_of_sum - arrays.row_sums(terms**2, offsets))
         return margins
 
 
@@ -109,18 +113,17 @@ def fit_quality(
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            statistics, buckets, values, offsets = extract_features(batch["text"], batch["metadata"])
+            features = extract_features(batch["text"], batch["metadata"])
             columns = {
-                "statistics": pa.array(list(statistics)),
-                "buckets": arrays.as_lists(buckets, offsets),
-                "values": arrays.as_lists(values, offsets),
+                "statistics": pa.array(list(features.statistics)),
+                "buckets": arrays.as_lists(features.buckets, features.offsets),
+                "values": arrays.as_lists(features.values, features.offsets),
             }
             yield pa.record_batch({"draw": batch["draw"], "label": batch["label"], **columns})
 
     metadata = _metadata(docs, metadata_cols).alias("metadata")
-    schema = "draw long, label double, statistics array<float>, buckets array<int>, values array<float>"
     sample = labelled_sample(docs, labels, label_col, bound, id_col, text_col, [metadata])
-    table = sample.mapInArrow(featurise, schema).toArrow().sort_by("draw")
+    table = sample.mapInArrow(featurise, EXAMPLES).toArrow().sort_by("draw")
     statistics = arrays.from_lists(table["statistics"])[0].reshape(-1, STATISTICS)
     buckets, _ = arrays.from_lists(table["buckets"])
     features = Features(statistics, buckets, *arrays.from_lists(table["values"]))
@@ -141,8 +144,8 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
             features = extract_features(batch["text"], batch["metadata"])
             yield [sigmoid(QualityModel(*shared.value).margins(features))]
 
-    metadata = _metadata(docs, model.metadata_cols)
-    return with_computed(docs, compute, "score double", text=valid_text(text_col), metadata=metadata)
+    text, metadata = valid_text(text_col), _metadata(docs, model.metadata_cols)
+    return with_computed(docs, compute, "score double", text=text, metadata=metadata)
 
 
 def extract_features(texts: pa.Array, metadata: pa.ListArray) -> Features:
@@ -166,7 +169,8 @@ def train(
     shape = STATISTICS + WORD_BUCKETS + METADATA_BUCKETS * len(metadata_cols), 1 + descent.rank
     parameters = np.zeros(shape, np.float32)
     if not len(labels):
-        return QualityModel(metadata_cols, np.zeros(STATISTICS), np.ones(STATISTICS), 0.0, parameters)
+        unscaled = np.zeros(STATISTICS), np.ones(STATISTICS)
+        return QualityModel(metadata_cols, *unscaled, 0.0, parameters)
     scaling = features.statistics.mean(axis=0), features.statistics.std(axis=0) + 0.01
     model = QualityModel(metadata_cols, *scaling, 0.0, parameters)
     rows, values, offsets = model.sparse_rows(features)

@@ -10,7 +10,8 @@ URL_VERDICTS_SQL = r"""
                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
                regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
         FROM pages)
-    SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+    SELECT page_id, host, path, rule_host || rule_path AS rule,
+           coalesce(verdict, 'allow') AS verdict
     FROM parts LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
@@ -20,9 +21,11 @@ NEAREST_VECTORS_SQL = """
         SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
         FROM embeddings
         WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))
-    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
            vec_id, score
-    FROM (SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM (SELECT q.vec_id AS query_id, c.vec_id,
+                 list_dot_product(q.vector, c.vector)::BIGINT AS score
           FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND c.vec_id <> q.vec_id)
     QUALIFY rank <= 5"""
 
@@ -52,7 +55,8 @@ NEAR_DUPLICATE_COMPONENTS_SQL = r"""
 BENCHMARK_OVERLAP_SQL = r"""
     WITH texts AS (
         SELECT doc_id, item_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM (FROM documents UNION ALL BY NAME FROM benchmark)),
     widths AS (
@@ -64,7 +68,8 @@ BENCHMARK_OVERLAP_SQL = r"""
         FROM (SELECT *, generate_series(1, len(words) - width + 1) AS starts FROM texts, widths
               WHERE item_id IS NULL OR width = least(len(words), 10))),
     hits AS (
-        SELECT d.doc_id, b.item_id::VARCHAR AS item, unnest(range(d.start, d.start + width)) AS place
+        SELECT d.doc_id, b.item_id::VARCHAR AS item,
+               unnest(range(d.start, d.start + width)) AS place
         FROM passages d JOIN passages b USING (passage, width)
         WHERE d.doc_id IS NOT NULL AND b.item_id IS NOT NULL)
     SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,

@@ -7,7 +7,7 @@ with another:
    windows have equal anchors, and a run of windows with one anchor is a fragment.
 2. Anchors are counted over the corpus. A fragment whose anchor no other document has can't match.
 3. The other fragments go to their anchor's shard. There they arrive in batches, by document id.
-   Each batch gets a suffix array, is merge-scanned against the existing levels, and becomes a level.
+   Each batch gets a suffix array, is merge-scanned against the existing levels, and joins them.
 4. Matches go back to their documents as spans.
 
 Hashes only choose the shard; every match is decided on the bytes. Copies of a fragment are settled
@@ -55,7 +55,7 @@ def find_repeats(
 
     Adds ``spans``, the maximal runs of such bytes as offsets into the UTF-8 text with the end
     excluded, and ``kept``, the other bytes. With ``whole_characters`` a character that is only
-    partly covered stays. ``crowded_above`` is the number of fragments from which an anchor is split.
+    partly covered stays. An anchor with more than ``crowded_above`` fragments is split.
 
     Null, empty and short texts have no spans, and null keeps no bytes. Texts of any length are
     searched whole. Rows with the same id never cut each other, and a row without an id neither
@@ -100,7 +100,7 @@ def remove_repeats(
 
 
 class _Fragments(NamedTuple):
-    """Runs of windows that share an anchor: their rows, offsets in those, and numbers of windows."""
+    """Runs of windows with one anchor: their rows, offsets in those, and numbers of windows."""
 
     anchors: np.ndarray
     rows: np.ndarray
@@ -195,7 +195,9 @@ def _spans(fragments: pa.Table, skipped: np.ndarray | int, windows: np.ndarray,
     return pa.table(columns, schema=SPANS)
 
 
-def _match_in_shard(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, pa.Table]]:
+def _match_in_shard(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[int, pa.Table]]:
     """A shard's repeated spans. Copies are settled as they stream in, and only the rest is held."""
     held = []
     for batch in batches:
@@ -244,5 +246,6 @@ def _cut(whole_characters: bool, _block: int, rows: pa.Table, spans: pa.Table) -
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     span_offsets = np.searchsorted(row, np.arange(len(offsets)))
     kept = arrays.as_binary(data[stays], offsets - arrays.offsets_of(ends - starts)[span_offsets])
-    runs = pa.StructArray.from_arrays([starts - offsets[row], ends - offsets[row]], ["start", "end"])
-    return rows.append_column("spans", arrays.as_lists(runs, span_offsets)).append_column("kept", kept)
+    in_row = [starts - offsets[row], ends - offsets[row]]
+    runs = arrays.as_lists(pa.StructArray.from_arrays(in_row, ["start", "end"]), span_offsets)
+    return rows.append_column("spans", runs).append_column("kept", kept)

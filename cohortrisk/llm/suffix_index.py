@@ -43,12 +43,13 @@ class SuffixLevels:
         return result
 
     def _merge_order(self, older: np.ndarray, newer: np.ndarray) -> np.ndarray:
-        # A stable sort of two sorted runs is a single galloping merge, with the older first on ties.
+        # A stable sort of two sorted runs is one galloping merge, with the older first on ties.
         return np.argsort(self._heads[np.concatenate([older, newer])], kind="stable")
 
     def _scan(self, level: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge-scan two suffix arrays: the places in ``batch`` that match, and what they match."""
-        passed = np.flatnonzero(self._merge_order(level, batch) >= len(level)) - np.arange(len(batch))
+        from_batch = self._merge_order(level, batch) >= len(level)
+        passed = np.flatnonzero(from_batch) - np.arange(len(batch))
         places = np.flatnonzero(passed)
         before = level[passed[places] - 1]
         same = self._heads[before] == self._heads[batch[places]]

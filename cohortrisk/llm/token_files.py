@@ -65,7 +65,8 @@ def write_token_files(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    id_type = np.uint16 if max(tokenizer.get_vocab_size() - 1, end_id, packing.pad_id) < 2**16 else np.uint32
+    largest_id = max(*tokenizer.get_vocab().values(), end_id, packing.pad_id)
+    id_type = np.uint16 if largest_id < 2**16 else np.uint32
     cut = cuts_are_safe(partial(_encode, tokenizer), json.loads(tokenizer.to_str())["added_tokens"])
     shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
@@ -82,7 +83,8 @@ def write_token_files(
         with arrow_files.create(f"{folder}/{name}", packer.schema) as writer:
             for batch in chain([first], slices):
                 ids, offsets = encoder(batch["text"])
-                packer.add(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1)
+                ended = np.insert(ids, offsets[1:], end_id)
+                packer.add(batch["doc_id"], ended, np.diff(offsets) + 1)
                 packer.drain(writer)
             packer.drain(writer, wholly=True)
         yield pa.record_batch({"part": [part], "file": [name], "n_tokens": [packer.n_tokens]})

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from cohortrisk.llm import arrays, ball_tree
 from cohortrisk.llm.frames import checkpointed, stored
-from cohortrisk.runtime import SHUFFLE_PARTITIONS
+from cohortrisk.runtime import task_count
 
 # Below these squared lengths no inner product of two vectors can overflow.
 LARGEST_SQUARE = {"long": 9.2e18, "double": 1e300}
@@ -54,7 +54,7 @@ def top_k_inner_products(
         lambda rows: _plant(rows, leaf_size), "shard long, tree binary"
     )
     trees, asked = checkpointed(trees), asked.withColumnRenamed("group", "block")
-    tasks = int(queries.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    tasks = task_count(queries.sparkSession)
 
     def search(routed_queries: DataFrame, routed_trees: DataFrame, searches: int) -> DataFrame:
         # A search costs far more than its bytes suggest, so Spark must not merge their partitions.
@@ -117,9 +117,11 @@ def _plant(rows: pa.Table, leaf_size: int) -> pa.Table:
 def _search(k: int, queries: pa.Table, trees: pa.Table) -> pa.Table:
     floors = queries["floor"]
     lowest = np.iinfo(np.int64).min if pa.types.is_integer(floors.type) else -np.inf
-    ids, matches = queries["id"].to_numpy(), ball_tree.Matches(floors.fill_null(lowest).to_numpy(), k)
+    ids = queries["id"].to_numpy()
+    matches = ball_tree.Matches(floors.fill_null(lowest).to_numpy(), k)
     if len(queries) and len(trees):
         tree = ball_tree.BallTree(**np.load(io.BytesIO(trees["tree"][0].as_py())))
         ball_tree.search(tree, ids, _matrix(queries["vector"]), matches)
     at = np.nonzero(matches.found)
-    return pa.table({"query_id": ids[at[0]], "vec_id": matches.ids[at], "score": matches.scores[at]})
+    columns = [ids[at[0]], matches.ids[at], matches.scores[at]]
+    return pa.table(columns, ["query_id", "vec_id", "score"])

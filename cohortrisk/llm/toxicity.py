@@ -99,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Even 32-bit hashes of the grams that start at each word, and the offsets of each text's."""
     data, offsets = arrays.text_bytes(pc.utf8_lower(texts))
-    vocabulary, places, offsets = arrays.split_words(arrays.as_texts(WORDS_ONLY.take(data), offsets))
+    spaced = arrays.as_texts(WORDS_ONLY.take(data), offsets)
+    vocabulary, places, offsets = arrays.split_words(spaced)
     words = arrays.hash_strings(vocabulary)[places]
     kinds = [words]
     for length in STEM_LENGTHS:

@@ -2,7 +2,7 @@
 
 A rule is a host followed by the start of a path, such as ``example.net/en/``. The index holds the
 rules' xxhash64 keys in order, beside their full strings. Tasks map its files into memory, so all
-workers of a machine share one copy and only the pages they touch are read. Pages are never shuffled.
+workers of a machine share one copy and read only what they touch. The URLs are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -152,7 +152,8 @@ def _probe(
     stored = segment["key"].to_numpy()
     first = np.searchsorted(stored, keys, "left")
     equal = np.searchsorted(stored, keys, "right") - first
-    asked, entries = np.repeat(np.arange(len(keys)), equal), segment.take(arrays.ranges(first, equal))
+    asked = np.repeat(np.arange(len(keys)), equal)
+    entries = segment.take(arrays.ranges(first, equal))
     confirmed = np.asarray(pc.equal(entries["rule"], rules.take(asked)))
     listed, blocks = np.zeros((2, len(keys)), bool)
     listed[asked[confirmed]] = True

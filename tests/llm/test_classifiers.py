@@ -92,7 +92,8 @@ def test_toxic_words_stems_and_skip_grams_are_learned_by_a_sparse_model(spark):
         return f"{prose(dice, 20_000 if id >= 898 else 30)} {middle} {prose(dice, 9)}"
 
     docs = documents(spark, [(id, text(id)) for id in range(900)])
-    model = fit_toxicity(docs, labels(spark, [(id, int(id % 4 == 0)) for id in range(700)]), "label")
+    toxic = labels(spark, [(id, int(id % 4 == 0)) for id in range(700)])
+    model = fit_toxicity(docs, toxic, "label")
     held_out = score_toxicity(docs.where("doc_id >= 700"), model).collect()
     assert np.mean([(row.score >= 0.7) == (row.doc_id % 4 == 0) for row in held_out]) > 0.97
     assert len(model.features) < 500 and model.weights.all()
@@ -107,14 +108,16 @@ def test_quality_learns_an_interaction_that_no_linear_model_can(spark):
 
     docs = from_records(spark, map(row, range(800)), "doc_id long, text string, kind string")
     good = labels(spark, [(id, int(id % 4 in (1, 2))) for id in range(600)])
-    held_out = score_quality(docs.where("doc_id >= 600"), fit_quality(docs, good, "label", ["kind"]))
+    model = fit_quality(docs, good, "label", ["kind"])
+    held_out = score_quality(docs.where("doc_id >= 600"), model)
     assert np.mean([(r.score > 0.5) == (r.doc_id % 4 in (1, 2)) for r in held_out.collect()]) > 0.95
 
 
 def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     texts = pa.array(["a b b c", "", "D, e!"])
     features = quality.extract_features(texts, pa.array([[]] * 3, pa.list_(pa.int32())))
-    parameters = np.random.default_rng(1).normal(size=(quality.STATISTICS + quality.WORD_BUCKETS, 4))
+    shape = quality.STATISTICS + quality.WORD_BUCKETS, 4
+    parameters = np.random.default_rng(1).normal(size=shape)
     model = quality.QualityModel((), 0.1, 2.0, 0.3, parameters)
     rows, values, offsets = model.sparse_rows(features)
     for margin, start, end in zip(model.margins(features), offsets, offsets[1:]):
@@ -146,9 +149,7 @@ def test_empty_tables(spark, fit, score):
 @pytest.mark.parametrize("bound, size", [(SampleBound(10), 10), (SampleBound(90, 5_000), 5)])
 def test_the_sample_keeps_its_bound_in_any_layout(spark, bound, size):
     rows, marks = [(id, f"{id:744}") for id in range(100)], [(id, 1) for id in range(200)]
-    samples = [
-        labelled_sample(documents(spark, rows, n), labels(spark, marks), "label", bound, "doc_id", "text")
-        for n in (1, 4)
-    ]
+    arguments = labels(spark, marks), "label", bound, "doc_id", "text"
+    samples = [labelled_sample(documents(spark, rows, n), *arguments) for n in (1, 4)]
     one, other = (sorted(sample.collect()) for sample in samples)
     assert one == other and len(one) == size

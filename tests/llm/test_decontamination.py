@@ -33,11 +33,13 @@ def test_hits_and_items_are_exact(spark, broadcast_bytes):
 
     def quoting() -> str:
         quoted = dice.choice(items[:12])[1].split()[dice.randrange(3) : dice.randrange(8, 30)]
-        written = dice.choice([str, str.upper, str.title])(dice.choice([" ", ",\n", "_"]).join(quoted))
+        recase = dice.choice([str, str.upper, str.title])
+        written = recase(dice.choice([" ", ",\n", "_"]).join(quoted))
         return f"{prose(dice, dice.randrange(4), 'cc')} {written}"
 
     texts = [quoting() + " " + quoting() for _ in range(120)]
-    texts += [*ODD_TEXTS, "la " * 9, "LA " * 3_000, "ΟΔΟΣ.Α οδοσ", PASSAGE, prose(dice, 20_000, "cc")]
+    texts += [*ODD_TEXTS, "la " * 9, "LA " * 3_000, "ΟΔΟΣ.Α οδοσ", PASSAGE]
+    texts.append(prose(dice, 20_000, "cc"))
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, items[1][1])]
     found = find_contamination(
         documents(spark, rows), benchmark(spark, items), broadcast_bytes=broadcast_bytes

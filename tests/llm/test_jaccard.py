@@ -73,8 +73,9 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     one, other, third = (prose(random.Random(seed), 60) for seed in range(3))
-    rows = [(5, one), (5, one), (7, one + " more"), (None, one + " else"), (5, other), (None, third)]
-    docs = with_clashing_columns(documents(spark, [*rows, (8, None), (9, "")]), "n_shingles")
+    rows = [(5, one), (5, one), (7, one + " more"), (None, one + " else")]
+    rows += [(5, other), (None, third), (8, None), (9, "")]
+    docs = with_clashing_columns(documents(spark, rows), "n_shingles")
     join = JaccardJoin(docs)
     kept = join.deduplicated()
     expected = [(5, one), (5, other), (None, third), (8, None), (9, "")]

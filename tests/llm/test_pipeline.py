@@ -16,6 +16,10 @@ LEAK = prose(random.Random(17), 12)
 EACH_STAGE = pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 
 
+def language(doc_id: int) -> str:
+    return "cc" if doc_id % 2 else "aa"
+
+
 @pytest.fixture
 def data_dir(spark, tmp_path):
     items = from_records(spark, [(1, LEAK)], "item_id long, text string")
@@ -25,7 +29,7 @@ def data_dir(spark, tmp_path):
 
 def test_each_stage_s_decisions_take_effect(spark, data_dir):
     dice = random.Random(18)
-    texts = {id: prose(dice, 200, ["aa", "cc"][id % 2]) for id in range(20)}
+    texts = {id: prose(dice, 200, language(id)) for id in range(20)}
     own = prose(dice, 200)
     planted = {
         20: "404 ... 500",
@@ -34,7 +38,7 @@ def test_each_stage_s_decisions_take_effect(spark, data_dir):
         24: f"{own}#{texts[4][:400]}",
         26: f"{prose(dice, 50)} {LEAK.upper()}",
     }
-    rows = [(id, text, ["aa", "cc"][id % 2], None, len(text)) for id, text in (texts | planted).items()]
+    rows = [(id, text, language(id), None, len(text)) for id, text in (texts | planted).items()]
     from_records(spark, rows, DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
     library = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
     expected = [(id, len(t), library.encode(t).ids) for id, t in (texts | {24: f"{own}#"}).items()]

@@ -68,7 +68,8 @@ def test_bpe_round_trip(spark, small_dir):
     for id, text in column(small_dir, "documents", "text").items():
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((id, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest()))
+        digests = (sha256(value).hexdigest() for value in (packed(ids), decoded))
+        expected.append((id, len(ids), *digests))
     assert_same_rows(queries.bpe_round_trip(spark, small_dir).collect(), expected)
 
 

@@ -128,6 +128,7 @@ def test_token_files_round_trip_in_id_order(spark, rows, tmp_path, prefix_space,
 
 def test_no_documents_give_no_files_and_a_folder_is_written_once(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), tokenizer_path(BYTE_TOKENIZER), 2
-    assert write_token_files(*arguments).isEmpty() and read_documents(spark, str(tmp_path)).isEmpty()
+    assert write_token_files(*arguments).isEmpty()
+    assert read_documents(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileExistsError):
         write_token_files(*arguments)

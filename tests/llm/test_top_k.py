@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ def vectors(spark, rows, kind="long"):
 
 def best_by_brute_force(queries, rows, k):
     for query_id, query in queries:
-        scores = [(-math.sumprod(*zip(*zip(query, v), (0, 0))), id) for id, v in rows if id != query_id]
+        scores = [(-sum(map(mul, query, vector)), id) for id, vector in rows if id != query_id]
         for rank, (score, id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, id, -score
 

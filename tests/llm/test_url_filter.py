@@ -39,7 +39,8 @@ def test_odd_urls_and_rules(spark, tmp_path):
         ("http://a.example/x", "a.example", "/x", None, "allow"),
         ("http://shop.test" + long_path, "shop.test", long_path, "shop.test/é/", "allow"),
     ]
-    judged = judge_urls(pages(spark, [row[0] for row in expected]), open_index(spark, str(tmp_path)))
+    index = open_index(spark, str(tmp_path))
+    judged = judge_urls(pages(spark, [row[0] for row in expected]), index)
     assert_same_rows(judged.collect(), expected)
     with pytest.raises(FileExistsError):
         build_index(from_records(spark, rules, RULES), str(tmp_path))
