@@ -1,7 +1,9 @@
 """The corpus queries on the sample tables, against SQL, brute force and held-out labels."""
 
+import re
 import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -89,3 +91,11 @@ def test_held_out_accuracy(spark, medium_dir, query, table, label, guess, fold,
         assert 0 <= row.score <= 1
     held_out = [row for row in rows if row.held_out and row.doc_id in truth]
     assert np.mean([row[guess] == truth[row.doc_id] for row in held_out]) >= accuracy
+
+
+def test_the_guide_s_example_runs(spark, small_dir, tmp_path):
+    guide = Path(__file__).resolve().parents[2] / "docs" / "corpus.md"
+    [example] = re.findall(r"```python\n(.*?)```", guide.read_text(encoding="utf-8"), re.S)
+    names = {"spark": spark, "data_dir": small_dir, "output_dir": str(tmp_path)}
+    exec(example, names)
+    assert len(names["ids"]) == len(names["mask"]) == 2048
