@@ -10,8 +10,9 @@ with another:
    Each batch gets a suffix array, is merge-scanned against the existing levels, and joins them.
 4. Matches go back to their documents as spans.
 
-Hashes only choose the shard; every match is decided on the bytes. Copies of a fragment are settled
-before they are sent, and the windows of a crowded anchor are dealt over all shards one by one.
+Hashes only choose the shard; every match is decided on the bytes. Against skew, copies of a
+fragment within a block are settled before they are sent, and the windows of a crowded anchor are
+dealt over all shards one by one.
 """
 
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ from cohortrisk.llm.suffix_index import SuffixLevels
 
 HASHED_AT_ONCE = 1 << 15
 LONGEST_RUN = 1 << 12
-SUFFIXES_PER_BATCH = 1 << 16
+SUFFIXES_PER_BATCH = 1 << 17
 
 FRAGMENTS = pa.schema(
     dict.fromkeys(["to", "block", "row", "start", "windows"], pa.int32())
@@ -198,16 +199,22 @@ def _spans(fragments: pa.Table, skipped: np.ndarray | int, windows: np.ndarray,
 def _match_in_shard(
     batches: Iterator[pa.RecordBatch], width: int
 ) -> Iterator[tuple[int, pa.Table]]:
-    """A shard's repeated spans. Copies are settled as they stream in, and only the rest is held."""
-    held = []
+    """A shard's repeated spans.
+
+    A window of a crowded anchor may come from every block, so copies of single windows are settled
+    as they stream in. The number of all other fragments is bounded, and they are held.
+    """
+    held, single = [], FRAGMENTS.empty_table()
     for batch in batches:
         shard, arrived = batch["address"][0].as_py(), unpack(batch["parcel"])
-        firsts, copies = _split_copies(pa.concat_tables([*held, arrived.drop_null()]))
-        held = [firsts]
-        copies = pa.concat_tables([copies, arrived.filter(arrived["text"].is_null())])
-        yield shard, _spans(copies, 0, copies["windows"].to_numpy(), width)
-    if held and len(held[0]):
-        yield shard, _match_suffixes(held[0].sort_by("doc_id"), width)
+        settled, open_ones = arrived.filter(arrived["text"].is_null()), arrived.drop_null()
+        is_single = open_ones["windows"].to_numpy() == 1
+        held.append(open_ones.filter(~is_single))
+        single, copies = _split_copies(pa.concat_tables([single, open_ones.filter(is_single)]))
+        settled = pa.concat_tables([settled, copies])
+        yield shard, _spans(settled, 0, settled["windows"].to_numpy(), width)
+    if len(fragments := pa.concat_tables([single, *held])):
+        yield shard, _match_suffixes(fragments.sort_by("doc_id"), width)
 
 
 def _match_suffixes(fragments: pa.Table, width: int) -> pa.Table:

@@ -28,9 +28,8 @@ class SuffixLevels:
 
     def add(self, positions: np.ndarray) -> np.ndarray:
         """Index a batch of suffixes. Returns, for each, the first indexed one that matches it."""
-        heads = self._heads[positions]
-        order = np.argsort(heads, kind="stable")
-        runs = run_offsets(heads[order])
+        order = self._suffix_order(positions)
+        runs = run_offsets(self._heads[positions[order]])
         earliest = positions[order[runs[:-1]]]
         unmatched = np.arange(len(earliest))
         for level in self.levels:
@@ -42,6 +41,14 @@ class SuffixLevels:
         result[order] = np.repeat(earliest, np.diff(runs))
         return result
 
+    def _suffix_order(self, positions: np.ndarray) -> np.ndarray:
+        """The stable order of a batch. Sorting by the first bytes as integers does most of it."""
+        place_mask = np.uint64(2 ** len(positions).bit_length() - 1)
+        places = np.arange(len(positions), dtype=np.uint64)
+        keys = self._heads[positions].astype("S8").view(">u8") & ~place_mask | places
+        rough = (np.sort(keys) & place_mask).astype(np.int64)
+        return rough[np.argsort(self._heads[positions[rough]], kind="stable")]
+
     def _merge_order(self, older: np.ndarray, newer: np.ndarray) -> np.ndarray:
         # A stable sort of two sorted runs is one galloping merge, with the older first on ties.
         return np.argsort(self._heads[np.concatenate([older, newer])], kind="stable")

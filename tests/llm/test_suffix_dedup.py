@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortrisk.llm import suffix_dedup
 from cohortrisk.llm.blocks import Layout
 from cohortrisk.llm.suffix_dedup import find_repeats, remove_repeats
 from cohortrisk.llm.suffix_index import SuffixLevels
@@ -53,7 +54,8 @@ def found_in(result) -> list[tuple]:
     ],
     ids=["default", "small blocks, regrouped parcels and split anchors", "short strings"],
 )
-def test_spans_and_kept_bytes_are_exact(spark, rows, width, options):
+def test_spans_and_kept_bytes_are_exact(spark, rows, monkeypatch, width, options):
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_BATCH", 1_000)
     result = find_repeats(documents(spark, rows), width, **options)
     assert_same_rows(found_in(result), brute_force.repeats(rows, width))
 
