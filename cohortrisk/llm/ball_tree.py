@@ -10,6 +10,7 @@ from cohortrisk.llm import arrays
 # Bounds are widened by this share of their terms, so that rounding can never prune a true match.
 SLACK = 1e-9
 LARGEST_EXACT_DOUBLE = 2.0**52
+LARGEST_LONG = 2**63 - 1
 
 
 class BallTree(NamedTuple):
@@ -79,9 +80,6 @@ def search(tree: BallTree, query_ids: np.ndarray, queries: np.ndarray, matches:
     queries = np.pad(queries[:, :width], ((0, 0), (0, max(0, width - queries.shape[1]))))
     points = queries.astype(float)
     norms = np.linalg.norm(points, axis=1)
-    # Doubles multiply much faster than integers, and are exact as long as every sum stays small.
-    largest = norms.max() * (np.linalg.norm(tree.centres[0]) + tree.radii[0])
-    factors = points if largest < LARGEST_EXACT_DOUBLE else queries
     waiting, products = [], 0
 
     def consider(node: int, active: np.ndarray) -> None:
@@ -97,10 +95,21 @@ def search(tree: BallTree, query_ids: np.ndarray, queries: np.ndarray, matches:
             consider(2 * node + 2, active)
         elif len(active):
             leaf = slice(*tree.spans[node])
-            scores = (factors[active] @ tree.vectors[leaf].T).astype(queries.dtype, copy=False)
+            largest = norms[active].max() * (np.linalg.norm(tree.centres[node]) + tree.radii[node])
+            scores = _inner_products(queries[active], tree.vectors[leaf], largest)
             rows, columns = np.nonzero(scores >= matches.floors[active, None])
             other = query_ids[active[rows]] != tree.ids[leaf][columns]
             rows, columns = rows[other], columns[other]
             matches.offer(active[rows], tree.ids[leaf][columns], scores[rows, columns])
             products += scores.size
     return products
+
+
+def _inner_products(queries: np.ndarray, vectors: np.ndarray, largest: float) -> np.ndarray:
+    """All products, in the fastest arithmetic that keeps integer sums up to ``largest`` exact."""
+    if largest < LARGEST_EXACT_DOUBLE or queries.dtype.kind == "f":
+        return (queries.astype(float) @ vectors.T.astype(float)).astype(queries.dtype)
+    if largest < LARGEST_LONG:
+        return queries @ vectors.T
+    unbounded = queries.astype(object) @ vectors.T.astype(object)
+    return unbounded.clip(-LARGEST_LONG, LARGEST_LONG).astype(np.int64)

@@ -18,8 +18,8 @@ from cohortrisk.llm import arrays, ball_tree
 from cohortrisk.llm.frames import checkpointed, stored
 from cohortrisk.runtime import task_count
 
-# Below these squared lengths no inner product of two vectors can overflow.
-LARGEST_SQUARE = {"long": 9.2e18, "double": 1e300}
+# Below this squared length, no inner product or distance of two vectors overflows a double.
+LARGEST_SQUARE = 1e300
 
 
 def top_k_inner_products(
@@ -35,14 +35,14 @@ def top_k_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Scores are exact integers if both tables hold integers, else doubles. A shard has about
-    ``shard_values`` components and a block of queries ``block_values``.
+    Scores are doubles, or if both tables hold integers, exact ones clipped to the range of a long.
+    A shard has about ``shard_values`` components and a block of queries ``block_values``.
 
     A candidate with the query's own id is never a match, and ties go to the smaller id. Repeated
     rows count once; different queries under one id are ranked together. Missing components of a
     shorter or empty vector are zero. A row takes no part if its id, its vector or a component is
-    null or not finite, or if its product with itself would overflow. If either table is empty, so
-    is the result. Other columns are ignored.
+    null or not finite, or if its square would overflow a double. If either table is empty, so is
+    the result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -95,7 +95,7 @@ def _dealt(
     values = rows.where(F.col("vector").isNotNull()).agg(F.sum(F.size("vector") + 1)).first()[0]
     groups = -(-(values or 1) // values_per_group)
     square = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x)
-    usable = rows.where(F.col("id").isNotNull() & (square < LARGEST_SQUARE[kind])).distinct()
+    usable = rows.where(F.col("id").isNotNull() & (square < LARGEST_SQUARE)).distinct()
     return usable.withColumn("group", F.pmod(F.xxhash64("id", "vector"), F.lit(groups))), groups
 
 

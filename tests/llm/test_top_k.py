@@ -32,7 +32,8 @@ def test_many_shards_and_blocks_with_ties_and_odd_rows(spark, scale):
     rows = [(id, [dice.randint(-3, 3) * scale for _ in range(4)]) for id in range(400)]
     rows += [(id, [3 * scale] * 4) for id in range(400, 600)]
     rows += [(600, []), (610, [0] * 4), (620, [scale]), (630, [-scale] * 7)]
-    unusable = [(700, None), (710, [9, None]), (None, [9] * 4), (720, [2**62])]
+    rows.append((640, [2**61 // scale + 1]))
+    unusable = [(700, None), (710, [9, None]), (None, [9] * 4)]
     table = vectors(spark, [*rows, *rows[::7], *unusable])
     sizes = {"shard_values": 700, "block_values": 120, "leaf_size": 4}
     found = top_k_inner_products(table.where("vec_id % 10 = 0"), table, 5, **sizes)
