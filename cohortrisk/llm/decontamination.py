@@ -3,8 +3,8 @@
 Each benchmark item is cut into windows, and a window is the set of its shingles at their places.
 The shingles are counted over the whole corpus and ordered rarest first. A stretch of a document
 that contains enough of a window must contain one of its first few shingles, so only those are
-joined. A match fixes where the window would lie; if it fits inside the document, the document's
-words there are compared with it.
+joined. A match fixes where the window would lie. If its length and that position fit the document,
+the document's words there are compared with it.
 """
 
 from fractions import Fraction
@@ -61,12 +61,13 @@ def find_contamination(
     prefixes = stored(_prefixes(windows, shingles, widths, strategy), "window-prefixes")
 
     start = F.col("position") - F.col("place")
-    fits = (start >= 0) & (start + F.size("words") <= F.col("n_words"))
+    length_fits = F.size("words") <= F.col("n_words")
+    position_fits = start.between(0, F.col("n_words") - F.size("words"))
     candidate = F.struct(start.alias("start"), "words", "width", "shingles", "needed", "items")
     key, found = unused_name(docs, "row_key"), unused_name(docs, "found")
     candidates = (
         shingles.join(prefixes.hint(strategy), "token")
-        .where(fits)
+        .where(length_fits & position_fits)
         .groupBy(F.col("row").alias(key))
         .agg(F.collect_set(candidate).alias(found))
     )
