@@ -1,7 +1,8 @@
 import os
+import re
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.made_up import awkward_tables, forest_trees, learnable_tables, write_tables
 
@@ -32,6 +33,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_write_pairs_all_rows(monkeypatch):
+    """Jobs do much of their work in writes along the way, so the plan of every write is checked."""
+    start_writer = DataFrameWriter.__init__
+
+    def checking(writer, rows):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", checking)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

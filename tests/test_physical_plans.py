@@ -17,7 +17,8 @@ from cohortrisk.runtime import settings
 from cohortrisk.sources.arrivals import split_by_arrival
 from cohortrisk.sources.tables import load
 
-# These do their work when called, so the plan that they return only reads its outcome.
+# These do their work when called, so the plan that they return only reads its outcome. The
+# plans of their writes are checked in every test that runs them.
 EAGER_TOPICS = {topic.__name__ for topic in (corrections, publishing, streams, training)}
 SCORED_TWICE = {"what_if_advice_followed", "risk_change_since_last_exam", "permutation_importances"}
 SCORED_BY_EACH_MODEL = {"stored_forest_metrics", "approx_forest_auc", "model_verdict_changes"}
