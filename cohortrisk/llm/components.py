@@ -35,14 +35,23 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where(F.col("roles") > 1).count() == 0
 
 
+def _least_roots(edges: DataFrame) -> DataFrame:
+    """Each node with the least root that it points to.
+
+    The node is taken as an aggregate, so that Spark shuffles the result afresh for a join. Only
+    then can it split the join's partition that holds all edges of a large star.
+    """
+    least = [F.min(name).alias(name) for name in ("node", "root")]
+    return edges.groupBy(F.col("node").alias("key")).agg(*least).drop("key")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to its least neighbour."""
-    least = edges.groupBy("node").agg(F.min("root").alias("root"))
-    return with_root(edges, least, "root").select("node", "root")
+    return with_root(edges, _least_roots(edges), "root").select("node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = _least_roots(edges).withColumnRenamed("root", "least")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))

@@ -126,9 +126,10 @@ class JaccardJoin:
     def _with_leaders(self) -> DataFrame:
         """Each distinct text with ``leader``: the id and digest of its component's first text.
 
-        A large group of near copies would fill a posting list, and its pairs any cluster. So each
-        posting is first compared only with the most typical text of its list. That connects such a
-        group in linear work. The full join then skips pairs that are connected already.
+        A large group of near copies fills posting lists, whose pairs are too many to list. So each
+        posting is first compared only with its list's hub, the text with the smallest share of
+        shingles of its own. That connects such a group in linear work. The full join then skips
+        the pairs that are connected already.
         """
         postings = self._postings(self._sets)
         typical = F.max(F.struct("typicality", "node", "size", "rest")).alias("hub")
