@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from cohortrisk.sources.files import matching
 
 FOLDER_NAME = re.compile(r"(\d+)-(batch|snapshot)-(?:(\w*)-)?\w+")
+GLOB_CHARACTERS = r"[\\*?\[\]{}]"
 
 
 class Commit(NamedTuple):
@@ -29,8 +30,8 @@ def new_commit(table: str, batch_no: int, is_snapshot: bool, fingerprint: str) -
 
 def list_commits(spark: SparkSession, table: str) -> list[Commit]:
     """A table's commits in batch order. An ordinary Parquet table has none."""
-    found = {}
-    for marker in matching(spark, f"{table}/*-{{batch,snapshot}}-*/_SUCCESS"):
+    found, literal = {}, re.sub(GLOB_CHARACTERS, r"\\\g<0>", table)
+    for marker in matching(spark, f"{literal}/*-{{batch,snapshot}}-*/_SUCCESS"):
         folder = marker.rpartition("/")[0]
         if parts := FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
             commit = Commit(int(parts[1]), parts[2] == "snapshot", parts[3] or "", folder)

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortrisk.runtime import settings
+from cohortrisk.runtime import SHUFFLE_PARTITIONS, is_single_process, settings
 from cohortrisk.sources.batch_tables import BatchTable
 
 # No row is ever too late, so there are no watermarks and the state grows with the keys seen.
@@ -60,6 +60,9 @@ class StreamJob(ABC):
             .foreachBatch(self._take)
         )
         chosen = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        if is_single_process(self.spark) and not self.spark.conf.get(SHUFFLE_PARTITIONS, None):
+            # Spark's default would have one process open hundreds of state stores.
+            chosen[SHUFFLE_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         with settings(self.spark, chosen):
             return writer.start()
 

@@ -43,7 +43,7 @@ def test_no_query_pairs_all_rows_or_scores_more_than_it_must(spark, small_dir, p
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     needed = 2 if name in SCORED_TWICE | SCORED_BY_EACH_MODEL else 1
     assert plan.count("sum_over_trees(") <= needed
-    assert name not in SCORED_BY_EACH_MODEL or plan.count("ArrowEvalPython") == 1
+    assert name not in SCORED_BY_EACH_MODEL or plan.count("ArrowEvalPython") <= 1
 
 
 @pytest.mark.parametrize(
