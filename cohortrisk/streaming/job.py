@@ -10,13 +10,14 @@ from cohortrisk.sources.batch_tables import BatchTable
 
 # No row is ever too late, so there are no watermarks and the state grows with the keys seen.
 # RocksDB keeps it off the heap and checkpoints only what each batch changed. Not counting its rows
-# saves a lookup per write.
+# saves a lookup per write, and not reserving disk ahead saves tens of megabytes per partition.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
