@@ -108,6 +108,20 @@ class _Fragments(NamedTuple):
     starts: np.ndarray
     windows: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "_Fragments":
+        return _Fragments(*(column[chosen] for column in self))
+
+    def counts_in_own_row(self) -> np.ndarray:
+        """For each fragment, how many of its row have its anchor."""
+        pairs = pa.array(self.anchors + self.rows.astype(np.uint64))
+        kinds = pairs.dictionary_encode().indices.to_numpy()
+        return np.bincount(kinds)[kinds]
+
+    def single_windows(self) -> "_Fragments":
+        anchors, rows = (np.repeat(column, self.windows) for column in (self.anchors, self.rows))
+        starts = arrays.ranges(self.starts, self.windows)
+        return _Fragments(anchors, rows, starts, np.ones_like(starts))
+
 
 def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
     """For each window, the least hash of its substrings that are two fifths as long."""
@@ -126,6 +140,7 @@ def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def _fragments(rows: pa.Table, width: int) -> _Fragments:
+    """All windows that lie within one text of a block, as fragments of bounded length."""
     data, offsets = arrays.text_bytes(rows["text"])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = is_cut[np.maximum(offsets - width + 1, 0)] = is_cut[::LONGEST_RUN] = True
@@ -151,41 +166,43 @@ def _send_fragments(
     data, offsets = arrays.text_bytes(rows["text"])
     raw, ids = data.tobytes(), rows["doc_id"].cast(pa.int64())
 
-    def table(to, row, start, windows):
-        begins = offsets[row] + start
-        bounds = zip(begins.tolist(), (begins + windows + width - 1).tolist())
+    def cut_out(some: _Fragments) -> pa.Table:
+        begins = offsets[some.rows] + some.starts
+        bounds = zip(begins.tolist(), (begins + some.windows + width - 1).tolist())
         text = [raw[begin:end] for begin, end in bounds]
-        columns = [to, np.full(len(row), block), row, start, windows, ids.take(row), text]
+        places = [np.full(len(text), block), some.rows, some.starts, some.windows]
+        columns = [router.place_of(some.anchors), *places, ids.take(some.rows), text]
         return pa.table(columns, schema=FRAGMENTS)
 
     found = _fragments(rows, width)
     totals = router.totals(found.anchors, counts)
-    in_row = pa.array(found.anchors + found.rows.astype(np.uint64)).dictionary_encode().indices
-    in_row = in_row.to_numpy()
-    shared = totals > np.bincount(in_row)[in_row]
-    columns = router.place_of(found.anchors), found.rows, found.starts, found.windows
-    (usual, usual_copies), (crowded, crowded_copies) = (
-        _split_copies(table(*(column[shared & chosen] for column in columns)))
-        for chosen in (totals <= crowded_above, totals > crowded_above)
-    )
-    row, start, windows = (crowded[name].to_numpy() for name in ("row", "start", "windows"))
-    row, start = np.repeat(row, windows), arrays.ranges(start, windows)
-    single, single_copies = _split_copies(table(row, row, start, np.ones_like(row)))
+    is_shared, is_crowded = totals > found.counts_in_own_row(), totals > crowded_above
+    usual, usual_copies = _split_copies(cut_out(found.where(is_shared & ~is_crowded)))
+
+    crowded = found.where(is_shared & is_crowded)
+    whole = cut_out(crowded)
+    is_copy = _are_copies(whole)
+    single, single_copies = _split_copies(cut_out(crowded.where(~is_copy).single_windows()))
     single = single.set_column(0, "to", [router.place_of(arrays.hash_strings(single["text"]))])
 
     # Copies need no index. They pass without their bytes through the shard of this block's number.
-    settled = pa.concat_tables([usual_copies, crowded_copies, single_copies]).drop_columns("text")
-    settled = settled.set_column(0, "to", settled["block"])
+    settled = pa.concat_tables([usual_copies, whole.filter(is_copy), single_copies])
+    settled = settled.set_column(0, "to", settled["block"]).drop_columns("text")
     return router.send(pa.concat_tables([usual, single, settled], promote_options="default"), block)
 
 
-def _split_copies(fragments: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The fragments that no document with a smaller id among these has too, and the others."""
+def _are_copies(fragments: pa.Table) -> np.ndarray:
+    """Whether a document with a smaller id has the very same fragment among these."""
     kinds = fragments["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     ids = fragments["doc_id"].to_numpy()
     smallest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(smallest, kinds, ids)
-    is_copy = ids > smallest[kinds]
+    return ids > smallest[kinds]
+
+
+def _split_copies(fragments: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The fragments that aren't copies, and those that are."""
+    is_copy = _are_copies(fragments)
     return fragments.filter(~is_copy), fragments.filter(is_copy)
 
 
