@@ -111,15 +111,9 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, layout: Layout):
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part, serial = TaskContext.get().partitionId(), 0
-            for batch in filter(len, batches):
-                sizes = byte_lengths(batch["text"])
-                sizes += (batch.nbytes - sizes.sum()) // len(batch)
-                for run in bounded_slices(sizes, layout.block_bytes):
-                    yield pa.record_batch(
-                        {"part": [part], "serial": [serial], "parcel": [pack(batch[run])]}
-                    )
-                    serial += 1
+            part = TaskContext.get().partitionId()
+            for serial, block in enumerate(_full_blocks(batches, layout.block_bytes)):
+                yield pa.record_batch({"part": [part], "serial": [serial], "parcel": [pack(block)]})
 
         packed = checkpointed(rows.mapInArrow(cut, "part long, serial long, parcel binary"))
         per_part = sorted(packed.groupBy("part").count().collect())
@@ -175,3 +169,16 @@ class Blocks:
 
         both = self._blocks.groupBy("address").cogroup(self.router.deliver(parcels))
         return both.applyInArrow(open_both, schema)
+
+
+def _full_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """A task's rows in blocks of which only the last is short, whatever the size of its batches."""
+    begun = []
+    for batch in filter(len, batches):
+        rows = pa.concat_tables([*begun, pa.table(batch)])
+        sizes = byte_lengths(rows["text"])
+        sizes += (rows.nbytes - sizes.sum()) // len(rows)
+        *full, last = bounded_slices(sizes, block_bytes)
+        yield from (rows[run] for run in full)
+        begun = [rows[last]]
+    yield from begun

@@ -11,8 +11,8 @@ The tokenizers library only normalises and pre-splits text, as the tokenizer fil
 import json
 import math
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -62,6 +62,18 @@ class Merges(NamedTuple):
         return False
 
 
+class PairMemo(dict):
+    """Remembers whether two tokens are compatible, under the key ``left << 32 | right``."""
+
+    def __init__(self, merges: Merges):
+        self._merges = merges
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        return self.setdefault(pair, self._merges.compatible(*divmod(pair, 1 << 32)))
+
+
 class Codec(NamedTuple):
     """A byte-level BPE tokenizer, in values that can be broadcast."""
 
@@ -75,7 +87,7 @@ class Codec(NamedTuple):
     separator: bytes
     cut: bool = False
 
-    def encode_word(self, word: str, compatible: Callable[[int, int], bool]) -> list[int]:
+    def encode_word(self, word: str, compatible: PairMemo) -> list[int]:
         if self.marks_word_ends:
             word = _at_word_end(word)
         # Per prefix: its last token, and the length of the prefix before that token.
@@ -83,7 +95,7 @@ class Codec(NamedTuple):
         for place, (token, length) in self.automaton.iter(word):
             if not last[place + 1]:
                 before = place + 1 - length
-                if not before or compatible(last[before][0], token):
+                if not before or compatible[last[before][0] << 32 | token]:
                     last[place + 1] = token, before
         ids, end = [], len(word)
         while end:
@@ -91,7 +103,7 @@ class Codec(NamedTuple):
             ids.append(token)
         return ids[::-1]
 
-    def encode(self, texts: list[str], compatible: Callable[[int, int], bool]) -> Iterator[list]:
+    def encode(self, texts: list[str], compatible: PairMemo) -> Iterator[list]:
         added = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)"
         split_added = re.compile(f"({added})").split
         for text in texts:
@@ -106,7 +118,7 @@ class Codec(NamedTuple):
             yield ids
 
     def batch_encoder(self) -> ChunkEncoder:
-        compatible = lru_cache(REMEMBERED_PAIRS)(Merges(*self.merges).compatible)
+        compatible = PairMemo(Merges(*self.merges))
         return ChunkEncoder(partial(self.encode, compatible=compatible), self.cut)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -148,7 +160,7 @@ def load_codec(path: str) -> Codec:
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
     splitting = library.normalizer, library.pre_tokenizer, added
     codec = Codec(tuple(merges), automaton, bool(suffix), *splitting, *_spellings(spec, added))
-    encode_plainly = partial(codec.encode, compatible=merges.compatible)
+    encode_plainly = partial(codec.encode, compatible=PairMemo(merges))
     return codec._replace(cut=cuts_are_safe(encode_plainly, spec["added_tokens"]))
 
 

@@ -15,10 +15,13 @@ from pyspark import Broadcast
 
 from cohortrisk.llm import arrays
 
-ENCODED_AT_ONCE = 2 << 20
+ENCODED_AT_ONCE = 2_500_000
 REMEMBERED_BYTES = 48 << 20
+MOST_PIECES = 256
 CHUNKS_PER_CALL = 512
 
+KNOWN = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
+
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
 # Has each kind of cut, in the surroundings that tokenizers are known to treat specially.
@@ -61,34 +64,34 @@ class ChunkEncoder:
 
     def __init__(self, encode: Encode, cut: bool):
         self._encode, self._cut = encode, cut
-        self._forget()
+        self._known = KNOWN.empty_table()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids as unsigned 32-bit integers, and the offsets of each text's."""
-        if self._chunks.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        known = self._known if self._known.nbytes <= REMEMBERED_BYTES else KNOWN.empty_table()
         distinct, places, offsets = split_chunks(texts, self._cut)
         # Looking up the many known chunks among the batch's few keeps the hash table small.
-        in_batch = pc.index_in(self._chunks, distinct)
-        entries = np.full(len(distinct), -1)
-        entries[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._chunks) + np.arange(len(new))
-        self._remember(distinct.take(new))
-        data, byte_offsets = arrays.text_bytes(self._ids.take(entries).take(places))
+        in_batch = pc.index_in(known["chunk"], distinct)
+        old = in_batch.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        learned = self._learn(distinct.take(new))
+        self._known = pa.concat_tables([known, learned])
+        if self._known["chunk"].num_chunks > MOST_PIECES:
+            self._known = self._known.combine_chunks()
+        recalled = known["ids"].filter(in_batch.is_valid())
+        ids = pa.concat_arrays(recalled.chunks + learned["ids"].chunks)
+        entries = np.empty(len(distinct), np.int32)
+        entries[np.append(old, new)] = np.arange(len(distinct))
+        data, byte_offsets = arrays.text_bytes(ids.take(entries[places]))
         return data.view(np.uint32), byte_offsets[offsets] // 4
 
-    def _remember(self, chunks: pa.Array) -> None:
+    def _learn(self, chunks: pa.Array) -> pa.Table:
         packed = [
             array("I", ids).tobytes()
             for start in range(0, len(chunks), CHUNKS_PER_CALL)
             for ids in self._encode(chunks[start : start + CHUNKS_PER_CALL].to_pylist())
         ]
-        all_ids = pa.concat_arrays([self._ids, pa.array(packed, pa.large_binary())])
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks]), all_ids
-
-    def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        return pa.table([chunks, packed], schema=KNOWN)
 
 
 def worker_encoder(shared: Broadcast, make: Callable[[object], ChunkEncoder]) -> ChunkEncoder:

@@ -15,6 +15,9 @@ from cohortrisk.sources.scratch import checkpoint, materialize
 # Text that a task works on at once. Working arrays take some tens of times as much memory.
 SLICE_BYTES = 1 << 20
 
+# Spark's own bound of 64 MB would be held several times over, by the JVM and by each worker.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # Once a result is in the shared folder, nothing needs the shuffles behind it again.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -75,8 +78,11 @@ def with_computed(
     """Add the columns of ``schema``, computed from ``inputs`` over Arrow batches.
 
     ``compute`` yields one array per new column for each run of rows, in order. Only the inputs
-    leave the JVM, and there is no shuffle.
+    leave the JVM, and there is no shuffle. A session that doesn't bound the bytes of an Arrow
+    batch gets ``BATCH_BYTES`` as its bound, which changes no result.
     """
+    conf = rows.sparkSession.conf
+    conf.set(BATCH_BYTES_SETTING, conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
     fields = StructType.fromDDL(schema)
     names = fields.names
 
