@@ -24,6 +24,7 @@ from cohortrisk.llm.frames import checkpointed
 from cohortrisk.sources.tables import from_records
 
 PARCELS = "address long, parcel binary"
+COMPRESSION_LEVEL = 2
 
 KEY_COUNTS = pa.schema(
     {"to": pa.int32(), "sender": pa.int32(), "key": pa.uint32(), "count": pa.uint32()}
@@ -41,7 +42,7 @@ def pack(rows: pa.Table | pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
         writer.write(rows)
-    return zstandard.compress(sink.getvalue(), 1)
+    return zstandard.compress(sink.getvalue(), COMPRESSION_LEVEL)
 
 
 def unpack(parcels: pa.Array | pa.ChunkedArray) -> pa.Table:
