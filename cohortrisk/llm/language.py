@@ -73,20 +73,17 @@ def fit_languages(
 
 
 def identify_languages(
-    docs: DataFrame,
-    model: LanguageModel,
-    *,
-    penalty: float = 8.0,
-    most_per_document: int = 4,
-    text_col: str = "text",
+    docs: DataFrame, model: LanguageModel, *, penalty: float = 8.0, text_col: str = "text"
 ) -> DataFrame:
     """Add ``languages``, the share of each language found; ``lang_pred``; and its share, ``score``.
 
     A further language must raise the log-likelihood by ``penalty`` times the logarithm of the
-    document's length in stretches. Texts of any length are read whole. A text that is null or has
-    no letter is ``und`` with score 0, as is every text if the model knows no language. Ties go to
-    the first language by name. Repeated rows are each scored, an empty table gives an empty one,
-    and columns named like the results are replaced.
+    document's length in stretches; nothing else limits their number.
+
+    Texts of any length are read whole. A text that is null or has no letter is ``und`` with score
+    0, as is every text if the model knows no language. Ties go to the first language by name.
+    Repeated rows are each scored, an empty table gives an empty one, and columns named like the
+    results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
     names = pa.array([UNDETERMINED, *model.languages])
@@ -96,7 +93,7 @@ def identify_languages(
             shares = np.zeros((len(batch), len(names)))
             if len(names) > 1:
                 stretches = _stretches(batch["text"], shared.value)
-                shares[:, 1:] = _select_languages(stretches, penalty, most_per_document).T
+                shares[:, 1:] = _select_languages(stretches, penalty).T
             shares *= np.asarray(batch["has_letter"])[:, None]
             rows, found = np.nonzero(shares)
             offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
@@ -176,6 +173,11 @@ class _Stretches(NamedTuple):
     lengths: np.ndarray
     offsets: np.ndarray
 
+    def of(self, documents: np.ndarray) -> "_Stretches":
+        counts = np.diff(self.offsets)[documents]
+        own = arrays.ranges(self.offsets[documents], counts)
+        return _Stretches(self.likelihoods[:, own], self.lengths[own], arrays.offsets_of(counts))
+
     def joint(self, shares: np.ndarray) -> np.ndarray:
         return np.repeat(shares, np.diff(self.offsets), axis=1) * self.likelihoods
 
@@ -205,19 +207,24 @@ def _stretches(texts: pa.Array, log_likelihoods: np.ndarray) -> _Stretches:
     return _Stretches(np.exp(sums - sums.max(axis=0)), lengths, arrays.offsets_of(counts))
 
 
-def _select_languages(stretches: _Stretches, penalty: float, most: int) -> np.ndarray:
+def _select_languages(stretches: _Stretches, penalty: float) -> np.ndarray:
     """Shares by language and document, for the set that greedy forward selection arrives at."""
     alone = stretches.per_document(np.log(stretches.likelihoods))
     numbers = np.arange(len(alone))[:, None]
     chosen = numbers == alone.argmax(axis=0)
     shares, likelihood = chosen.astype(float), alone.max(axis=0)
-    unrestricted, _ = stretches.estimate(np.ones_like(chosen))
+    unrestricted, ceiling = stretches.estimate(np.ones_like(chosen))
     cost = penalty * np.log1p(np.diff(stretches.offsets))
     promising = np.argsort(np.where(chosen, 1, -unrestricted), axis=0, kind="stable")
-    for candidate in promising[: min(most, len(alone)) - 1]:
-        widened = chosen | (numbers == candidate)
-        new_shares, new_likelihood = stretches.estimate(widened)
-        better = new_likelihood - cost > likelihood
-        chosen, shares = np.where(better, widened, chosen), np.where(better, new_shares, shares)
-        likelihood = np.where(better, new_likelihood, likelihood)
+    for candidate in promising[:-1]:
+        # A document is settled once not even all languages together would pay for one more.
+        unsettled = np.flatnonzero(ceiling - cost > likelihood)
+        if not len(unsettled):
+            break
+        widened = (chosen | (numbers == candidate))[:, unsettled]
+        new_shares, new_likelihood = stretches.of(unsettled).estimate(widened)
+        better = new_likelihood > (likelihood + cost)[unsettled]
+        grown = unsettled[better]
+        chosen[:, grown], shares[:, grown] = widened[:, better], new_shares[:, better]
+        likelihood[grown] = new_likelihood[better]
     return shares

@@ -53,6 +53,21 @@ def test_languages_and_their_proportions_are_recovered(spark, language_model):
         assert (row.score, row.lang_pred) == max(zip(row.languages.values(), row.languages))
 
 
+def test_a_document_may_mix_any_number_of_languages(spark):
+    dice = random.Random(20)
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx"]
+
+    def text(alphabet: str) -> str:
+        return " ".join("".join(dice.choices(alphabet, k=5)) for _ in range(300))
+
+    rows = [(text(alphabet), alphabet) for alphabet in alphabets]
+    model = fit_languages(from_records(spark, rows, "text string, lang string"))
+    mixed = [(count, " ".join(map(text, alphabets[:count]))) for count in (1, 7, 2, 8)]
+    for row in identify_languages(documents(spark, mixed, 1), model).collect():
+        even = dict.fromkeys(alphabets[: row.doc_id], 1 / row.doc_id)
+        assert row.languages == pytest.approx(even, abs=0.01)
+
+
 def test_the_penalty_keeps_a_stray_phrase_from_adding_a_language(spark, language_model):
     dice = random.Random(12)
     docs = documents(spark, [(1, prose(dice, 900) + " " + prose(dice, 4, "cc"))])
