@@ -34,6 +34,15 @@ class Stripes(NamedTuple):
     high: int
 
 
+class Remainders(NamedTuple):
+    """Splits a read by the remainder of the sum of integer columns, with null read as zero.
+
+    It needs no bounds, and the rows that share a common value of one column are still spread.
+    """
+
+    columns: tuple[str, ...]
+
+
 def error_summary(error: Exception) -> str:
     """The first line of what a failed Spark call had to say."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
@@ -85,10 +94,17 @@ class Database:
         with self._reporting(f"Could not write {table}"):
             rows.write.format("jdbc").mode("overwrite").save(url=self.url, dbtable=table, **options)
 
-    def query(self, spark: SparkSession, sql: str, stripes: Stripes | None = None) -> DataFrame:
+    def query(
+        self, spark: SparkSession, sql: str, stripes: Stripes | Remainders | None = None
+    ) -> DataFrame:
         """Run a query in the database. Give ``stripes`` to read a large result in parallel."""
-        options = {"fetchsize": 10_000, **self.options}
-        if stripes:
+        options, predicates = {"fetchsize": 10_000, **self.options}, None
+        if isinstance(stripes, Remainders):
+            parts = self.connections
+            terms = (f"MOD(COALESCE({self.quote(name)}, 0), {parts})" for name in stripes.columns)
+            remainder = f"ABS(MOD({' + '.join(terms)}, {parts}))"
+            predicates = [f"{remainder} = {part}" for part in range(parts)]
+        elif stripes:
             options.update(
                 partitionColumn=stripes.column,
                 lowerBound=stripes.low,
@@ -96,7 +112,7 @@ class Database:
                 numPartitions=self.connections,
             )
         with self._reporting("Could not query the database"):
-            return spark.read.format("jdbc").load(url=self.url, dbtable=f"({sql}) q", **options)
+            return spark.read.options(**options).jdbc(self.url, f"({sql}) q", predicates=predicates)
 
     def count_rows(self, spark: SparkSession, table: str) -> int:
         """A table's size, counted by the database."""

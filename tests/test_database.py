@@ -14,7 +14,13 @@ from cohortrisk.plans.publishing import (
     retry_failed_exports,
 )
 from cohortrisk.runtime import settings
-from cohortrisk.sources.database import Database, DatabaseError, Stripes, embedded_database
+from cohortrisk.sources.database import (
+    Database,
+    DatabaseError,
+    Remainders,
+    Stripes,
+    embedded_database,
+)
 from cohortrisk.sources.tables import from_records, read_table
 from tests.comparing import assert_same_rows
 
@@ -102,6 +108,15 @@ def test_a_striped_read_loses_nothing_beyond_its_bounds(spark, database):
     assert_same_rows(result.collect(), values)
 
 
+def test_a_read_by_remainders_spreads_a_common_value_and_loses_nothing(spark, database):
+    values = [(170, age) for age in range(80)] + [(None, None), (-3, 1), (2**31 - 1, 2**31 - 1)]
+    database.replace_table(from_records(spark, values, "height int, age int"), "people")
+    result = database.query(spark, "SELECT * FROM people", Remainders(("height", "age")))
+    parts = result.rdd.glom().collect()
+    assert len(parts) == database.connections and max(map(len, parts)) <= 11
+    assert_same_rows([row for part in parts for row in part], values)
+
+
 def test_named_queries_leave_their_tables_in_the_configured_database(
     spark, awkward_dir, database, sources
 ):
