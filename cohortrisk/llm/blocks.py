@@ -60,11 +60,15 @@ class Router(NamedTuple):
     places: int
     fan_out: int
 
+    @property
+    def hops(self) -> int:
+        """How many shuffles a row passes on its way."""
+        return max(1, math.ceil(math.log(self.places, self.fan_out)))
+
     def spans(self) -> list[int]:
         """How many neighbouring destinations share a parcel in each shuffle."""
-        hops = max(1, math.ceil(math.log(self.places, self.fan_out)))
-        radix = math.ceil(self.places ** (1 / hops))
-        return [radix**hop for hop in reversed(range(hops))]
+        radix = math.ceil(self.places ** (1 / self.hops))
+        return [radix**hop for hop in reversed(range(self.hops))]
 
     def place_of(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * np.uint64(self.places) >> 32).astype(np.int32)
@@ -81,7 +85,7 @@ class Router(NamedTuple):
 
     def deliver(self, parcels: DataFrame, hop: int = 1) -> GroupedData:
         """Sent parcels, grouped by their destination."""
-        if hop == len(self.spans()):
+        if hop == self.hops:
             return parcels.groupBy("address")
 
         def regroup(group):
@@ -132,6 +136,7 @@ class Blocks:
         """Count 64-bit hashes over all blocks.
 
         Returns parcels of ``KEY_COUNTS`` that tell each block the totals of its repeated hashes.
+        They are checkpointed, which frees the disk of the far larger shuffles of all keys.
         """
         router = self.router
 
@@ -153,7 +158,7 @@ class Blocks:
             return key_counts(senders[repeated], key[0].as_py(), keys[repeated], totals[repeated])
 
         counted = self._blocks.groupBy("address").applyInArrow(count_block, PARCELS)
-        return router.deliver(counted).applyInArrow(total_shard, PARCELS)
+        return checkpointed(router.deliver(counted).applyInArrow(total_shard, PARCELS))
 
     def receive(
         self,

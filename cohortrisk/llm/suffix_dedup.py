@@ -13,10 +13,13 @@ with another:
 Hashes only choose the shard; every match is decided on the bytes. Against skew, copies of a
 fragment within a block are settled before they are sent, and the windows of a crowded anchor are
 dealt over all shards one by one.
+
+Fragments take most of the disk, once for each shuffle on their way. So the anchors are worked off
+in as many waves as there are such shuffles, and each wave frees its disk before the next begins.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from cohortrisk.llm import arrays
 from cohortrisk.llm.blocks import KEY_COUNTS, PARCELS, Blocks, Layout, Router, unpack
-from cohortrisk.llm.frames import with_plain_names
+from cohortrisk.llm.frames import checkpointed, with_plain_names
 from cohortrisk.llm.suffix_index import SuffixLevels
 
 HASHED_AT_ONCE = 1 << 15
@@ -69,15 +72,18 @@ def find_repeats(
     plain = with_plain_names(docs, id_col, text_col)
     blocks = Blocks(plain, layout)
     router = blocks.router
+    counts = blocks.count_keys(lambda rows: _fragments(rows, min_bytes).anchors)
 
     def index_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, spans in _match_in_shard(batches, min_bytes):
             yield from router.send(spans, shard).to_batches()
 
-    counts = blocks.count_keys(lambda rows: _fragments(rows, min_bytes).anchors)
-    send = partial(_send_fragments, router, min_bytes, crowded_above)
-    fragments = blocks.receive(counts, KEY_COUNTS, send, PARCELS)
-    spans = router.deliver(fragments).applyInArrow(index_shard, PARCELS)
+    def spans_of(wave: int) -> DataFrame:
+        send = partial(_send_fragments, router, min_bytes, crowded_above, wave)
+        fragments = blocks.receive(counts, KEY_COUNTS, send, PARCELS)
+        return checkpointed(router.deliver(fragments).applyInArrow(index_shard, PARCELS))
+
+    spans = reduce(DataFrame.union, map(spans_of, range(router.hops)))
     schema = StructType([*plain.schema, *results])
     cut = blocks.receive(spans, SPANS, partial(_cut, whole_characters), schema)
     return cut.toDF(*docs.columns, *results.names)
@@ -160,9 +166,15 @@ def _fragments(rows: pa.Table, width: int) -> _Fragments:
 
 
 def _send_fragments(
-    router: Router, width: int, crowded_above: int, block: int, rows: pa.Table, counts: pa.Table
+    router: Router,
+    width: int,
+    crowded_above: int,
+    wave: int,
+    block: int,
+    rows: pa.Table,
+    counts: pa.Table,
 ) -> pa.Table:
-    """Parcels of a block's fragments that may occur in another document."""
+    """Parcels of a block's fragments that belong to a wave and may occur in another document."""
     data, offsets = arrays.text_bytes(rows["text"])
     raw, ids = data.tobytes(), rows["doc_id"].cast(pa.int64())
 
@@ -175,6 +187,7 @@ def _send_fragments(
         return pa.table(columns, schema=FRAGMENTS)
 
     found = _fragments(rows, width)
+    found = found.where(found.anchors % router.hops == wave)
     totals = router.totals(found.anchors, counts)
     is_shared, is_crowded = totals > found.counts_in_own_row(), totals > crowded_above
     usual, usual_copies = _split_copies(cut_out(found.where(is_shared & ~is_crowded)))
