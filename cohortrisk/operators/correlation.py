@@ -15,6 +15,9 @@ from cohortrisk.sources.tables import from_records
 
 MAX_BROADCAST_RANKS = 1_000_000
 
+# The working column that holds the partition a row was read in.
+ORIGIN = "origin_partition"
+
 SCHEMA = "column_a string, column_b string, exam_count bigint, pearson double, spearman double"
 
 
@@ -36,13 +39,11 @@ def correlations(
     row_count = summaries[0].rows if summaries else 0
     varying = [summary for summary in summaries if summary.distinct > 1]
 
-    centred = []
+    numbers, centred = numbers.withColumn(ORIGIN, F.spark_partition_id()), []
     for name, _, distinct, mean in varying:
-        table = ranks.where(F.col("name") == name).select("value", "rank")
-        table = table.toDF(name, f"{name}_rank")
-        # A larger table is joined by shuffle, in which adaptive execution splits common values.
-        table = F.broadcast(table) if distinct <= max_broadcast else table.hint("merge")
-        numbers = numbers.join(table, name)
+        # At most max_broadcast values have more rows than this.
+        common_above = 0 if distinct <= max_broadcast else row_count // (max_broadcast + 1) + 1
+        numbers = with_rank(numbers, name, ranks.where(F.col("name") == name), common_above)
         centred += [F.col(name) - mean, F.col(f"{name}_rank") - (row_count + 1) / 2]
 
     matrix = _cosines(numbers.select(*centred)) if centred else None
@@ -69,6 +70,30 @@ def mean_ranks(numbers: DataFrame) -> DataFrame:
         return materialize(ranked.select("name", "value", "rows", rank.alias("rank")), "ranks")
 
 
+def with_rank(numbers: DataFrame, name: str, ranks: DataFrame, common_above: int) -> DataFrame:
+    """Add ``<name>_rank`` from a column's part of ``mean_ranks``.
+
+    The ranks of values with more than ``common_above`` rows are broadcast, and the others are
+    joined by shuffle. In that, rows of a common value stay apart by their ``ORIGIN``.
+    """
+    rank, is_common = f"{name}_rank", F.col("rows") > common_above
+    common = ranks.where(is_common).select("value", "rank").toDF(name, rank)
+    numbers = numbers.join(F.broadcast(common), name, "left")
+    if not common_above:
+        return numbers
+    salt, rare_rank = f"{name}_salt", f"{name}_rare_rank"
+    rare = ranks.where(~is_common).select("value", F.lit(-1), "rank").toDF(name, salt, rare_rank)
+    # As a column of its own, the constant salt would be turned from a join key into a filter.
+    key = F.struct(name, salt).alias(salt)
+    return (
+        numbers.withColumn(salt, F.when(F.col(rank).isNull(), -1).otherwise(F.col(ORIGIN)))
+        .withColumn(salt, key)
+        .join(rare.select(key, rare_rank).hint("merge"), salt, "left")
+        .withColumn(rank, F.coalesce(rank, rare_rank))
+        .drop(salt, rare_rank)
+    )
+
+
 def _cosines(centred: DataFrame) -> np.ndarray:
     """The correlation matrix of columns whose mean is 0. Each task sums its rows' products."""
     width = len(centred.columns)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.bands import pressure_band
+from cohortrisk.functions.bands import AGE_BANDS, BMI_BANDS, PRESSURE_BANDS, pressure_band
 from cohortrisk.functions.columns import all_set, elapsed_days, round_half_up
 from cohortrisk.models import RiskModel
-from cohortrisk.operators.cleaning import is_complete
+from cohortrisk.operators.cleaning import is_complete, with_bands
 from cohortrisk.operators.latest import latest_per_key
 from cohortrisk.operators.ordered import with_previous
-from cohortrisk.schemas import FEATURES, LABEL
+from cohortrisk.schemas import FACTORS, FEATURES, LABEL
 
 EXAM_ORDER = ("examined_at", "id")
 
@@ -26,6 +26,27 @@ def latest_exams(cleaned: DataFrame) -> DataFrame:
     return latest_per_key(needed, ["patient_id"], EXAM_ORDER)
 
 
+def latest_categories(cleaned: DataFrame) -> DataFrame:
+    """The bands, factors and label of each of ``latest_exams``.
+
+    They are sorted and shuffled as one short array of codes, without the measurements.
+    """
+    bands = {"age_group": AGE_BANDS, "bmi_category": BMI_BANDS, "bp_category": PRESSURE_BANDS}
+    labels = {name: F.lit(list(each)) for name, each in bands.items()}
+    numbers = {name: F.array_position(labels[name], F.col(name)).cast("int") for name in bands}
+    names = [*bands, *FACTORS, LABEL]
+    coded = (
+        with_bands(cleaned.where(F.col("patient_id").isNotNull()))
+        .withColumns(numbers)
+        .select("patient_id", *EXAM_ORDER, F.array(*names).alias("codes"))
+    )
+    return (
+        latest_per_key(coded, ["patient_id"], EXAM_ORDER)
+        .select(*(F.col("codes")[place].alias(name) for place, name in enumerate(names)))
+        .withColumns({name: F.element_at(labels[name], F.col(name)) for name in bands})
+    )
+
+
 def band_transitions(cleaned: DataFrame) -> DataFrame:
     """How patients move between pressure stages from each examination to their next."""
     visit = F.struct(pressure_band().alias("band"), F.col(LABEL).alias("label"), "examined_at")

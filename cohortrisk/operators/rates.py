@@ -81,8 +81,18 @@ def tally_reports(
     reports: Sequence[Report] = REPORTS,
 ) -> DataFrame:
     """Additive counts per ``report`` and ``category`` (as text), within the groups of ``by``."""
+    return tally_categories(with_bands(cleaned), counts, by, reports)
+
+
+def tally_categories(
+    banded: DataFrame,
+    counts: Mapping[str, Column] | None = None,
+    by: Sequence[str] = (),
+    reports: Sequence[Report] = REPORTS,
+) -> DataFrame:
+    """``tally_reports`` for records that have their bands already."""
     counts = counts or people_counts()
-    combinations = tally(with_bands(cleaned), [*by, *(each.column for each in reports)], counts)
+    combinations = tally(banded, [*by, *(each.column for each in reports)], counts)
     categories = [F.col(each.column).cast("string").alias(each.name) for each in reports]
     return (
         combinations.unpivot([*by, *counts], categories, "report", "category")

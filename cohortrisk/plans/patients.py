@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortrisk.operators.imputation import impute_features
 from cohortrisk.operators.patients import (
     band_transitions,
-    latest_exams,
+    latest_categories,
     outreach_list,
     risk_changes,
 )
-from cohortrisk.operators.rates import all_reports
+from cohortrisk.operators.rates import tally_categories, with_rate
 from cohortrisk.operators.requests import valid_requests
 from cohortrisk.operators.survival import onset_curves
 from cohortrisk.plans import shared_sql as sql
@@ -19,7 +19,7 @@ from cohortrisk.sources.tables import load
 
 def latest_exam_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine reports counted in people, by each patient's latest plausible examination."""
-    return all_reports(latest_exams(cleaned_exams(spark, data_dir)))
+    return with_rate(tally_categories(latest_categories(cleaned_exams(spark, data_dir))))
 
 
 def pressure_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

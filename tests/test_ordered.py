@@ -7,9 +7,10 @@ from itertools import accumulate
 import pandas as pd
 import pytest
 
-from cohortrisk.operators.correlation import correlations
+from cohortrisk.operators.correlation import ORIGIN, correlations, mean_ranks, with_rank
 from cohortrisk.operators.ordered import plan_slices, with_previous, with_sum_before
 from cohortrisk.plans.catalog import QUERIES, equivalent_sql
+from cohortrisk.runtime import settings
 from cohortrisk.sources.tables import from_records
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.executed import files_read
@@ -115,3 +116,15 @@ def test_rank_correlation_with_many_values_and_heavy_ties(spark, max_broadcast):
     pearson, spearman = (frame.corr(method).loc["a", "b"] for method in ("pearson", "spearman"))
     constant = [(name, "c", 30_000, None, None) for name in "ab"]
     assert_same_rows(result, [("a", "b", 30_000, pearson, spearman), *constant])
+
+
+def test_the_rows_of_a_common_value_are_ranked_in_many_tasks(spark):
+    numbers = spark.range(0, 9_000, 1, 32).selectExpr("if(id % 2 = 0, -1D, id) AS a")
+    ranks = mean_ranks(numbers)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = numbers.selectExpr("a", f"spark_partition_id() AS {ORIGIN}")
+        ranked = with_rank(placed, "a", ranks, 100)
+        rows = ranked.selectExpr("a", "a_rank", "spark_partition_id() AS task").collect()
+    assert len(rows) == 9_000
+    assert all(row.a_rank == (2_250.5 if row.a < 0 else 4_501 + row.a // 2) for row in rows)
+    assert len({row.task for row in rows if row.a < 0}) > 4
