@@ -68,16 +68,15 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """The documents with ``n_shingles`` and ``text_id``, the smallest id with the same text."""
-        return self._per_document(self._sets.select("digest", "size", "first_id"), "text_id")
+        texts = self._sets.select("digest", "size", "first_id")
+        return self._per_document(texts, "text_id", self._id)
 
     def pairs(self) -> DataFrame:
         """Every link between different texts: two ``text_id``s, their overlap and similarity.
 
         A group of near copies has quadratically many; ``components`` avoids listing them.
         """
-        postings = self._postings(self._sets)
-        candidates = self._candidates(postings, postings, F.col("a.node") < F.col("b.node"))
-        links = self._verify(stored(candidates, "candidates"))
+        links = self._links()
         for side in "ab":
             names = side, f"id_{side}", f"size_{side}"
             links = links.join(self._sets.select("node", "first_id", "size").toDF(*names), side)
@@ -89,10 +88,28 @@ class JaccardJoin:
             (F.col("overlap") / union).alias("similarity"),
         )
 
+    def link_counts(self) -> DataFrame:
+        """The documents with ``n_shingles`` and ``n_links``, the number of rows linked to each.
+
+        Exact copies are counted without being paired. Near copies cost what they do in ``pairs``.
+        """
+        copies = self._docs.groupBy(_digest(self._text).alias("digest")).count()
+        texts = stored(self._sets.select("node", "digest", "size").join(copies, "digest"), "copies")
+        near = (
+            self._links()
+            .selectExpr("stack(2, a, b, b, a) AS (node, partner)")
+            .join(texts.selectExpr("node AS partner", "count"), "partner")
+            .groupBy("node")
+            .agg(F.sum("count").alias("near"))
+        )
+        total = F.col("count") - 1 + F.coalesce("near", F.lit(0))
+        counted = texts.join(near, "node", "left").select("digest", "size", total)
+        return self._per_document(counted, "n_links", F.lit(0))
+
     def components(self) -> DataFrame:
         """The documents with ``n_shingles`` and ``component_id``, the least id links reach."""
         leaders = self._with_leaders().select("digest", "size", "leader.first_id")
-        return self._per_document(stored(leaders, "text-components"), "component_id")
+        return self._per_document(stored(leaders, "text-components"), "component_id", self._id)
 
     def deduplicated(self) -> DataFrame:
         """One row per component, that with the smallest id, and once each row without words."""
@@ -112,14 +129,17 @@ class JaccardJoin:
             .drop(key, leads)
         )
 
-    def _per_document(self, texts: DataFrame, id_name: str) -> DataFrame:
-        """Give each document the size and the id that ``texts`` lists for its digest."""
-        names = [unused_name(self._docs, name) for name in ("digest", "set_size", "class_id")]
-        _, size, class_id = map(F.col, names)
-        results = {
-            "n_shingles": F.coalesce(size, F.lit(0)),
-            id_name: F.coalesce(class_id, self._id),
-        }
+    def _links(self) -> DataFrame:
+        """Every link between two nodes, once."""
+        postings = self._postings(self._sets)
+        candidates = self._candidates(postings, postings, F.col("a.node") < F.col("b.node"))
+        return self._verify(stored(candidates, "candidates"))
+
+    def _per_document(self, texts: DataFrame, result: str, if_wordless: Column) -> DataFrame:
+        """Give each document the size and the value that ``texts`` lists for its digest."""
+        names = [unused_name(self._docs, name) for name in ("digest", "set_size", "found")]
+        _, size, value = map(F.col, names)
+        results = {"n_shingles": F.coalesce(size, F.lit(0)), result: F.coalesce(value, if_wordless)}
         keyed = self._docs.withColumn(names[0], _digest(self._text))
         return keyed.join(texts.toDF(*names), names[0], "left").withColumns(results).drop(*names)
 

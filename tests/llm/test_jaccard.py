@@ -53,6 +53,8 @@ def test_pairs_and_components_are_exact(spark, rows, percent, width, layout):
     firsts = {row.text_id for row in join.membership().collect()}
     between_texts = [(*pair, overlap) for pair, overlap in links.items() if set(pair) <= firsts]
     assert_same_rows(join.pairs().drop("similarity").collect(), between_texts)
+    degrees = [(id, sum(id in pair for pair in links)) for id, _ in rows]
+    assert_same_rows(join.link_counts()["doc_id", "n_links"].collect(), degrees)
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
@@ -82,10 +84,14 @@ def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     assert_same_rows(kept["doc_id", "text"].collect(), expected)
     assert kept.columns == docs.columns
     assert_carried_along(join.membership(), docs, "n_shingles", "text_id")
+    counted = join.link_counts()
+    assert sorted(row.n_links for row in counted.collect()) == [0] * 4 + [3] * 4
+    assert_carried_along(counted, docs, "n_shingles", "n_links")
 
 
 def test_an_empty_table_gives_an_empty_one(spark):
-    assert JaccardJoin(documents(spark, [])).components().collect() == []
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().collect() == join.link_counts().collect() == []
 
 
 def test_components_of_a_long_path_and_a_star(spark):
