@@ -20,6 +20,7 @@ from cohortrisk.operators.requests import FORM_DEFAULTS
 from cohortrisk.operators.sql import run_sql
 from cohortrisk.plans.catalog import QUERIES
 from cohortrisk.schemas import FEATURES, TABLES
+from cohortrisk.sources import batch_tables
 from cohortrisk.sources.database import Database, DatabaseError, error_summary
 from cohortrisk.sources.tables import read_table, replace_table
 from cohortrisk.sources.text_files import read_numbered_lines, read_record_lines
@@ -150,6 +151,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     _deliver(job.result(), args.job, args)
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that a streaming job has added to a table since the last time."""
+    print(f"Merged {batch_tables.compact(spark, args.table)} batches")
+
+
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run your own SQL, in which cardio_table names the cleaned table."""
     _deliver(run_sql(read_table(spark, args.cleaned_table), args.statement), "sql_result", args)
@@ -210,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--model")
     sub.add_argument("--files-per-batch", type=int)
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command("compact", compact, "table")
     command("sql", sql, "cleaned_table", "statement", parents=[result])
     sub = command("query", query, parents=[result], formatter_class=argparse.RawTextHelpFormatter)
     sub.add_argument("name", choices=QUERIES, metavar="name")

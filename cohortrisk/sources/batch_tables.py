@@ -7,6 +7,7 @@ for other rows is an error. One application writes to a table at a time.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ class BatchTable:
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """What one batch wrote."""
-        return self._read(commit for commit in self.commits() if commit.batch_no == batch_no)
+        own = [each for each in self.commits() if each.first_no == each.batch_no == batch_no]
+        return self._read(own)
 
     def _read(self, commits: Iterable[Commit]) -> DataFrame:
         paths = [commit.path for commit in commits]
@@ -64,8 +66,7 @@ class BatchTable:
             raise ValueError(f"Batch numbers must rise from 0, so {batch_no} comes too late")
         # A write that raises may yet have completed, so what is stored is unknown until it returns.
         self._written = None
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(commit.path)
+        _write(rows, commit)
         self._written = [*earlier, commit]
 
 
@@ -92,7 +93,8 @@ class UpsertTable:
     def upsert(self, batch_no: int, rows: DataFrame, fingerprint: str = "") -> None:
         """Store rows, at most one per key."""
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        periods, rest = divmod(len(self.versions.commits()) + 1, self.snapshot_every)
+        earlier = {commit.batch_no for commit in self.versions.commits()}
+        periods, rest = divmod(len(earlier) + 1, self.snapshot_every)
         if rest or periods.bit_count() > 1:
             self.versions.append(batch_no, rows, fingerprint)
         else:
@@ -111,3 +113,27 @@ class UpsertTable:
         """The rows that one batch upserted."""
         written = self.versions.read_batch(batch_no)
         return written.where(F.col("batch_no") == batch_no).drop("batch_no")
+
+
+def compact(spark: SparkSession, path: str) -> int:
+    """Copy the batches since the last compaction or snapshot into one folder of full-sized files.
+
+    Returns the number of those batches. Each row is copied once, however often this runs. Readers
+    take the new folder as soon as it is complete. Nothing is removed, so the table's writer can
+    go on meanwhile.
+    """
+    commits = in_force(list_commits(spark, path))
+    if not commits:
+        raise ValueError(f"{path} holds no complete batch")
+    loose = list(takewhile(lambda c: c.first_no == c.batch_no and not c.is_snapshot, commits[::-1]))
+    if len(loose) < 2:
+        return 0
+    newest, oldest = loose[0], loose[-1]
+    merged = new_commit(path, newest.batch_no, False, newest.fingerprint, oldest.batch_no)
+    _write(spark.read.parquet(*(commit.path for commit in loose)).hint("rebalance"), merged)
+    return len(loose)
+
+
+def _write(rows: DataFrame, commit: Commit) -> None:
+    marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marking.parquet(commit.path)

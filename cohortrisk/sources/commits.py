@@ -1,7 +1,7 @@
 """The folders of a table that takes numbered batches. Only those marked complete count."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -9,23 +9,31 @@ from pyspark.sql import SparkSession
 
 from cohortrisk.sources.files import matching
 
-FOLDER_NAME = re.compile(r"(\d+)-(batch|snapshot)-(?:(\w*)-)?\w+")
+FOLDER_NAME = re.compile(r"(?:(\d+)-to-)?(\d+)-(batch|snapshot)-(?:(\w*)-)?\w+")
 GLOB_CHARACTERS = r"[\\*?\[\]{}]"
 
 
 class Commit(NamedTuple):
-    """A complete folder. A snapshot holds the whole table and supersedes all earlier folders."""
+    """A complete folder: what one batch wrote, or those from ``first_no`` on once compacted.
+
+    A snapshot holds the whole table and supersedes all earlier folders.
+    """
 
     batch_no: int
+    first_no: int
     is_snapshot: bool
     fingerprint: str
     path: str
 
 
-def new_commit(table: str, batch_no: int, is_snapshot: bool, fingerprint: str) -> Commit:
+def new_commit(
+    table: str, batch_no: int, is_snapshot: bool, fingerprint: str, first_no: int | None = None
+) -> Commit:
+    first_no = batch_no if first_no is None else first_no
+    numbers = "-to-".join(f"{number:08d}" for number in sorted({first_no, batch_no}))
     kind = "snapshot" if is_snapshot else "batch"
-    name = "-".join(filter(None, [f"{batch_no:08d}", kind, fingerprint, uuid4().hex]))
-    return Commit(batch_no, is_snapshot, fingerprint, f"{table}/{name}")
+    name = "-".join(filter(None, [numbers, kind, fingerprint, uuid4().hex]))
+    return Commit(batch_no, first_no, is_snapshot, fingerprint, f"{table}/{name}")
 
 
 def list_commits(spark: SparkSession, table: str) -> list[Commit]:
@@ -34,11 +42,18 @@ def list_commits(spark: SparkSession, table: str) -> list[Commit]:
     for marker in matching(spark, f"{literal}/*-{{batch,snapshot}}-*/_SUCCESS"):
         folder = marker.rpartition("/")[0]
         if parts := FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
-            commit = Commit(int(parts[1]), parts[2] == "snapshot", parts[3] or "", folder)
-            found.setdefault(commit.batch_no, commit)
+            first, last, kind, fingerprint = parts.groups("")
+            numbers = int(last), int(first or last)
+            found.setdefault(numbers, Commit(*numbers, kind == "snapshot", fingerprint, folder))
     return sorted(found.values())
 
 
-def in_force(commits: Sequence[Commit]) -> Sequence[Commit]:
-    """The commits from the latest snapshot on."""
-    return commits[max((at for at, each in enumerate(commits) if each.is_snapshot), default=0) :]
+def in_force(commits: Iterable[Commit]) -> list[Commit]:
+    """Commits that hold each batch from the latest snapshot on once, compacted where possible."""
+    chosen = []
+    for commit in sorted(commits, key=lambda each: (-each.batch_no, each.first_no)):
+        if not chosen or commit.batch_no < chosen[-1].first_no:
+            chosen.append(commit)
+            if commit.is_snapshot:
+                break
+    return chosen[::-1]

@@ -76,6 +76,17 @@ def test_a_streaming_job(run, small_dir, tmp_path):
     assert "[smoking]" in run(*command, "--model", table_path(small_dir, "forest_trees"))
 
 
+def test_a_stream_resumes_after_its_table_is_compacted(spark, run, small_dir, tmp_path):
+    inbox, answers = tmp_path / "inbox", str(tmp_path / "job" / "assessments")
+    model = table_path(small_dir, "forest_trees")
+    assert "no complete batch" in run("compact", answers, status=1)
+    for number, merged in enumerate([0, 2, 0]):
+        write_rows(inbox / f"{number}.parquet", "score_requests", [request(number)])
+        run("stream", "assess", tmp_path / "job", inbox, "--model", model)
+        assert f"Merged {merged} batches" in run("compact", answers)
+    assert sorted(row.request_id for row in read_table(spark, answers).collect()) == [0, 1, 2]
+
+
 def test_a_named_query_is_stored_whole(spark, run, small_dir, tmp_path):
     run("query", "risk_by_age", small_dir, "--rows", 1, "--output-dir", tmp_path)
     assert read_table(spark, table_path(tmp_path, "risk_by_age")).count() == 4

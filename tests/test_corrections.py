@@ -10,9 +10,10 @@ from cohortrisk.operators.cleaning import clean
 from cohortrisk.operators.rates import all_reports
 from cohortrisk.plans.corrections import REFRESH_REPORTS_AFTER_CORRECTIONS_SQL
 from cohortrisk.sources.arrivals import split_by_arrival
-from cohortrisk.sources.batch_tables import BatchTable, UpsertTable
+from cohortrisk.sources.batch_tables import BatchTable, UpsertTable, compact
+from cohortrisk.sources.commits import in_force, new_commit
 from cohortrisk.sources.database import SPARK_ERRORS
-from cohortrisk.sources.tables import from_records, load
+from cohortrisk.sources.tables import from_records, load, read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.executed import files_read
 from tests.made_up import correction, exam, table
@@ -57,6 +58,40 @@ def test_snapshots_change_what_is_read_but_not_the_rows(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in stored.read().inputFiles()}) == 2
 
 
+def test_compaction_copies_each_batch_once_and_changes_no_row(spark, tmp_path):
+    path = str(tmp_path)
+    writer = BatchTable(spark, path, "id bigint")
+    for batch_no in range(6):
+        writer.append(batch_no, spark.range(10 * batch_no, 10 * batch_no + 10), f"rows{batch_no}")
+        if batch_no % 3 == 2:
+            assert [compact(spark, path), compact(spark, path)] == [3, 0]
+    assert len(read_table(spark, path).inputFiles()) == 2
+    resumed = BatchTable(spark, path, "id bigint")
+    resumed.append(5, spark.range(50, 60), "rows5")
+    resumed.append(6, spark.range(60, 70))
+    for rows, expected in [
+        (read_table(spark, path), range(70)),
+        (resumed.read(before=5), range(50)),
+        (resumed.read_batch(5), range(50, 60)),
+    ]:
+        assert sorted(row.id for row in rows.collect()) == list(expected)
+
+
+def test_compaction_stops_at_a_snapshot(spark, tmp_path):
+    numbers = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch_no, write in enumerate([numbers.append, numbers.replace, *[numbers.append] * 2]):
+        write(batch_no, spark.range(batch_no, batch_no + 1))
+    assert compact(spark, str(tmp_path)) == 2
+    assert sorted(row.id for row in read_table(spark, str(tmp_path)).collect()) == [1, 2, 3]
+
+
+def test_overlapping_compactions_double_no_batch():
+    spans = [*((number, number) for number in range(5)), (0, 2), (2, 3)]
+    commits = [new_commit("table", last, False, "", first) for first, last in spans]
+    chosen = [(commit.first_no, commit.batch_no) for commit in in_force(commits)]
+    assert chosen == [(0, 0), (1, 1), (2, 3), (4, 4)]
+
+
 def test_arrival_batches_are_consecutive_and_complete(spark, small_dir):
     rows = load(spark, small_dir, "exam_corrections")
     batches = [[row.received_at for row in batch.collect()] for batch in split_by_arrival(rows, 4)]
