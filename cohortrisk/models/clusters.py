@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.columns import all_set, lookup, percent
 from cohortrisk.operators.splits import SEED
 from cohortrisk.schemas import LABEL
-from cohortrisk.sources.scratch import materialize
+from cohortrisk.sources.scratch import checkpoint, materialize
 from cohortrisk.sources.tables import from_records
 
 MEASURES = ("age_years", "bmi", "ap_hi", "ap_lo")
@@ -36,7 +36,9 @@ def cluster_exams(cleaned: DataFrame, clusters: int = 5, seed: int = SEED) -> Da
         return from_records(cleaned.sparkSession, [], SCHEMA)
     points, vector = _standardised(rows), array_to_vector(F.array(*MEASURES))
     # The many passes of the fit go over each distinct point once, weighted by its examinations.
-    weighted = points.groupBy(*MEASURES).count().withColumn("features", vector)
+    # MLlib reads them twice and pairs points with their lengths by position. A shuffle between
+    # executors gives another order each time, so they are stored first.
+    weighted = checkpoint(points.groupBy(*MEASURES).count()).withColumn("features", vector)
     # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
     k_means = KMeans(
         k=clusters, seed=seed, solver="row", weightCol="count", predictionCol="cluster"

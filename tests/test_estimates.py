@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from cohortrisk.models import clusters
@@ -205,6 +206,16 @@ def test_clusters_have_settled_and_are_numbered_by_pressure(spark, data_dir):
     assert np.allclose(risks, result.cluster_risk_pct)
 
 
+def test_clusters_settle_when_every_read_of_a_shuffle_has_another_order(spark, monkeypatch):
+    count, chance = GroupedData.count, F.expr("java_method('java.lang.Math', 'random')")
+    monkeypatch.setattr(GroupedData, "count", lambda rows: count(rows).sortWithinPartitions(chance))
+    monkeypatch.setattr(clusters, "EFFORTS", [{"tol": 1e-6, "maxIter": 60}])
+    measures = [F.exp(F.randn(seed)).alias(name) for seed, name in enumerate(MEASURES)]
+    rows = spark.range(0, 2_000, 1, 2).select("id", F.lit(0).alias("cardio"), *measures)
+    result = cluster_exams(rows).toPandas()
+    assert len(result) == 2_000 and set(result.cluster_no) == {1, 2, 3, 4, 5}
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_a_few_points_among_many_equal_ones_get_their_own_clusters(spark, distinct):
     odd = [{"age": 10**9}, {"ap_hi": 116}, {"age": 20_400}, {"age": 40_000}][: distinct - 1]
