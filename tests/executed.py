@@ -1,5 +1,9 @@
 """What Spark really did for a DataFrame that has been collected."""
 
+from contextlib import contextmanager, suppress
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 
@@ -18,3 +22,21 @@ def files_read(rows: DataFrame) -> list[int]:
         return [count for place in range(children.size()) for count in below(children.apply(place))]
 
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def bytes_read_by_stage(spark):
+    """Fills a list with what each stage of a block has read from files and from the cache."""
+    context, tag, read = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield read
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    for job in inner.statusTracker().getJobIdsForTag(tag):
+        for stage in context.statusTracker().getJobInfo(job).stageIds:
+            # A long session forgets stages, the skipped ones first.
+            with suppress(Py4JJavaError):
+                read.append(inner.statusStore().lastStageAttempt(stage).inputBytes())
