@@ -38,7 +38,7 @@ def train_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_path(spark, "training")
     cleaned_path = stored_cleaned_exams(spark, data_dir, output_dir, "id")
     result = train(spark, cleaned_path, f"{output_dir}/{MODEL_FOLDER}")
-    return result.holdout.model.score(result.holdout.rows).select(
+    return result.holdout.model.in_bulk.score(result.holdout.rows).select(
         "id",
         LABEL,
         "split",

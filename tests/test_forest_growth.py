@@ -66,6 +66,17 @@ def test_what_a_fit_keeps_per_row_does_not_grow_with_the_trees(spark):
     assert 0 < max(read) < 20 * 20_000
 
 
+@pytest.mark.parametrize("count", [2, 3_000])
+def test_scores_in_bulk_equal_those_of_the_mllib_model(spark, count):
+    kinds = {"gender": F.col("gender") > 0, "bmi": (F.col("bmi") / 7).cast("decimal(5, 2)")}
+    rows = noisy_examples(spark, count).withColumns(kinds | {"cardio": F.expr("int(id % 3 > 0)")})
+    model = fit(random_forest(30, 4), rows, ["bmi", "id", "gender"])
+    rows = rows.withColumn("bmi", F.when(F.col("id") != 1, F.col("bmi")))
+    plain, in_bulk = (each.score(rows).toPandas().probability for each in (model, model.in_bulk))
+    assert model.in_bulk is not model and plain.isna().sum() == 1
+    assert np.allclose(plain, in_bulk, rtol=0, atol=1e-12, equal_nan=True)
+
+
 def test_other_settings_of_a_forest_are_still_followed(spark):
     forest = random_forest(2, 3).setMinInstancesPerNode(1_000)
     assert fit(forest, noisy_examples(spark, 500)).classifier.totalNumNodes == 2
@@ -82,6 +93,7 @@ def test_a_value_that_cannot_be_learnt_from_is_an_error(spark, name, value):
     "query",
     [
         training.trained_forest_importances,
+        training.train_risk_forest,
     ],
 )
 def test_no_job_keeps_a_weight_per_row_and_tree(spark, medium_dir, monkeypatch, query):
