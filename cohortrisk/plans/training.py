@@ -78,7 +78,7 @@ def train_save_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = scratch_path(spark, MODEL_FOLDER)
     fitted = _fit_forest(spark, data_dir)
     fitted.save(spark, model_path)
-    before = fitted.score(arrange(distinct_requests(spark, data_dir)))
+    before = fitted.in_bulk.score(arrange(distinct_requests(spark, data_dir)))
     before = before.withColumn("before_save_pct", F.col("probability") * 100).drop("probability")
     return with_answer(FittedModel.load(spark, model_path).score(before)).select(
         "request_id",

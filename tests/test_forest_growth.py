@@ -96,6 +96,7 @@ def test_a_value_that_cannot_be_learnt_from_is_an_error(spark, name, value):
         training.train_risk_forest,
         training.train_on_table_features,
         training.deploy_trained_forest,
+        training.train_save_and_serve,
     ],
 )
 def test_no_job_keeps_a_weight_per_row_and_tree(spark, medium_dir, monkeypatch, query):
