@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.advice import verdict
 from cohortrisk.functions.columns import month_of
 from cohortrisk.models import RiskModel
-from cohortrisk.models.stored_forest import StoredForest
+from cohortrisk.models.stored_forest import IndexedForest
 from cohortrisk.operators.cleaning import with_bands
 from cohortrisk.operators.metrics import CONFUSION, classifier_metrics, thinned_auc
 from cohortrisk.operators.requests import with_diagnosis
@@ -20,7 +20,7 @@ def score_side_by_side(models: Mapping[str, RiskModel], rows: DataFrame) -> Data
     """Add each model's probability as a column named by its key, with at most one Python call."""
     forests = {}
     for column, model in models.items():
-        if isinstance(model, StoredForest):
+        if isinstance(model, IndexedForest):
             forests[column] = model.probability()
         else:
             rows = model.score(rows).withColumnRenamed("probability", column)

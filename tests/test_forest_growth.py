@@ -97,6 +97,7 @@ def test_a_value_that_cannot_be_learnt_from_is_an_error(spark, name, value):
         training.train_on_table_features,
         training.deploy_trained_forest,
         training.train_save_and_serve,
+        training.retrain_with_outcomes,
     ],
 )
 def test_no_job_keeps_a_weight_per_row_and_tree(spark, medium_dir, monkeypatch, query):
