@@ -93,7 +93,8 @@ def compare_on_holdout(
     rows = lay_out(examples.withColumn("split", side()), "id", "split")
     training = rows.where(F.col("split") == "train")
     fitted = concurrently(rows.sparkSession, lambda each: fit(each, training), estimators.values())
-    scored = score_with_each(dict(zip(estimators, fitted, strict=True)), rows)
+    models = {name: model.in_bulk for name, model in zip(estimators, fitted, strict=True)}
+    scored = score_with_each(models, rows)
     scored = materialize(scored.select("model_name", "id", LABEL, "split", "probability"), "scores")
     metrics = classifier_metrics(scored.where(F.col("split") == "test"), ["model_name"])
     areas = dict.fromkeys(estimators) | dict(metrics.select("model_name", "auc_pct").collect())

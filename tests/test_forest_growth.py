@@ -8,8 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cohortrisk.models import forest_growth
-from cohortrisk.models.classifiers import fit, random_forest
+from cohortrisk.models import classifiers, forest_growth
+from cohortrisk.models.classifiers import fit, lay_out, random_forest
 from cohortrisk.models.forest_growth import grow_forest
 from cohortrisk.models.split_counts import Bootstrap
 from cohortrisk.plans import training
@@ -77,6 +77,13 @@ def test_scores_in_bulk_equal_those_of_the_mllib_model(spark, count):
     assert np.allclose(plain, in_bulk, rtol=0, atol=1e-12, equal_nan=True)
 
 
+def test_a_larger_table_gets_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_TASK_ROWS", 100)
+    rows = lay_out(noisy_examples(spark, 2_000))
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 2_000 and max(sizes) <= 100
+
+
 def test_other_settings_of_a_forest_are_still_followed(spark):
     forest = random_forest(2, 3).setMinInstancesPerNode(1_000)
     assert fit(forest, noisy_examples(spark, 500)).classifier.totalNumNodes == 2
@@ -98,6 +105,7 @@ def test_a_value_that_cannot_be_learnt_from_is_an_error(spark, name, value):
         training.deploy_trained_forest,
         training.train_save_and_serve,
         training.retrain_with_outcomes,
+        training.compare_classifiers,
     ],
 )
 def test_no_job_keeps_a_weight_per_row_and_tree(spark, medium_dir, monkeypatch, query):
