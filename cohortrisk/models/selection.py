@@ -14,6 +14,7 @@ from cohortrisk.models.classifiers import (
     FittedModel,
     boosted_trees,
     fit,
+    fit_forests,
     lay_out,
     logistic_regression,
     random_forest,
@@ -54,21 +55,20 @@ def cross_validate_forest(
     rows = lay_out(examples.withColumn("fold", fold(folds)), "fold")
     sizes = dict.fromkeys(range(1, folds + 1), 0) | dict(rows.groupBy("fold").count().collect())
     total = sum(sizes.values())
+    settings = sorted(product(tree_counts, depths))
 
-    def held_out_area(trial: tuple[tuple[int, int], int]) -> float | None:
-        setting, fold_no = trial
+    def held_out_areas(fold_no: int) -> dict[str, float | None]:
         if sizes[fold_no] in (0, total):
-            return None
+            return {}
         is_held_out = F.col("fold") == fold_no
-        model = fit(random_forest(*setting), rows.where(~is_held_out))
-        metrics = classifier_metrics(model.score(rows.where(is_held_out)))
-        return metrics.select(F.col("auc_pct") / 100).first()[0]
-
-    settings = sorted(product(tree_counts, depths))
-    # The largest fits go first, and the smaller ones fill the gaps that they leave.
-    trials = sorted(product(settings, sizes), reverse=True)
-    found = concurrently(spark, held_out_area, trials, fits_at_once)
-    areas = dict(sorted(zip(trials, found, strict=True)))
+        fitted = fit_forests(settings, rows.where(~is_held_out))
+        models = {str(each): model.in_bulk for each, model in zip(settings, fitted, strict=True)}
+        scored = score_with_each(models, rows.where(is_held_out))
+        metrics = classifier_metrics(scored, ["model_name"])
+        return dict(metrics.select("model_name", F.col("auc_pct") / 100).collect())
+
+    found = dict(zip(sizes, concurrently(spark, held_out_areas, sizes, fits_at_once), strict=True))
+    areas = {(each, no): found[no].get(str(each)) for each, no in product(settings, sizes)}
     means = {each: _mean([areas[each, fold_no] for fold_no in sizes]) for each in settings}
     best = max(settings, key=lambda setting: means[setting] or 0.0)
     table = [

@@ -9,8 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cohortrisk.models import classifiers, forest_growth
-from cohortrisk.models.classifiers import fit, lay_out, random_forest
+from cohortrisk.models.classifiers import fit, fit_forests, lay_out, random_forest
 from cohortrisk.models.forest_growth import grow_forest
+from cohortrisk.models.selection import cross_validate_forest
 from cohortrisk.models.split_counts import Bootstrap
 from cohortrisk.plans import training
 from cohortrisk.plans.inputs import exam_examples
@@ -84,6 +85,18 @@ def test_a_larger_table_gets_more_tasks_rather_than_larger_ones(spark, monkeypat
     assert sum(sizes) == 2_000 and max(sizes) <= 100
 
 
+def test_forests_cut_from_a_larger_one_equal_those_fitted_alone(spark):
+    rows, settings = noisy_examples(spark, 2_000), [(2, 3), (4, 1)]
+    for setting, cut in zip(settings, fit_forests(settings, rows), strict=True):
+        assert cut.score(rows).collect() == fit(random_forest(*setting), rows).score(rows).collect()
+
+
+def test_tuning_keeps_no_weight_per_row_and_tree(spark):
+    with bytes_read_by_stage(spark) as read:
+        cross_validate_forest(noisy_examples(spark, 20_000), tree_counts=[100], depths=[1])
+    assert max(read) < 100 * 20_000
+
+
 def test_other_settings_of_a_forest_are_still_followed(spark):
     forest = random_forest(2, 3).setMinInstancesPerNode(1_000)
     assert fit(forest, noisy_examples(spark, 500)).classifier.totalNumNodes == 2
