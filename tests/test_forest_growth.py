@@ -1,6 +1,7 @@
 """Forests grown from counts, against MLlib's own and against what a bootstrap must give."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from cohortrisk.models import classifiers, forest_growth
 from cohortrisk.models.classifiers import fit, fit_forests, lay_out, random_forest
 from cohortrisk.models.forest_growth import grow_forest
 from cohortrisk.models.selection import cross_validate_forest
-from cohortrisk.models.split_counts import Bootstrap
+from cohortrisk.models.split_counts import BINS, Block, Bootstrap, Cells
 from cohortrisk.plans import training
 from cohortrisk.plans.inputs import exam_examples
 from cohortrisk.schemas import FEATURES
@@ -61,6 +62,57 @@ def test_every_tree_draws_from_all_rows_however_the_work_is_divided(spark, monke
     assert all(map(np.array_equal, grown, grow_forest(forest, rows, FEATURES)))
 
 
+def test_a_scan_counts_only_the_smaller_child_of_each_split(spark, monkeypatch):
+    counted, choose_splits = [], forest_growth._choose_splits
+
+    def noting(counts, cells, *others):
+        part = pa.decompress(counts.first().counts, cells.width * cells.size * 4, "zstd")
+        part = np.frombuffer(part, np.uint32).reshape(cells.width, cells.size)
+        counted.append(cells.by_feature(part)[:, 0].sum())
+        return choose_splits(counts, cells, *others)
+
+    monkeypatch.setattr(forest_growth, "_choose_splits", noting)
+    tree = random_forest(1, 3).setBootstrap(False)
+    sizes = grow_forest(tree, noisy_examples(spark, 3_000), FEATURES).classes[0].sum(axis=1)
+    assert counted == [3_000, min(sizes[2:4]), np.minimum(sizes[4:6], sizes[6:8]).sum()]
+    assert sizes[8:].sum() == 3_000
+
+
+@pytest.mark.parametrize("width", [1, 16, 256, 1_024])
+@pytest.mark.parametrize("bins", [[2], [32, 2, 1, 32, 3, 17, 32]])
+def test_a_block_s_counts_equal_those_of_walking_the_tree(bins, width):
+    luck, bins, size = np.random.default_rng(1), np.array(bins), 1_001
+    lines = luck.integers(0, [*bins, 2], (size, len(bins) + 1)).T.astype(np.uint8)
+    tested = luck.integers(0, len(bins), 2 * width)
+    tests, sides = tested * BINS + luck.integers(0, bins[tested]), luck.random(width) < 0.5
+    bootstrap, expected = Bootstrap(1, size), np.zeros((width, len(bins), BINS, 2), int)
+    for row, times in zip(*bootstrap.sample(0, size, 0)):
+        node = 1
+        for level in range(width.bit_length()):
+            parent, right = node, bool(lines[tests[node] // BINS, row] > tests[node] % BINS)
+            node += (1 + right) << level
+        if right == sides[parent - width]:
+            expected[parent - width, range(len(bins)), lines[:-1, row], lines[-1, row]] += times
+    cells = Cells(bins, width)
+    block, counts = Block(lines, cells), np.zeros((width, cells.size), np.uint32)
+    places, wanted = block.route(tests, sides)
+    block.add_counts(counts, places, *bootstrap.sample(0, size, 0, wanted))
+    assert np.array_equal(cells.by_feature(counts), expected)
+
+
+@pytest.mark.parametrize("kind", ["int", "double"])
+def test_like_rows_are_in_the_order_of_their_columns_whatever_the_values(spark, kind):
+    values = F.array(*map(F.lit, [None, -(2**31), -2, -1, 0, 1, 509, 510, 511, 2**31 - 1]))
+    columns = {
+        name: F.get(values, F.pmod(F.hash("id", F.lit(name)), F.lit(10)))
+        for name in classifiers.LIKENESS
+    }
+    rows = spark.range(0, 5_000, 1, 1).withColumns(columns)
+    rows = rows.withColumn("smoke", (F.col("smoke") / 4).cast(kind))
+    expected = rows.sortWithinPartitions(*classifiers.LIKENESS).collect()
+    assert classifiers.sort_by_likeness(rows).collect() == expected
+
+
 def test_what_a_fit_keeps_per_row_does_not_grow_with_the_trees(spark):
     with bytes_read_by_stage(spark) as read:
         fit(random_forest(100, 2), noisy_examples(spark, 20_000))
